@@ -64,3 +64,12 @@ def store_path(spark: SparkSession, source: str, table: str) -> str:
 def ensure_utc(spark: SparkSession) -> None:
     """Bucket boundaries and epoch arithmetic assume a UTC session time zone."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def ship_python_steps() -> None:
+    """Send this package's Python functions to executors with their code, so
+    the few steps that run in Python workers need no install on the cluster."""
+    import loadlens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(loadlens)
