@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from loadlens import RUN
 from loadlens.operators import baseline, errors, findings, gates, history, latest, maintenance, reports, rollups, rules, summary
+from loadlens import schemas
 from loadlens.plans.analysis import RunAnalysis
+from loadlens.streaming import rollups as stream_rollups
+from loadlens.streaming import sources as stream_sources
 from loadlens.session import store_path
 from loadlens.sources import error_logs, result_files
 from loadlens.sources.sinks import read_stored, write_replacing, write_summary
@@ -350,3 +353,63 @@ def post_process_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime
     write_replacing(issues, store_path(spark, folder, "new_issues"), parts)
     write_replacing(maintenance.runs_to_purge(stored, a.table("gates")), store_path(spark, folder, "purge_runs"), parts)
     return read_stored(spark, status_path, gates.STATUS_COLUMNS)
+
+
+# Streams. Each job drains what is in the folder and stops; in production the
+# same queries run with ``available_now=False`` and poll every 60 seconds.
+def _stream_area(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    return store_path(spark, folder, f"streams/{name}/table"), store_path(spark, folder, f"streams/{name}/checkpoint")
+
+
+def stream_ingest_samples(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
+    """Land every sample exactly once in a raw table partitioned by run."""
+    target, checkpoint = _stream_area(spark, folder, "raw_samples")
+    query = stream_sources.land_samples(
+        stream_sources.stream_samples(spark, folder, "samples.parquet"), target, checkpoint, available_now
+    )
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return spark.read.parquet(target).select(*schemas.SAMPLES.fieldNames())
+
+
+def stream_request_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
+    """Live request rollups at 1s, 5s and 30s, upserted every poll."""
+    target, checkpoint = _stream_area(spark, folder, "request_rollup_live")
+    stream = stream_sources.stream_samples(spark, folder, "samples.parquet")
+    queries = stream_rollups.start_request_rollups(
+        stream, target, checkpoint, {"fine": (rollups.LIVE_GRAINS, 1)}, available_now
+    )
+    if not available_now:
+        return queries
+    for q in queries:
+        q.awaitTermination()
+    return stream_rollups.read_request_rollups(spark, target)
+
+
+def stream_multi_grain_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
+    """Live request rollups at all six grains, coarse grains emitted less often."""
+    target, checkpoint = _stream_area(spark, folder, "request_rollup_all")
+    stream = stream_sources.stream_samples(spark, folder, "samples.parquet")
+    queries = stream_rollups.start_request_rollups(stream, target, checkpoint, None, available_now)
+    if not available_now:
+        return queries
+    for q in queries:
+        q.awaitTermination()
+    return stream_rollups.read_request_rollups(spark, target)
+
+
+def stream_user_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
+    """Live user-gauge rollups at all six grains, independent of requests."""
+    target, checkpoint = _stream_area(spark, folder, "user_rollup_live")
+    stream = stream_sources.stream_user_samples(spark, folder, "user_samples.parquet")
+    query = stream_rollups.start_user_rollups(stream, target, checkpoint, None, available_now)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return stream_rollups.read_user_rollups(spark, target)
+
+
+def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The run summary of every run, computed without storing it."""
+    return RunAnalysis(spark, folder).summary
