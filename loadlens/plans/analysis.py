@@ -17,6 +17,7 @@ from loadlens import RUN
 from loadlens.operators import baseline, errors, findings, gates, result_files, rules, summary
 from loadlens.sources import error_logs
 from loadlens.sources import result_files as result_file_source
+from loadlens.session import materialize
 from loadlens.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ class RunAnalysis:
 
     @cached_property
     def histogram(self) -> DataFrame:
-        return summary.latency_histogram(self.samples)
+        return materialize(summary.latency_histogram(self.samples))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -48,11 +49,11 @@ class RunAnalysis:
 
     @cached_property
     def summary(self) -> DataFrame:
-        return summary.summarise_histogram(self.histogram, self.users)
+        return materialize(summary.summarise_histogram(self.histogram, self.users))
 
     @cached_property
     def run_aggregate(self) -> DataFrame:
-        return summary.run_aggregate(self.histogram, self.summary)
+        return materialize(summary.run_aggregate(self.histogram, self.summary))
 
     @cached_property
     def run_start(self) -> DataFrame:
@@ -71,7 +72,7 @@ class RunAnalysis:
     # Rules and gates.
     @cached_property
     def rule_results(self) -> DataFrame:
-        return rules.rule_results(self.summary, self.run_aggregate, self.table("sla_rules"))
+        return materialize(rules.rule_results(self.summary, self.run_aggregate, self.table("sla_rules")))
 
     @cached_property
     def missed(self) -> DataFrame:
@@ -92,7 +93,7 @@ class RunAnalysis:
     # Result files.
     @cached_property
     def jtl_samples(self) -> DataFrame:
-        return result_file_source.parse_result_lines(self.table("jtl_lines"))
+        return materialize(result_file_source.parse_result_lines(self.table("jtl_lines")))
 
     @cached_property
     def jtl_summary(self) -> DataFrame:
@@ -125,7 +126,7 @@ class RunAnalysis:
 
     @cached_property
     def merged_errors(self) -> DataFrame:
-        return errors.merge_generator_errors(self.error_groups, self.error_variants)
+        return materialize(errors.merge_generator_errors(self.error_groups, self.error_variants))
 
     # Findings.
     @cached_property

@@ -23,7 +23,7 @@ from loadlens.streaming import sources as stream_sources
 from loadlens.session import store_path
 from loadlens.sources import error_logs, result_files
 from loadlens.sources.sinks import read_stored, write_replacing, write_summary
-from loadlens.sources.tables import read_table
+from loadlens.sources.tables import read_table, spread
 
 
 # Run summaries.
@@ -122,11 +122,11 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # Rollups.
 def request_rollup(spark: SparkSession, folder: str, grain: str = "1s") -> DataFrame:
-    return rollups.request_rollup(read_table(spark, folder, "samples"), grain)
+    return rollups.request_rollup(spread(read_table(spark, folder, "samples")), grain)
 
 
 def approx_request_rollup(spark: SparkSession, folder: str, grain: str = "1s") -> DataFrame:
-    return rollups.approx_request_rollup(read_table(spark, folder, "samples"), grain)
+    return rollups.approx_request_rollup(spread(read_table(spark, folder, "samples")), grain)
 
 
 def user_rollup(spark: SparkSession, folder: str, grain: str = "1s") -> DataFrame:
@@ -138,7 +138,7 @@ def multi_grain_rollup(spark: SparkSession, folder: str) -> DataFrame:
     partitioned by grain; returns the stored request rollups."""
     req_path = store_path(spark, folder, "request_rollup")
     user_path = store_path(spark, folder, "user_rollup")
-    write_replacing(rollups.multi_grain_rollup(read_table(spark, folder, "samples")), req_path, ["grain"])
+    write_replacing(rollups.multi_grain_rollup(spread(read_table(spark, folder, "samples"))), req_path, ["grain"])
     write_replacing(rollups.multi_grain_user_rollup(read_table(spark, folder, "user_samples")), user_path, ["grain"])
     return read_stored(spark, req_path, rollups.REQUEST_ROLLUP_COLUMNS)
 
@@ -147,7 +147,7 @@ def final_rollups(spark: SparkSession, folder: str, finished_runs: DataFrame | N
     """Recompute the rollups of finished runs (default: every run in samples)
     from all their raw rows into the final tables, replacing those runs'
     partitions and leaving other runs untouched."""
-    samples = read_table(spark, folder, "samples")
+    samples = spread(read_table(spark, folder, "samples"))
     users = read_table(spark, folder, "user_samples")
     runs = (finished_runs if finished_runs is not None else samples).select(*RUN).distinct()
     req_path = store_path(spark, folder, "final_request_rollup")

@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -73,3 +74,11 @@ def ship_python_steps() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(loadlens)
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder once and read
+    it back, so every later consumer starts from the stored rows instead of
+    recomputing (and rescanning) what produced them."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
