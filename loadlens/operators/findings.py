@@ -164,7 +164,7 @@ def new_error_issues(routing: DataFrame, channels: DataFrame, merged: DataFrame,
 
 # Issue bodies.
 def _labels(issue_hash: Column) -> Column:
-    extra = F.filter(F.transform(F.split(F.coalesce(F.col("extra_labels"), F.lit("")), ","), F.trim), lambda x: x != "")
+    extra = F.filter(F.transform(F.split(F.coalesce(F.col("extra_labels"), F.lit("")), ","), lambda x: F.trim(x)), lambda x: x != "")
     return F.concat(F.array(issue_hash, F.col("env"), F.col("test_type")), extra)
 
 

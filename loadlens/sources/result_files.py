@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from loadlens import RUN
 
-# One CSV field: a quoted field (doubled quotes inside) or unquoted text up to
-# the next comma, preceded by the start of the line or a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field: a comma, then a quoted field (doubled quotes inside) or
+# unquoted text up to the next comma. The line gets a leading comma so every
+# match is non-empty (an empty match would make the matcher skip a character).
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _SUB_SAMPLE = r"-[0-9]+$"
 
@@ -27,7 +28,7 @@ REJECT_COLUMNS = ["line_id"] + RUN + ["lg_id", "file_name", "line_no", "reason",
 
 def split_csv_line(line: Column) -> Column:
     """The fields of one CSV line as an array of strings, quotes removed."""
-    raw = F.regexp_extract_all(line, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
