@@ -46,11 +46,12 @@ def request_catalog(samples: DataFrame) -> DataFrame:
 
 
 def latency_histogram(samples: DataFrame) -> DataFrame:
-    """Samples with a latency, counted per run, request, method, latency,
-    status kind and code class, with the earliest and latest ``ts``."""
+    """Samples counted per run, request, method, latency, status kind and code
+    class, with the earliest and latest ``ts``. Samples without a latency form
+    their own groups (latency null): summaries leave them out, but they still
+    count for the run's earliest sample time."""
     return (
-        samples.where(F.col("response_time").isNotNull())
-        .select(
+        samples.select(
             *REQUEST_KEY, "response_time", "ts",
             _status_kind(F.col("status")).alias("kind"),
             summary_code_class(F.col("status_code")).alias("code_class"),
@@ -60,6 +61,15 @@ def latency_histogram(samples: DataFrame) -> DataFrame:
     )
 
 
+def with_latency(hist: DataFrame) -> DataFrame:
+    return hist.where(F.col("response_time").isNotNull())
+
+
+def run_start(hist: DataFrame) -> DataFrame:
+    """Earliest sample time of each run, samples without a latency included."""
+    return hist.groupBy(*RUN).agg(F.min("first_ts").alias("run_start"))
+
+
 def _duration(first: Column, last_ts: Column) -> Column:
     """Seconds from the start of the first request to the last sample:
     ``s(last) - (s(first.ts) - first.response_time div 1000)``."""
@@ -121,7 +131,7 @@ def summarise_histogram(hist: DataFrame, users: DataFrame) -> DataFrame:
     percentiles come from all of the run's latencies."""
     cnt, kind = F.col("cnt"), F.col("kind")
     agg = _grouping_sets(
-        hist,
+        with_latency(hist),
         F.sum(cnt).alias("total"),
         F.coalesce(F.sum(F.when(kind == _OK, cnt)), F.lit(0)).alias("ok"),
         F.coalesce(F.sum(F.when(kind == _KO, cnt)), F.lit(0)).alias("ko"),
@@ -178,7 +188,7 @@ def run_aggregate(hist: DataFrame, summary: DataFrame) -> DataFrame:
     ``throughput`` add up the request rows of the summary (never its total
     row, which would count everything twice).
     """
-    per_value = hist.groupBy(*RUN, "response_time").agg(F.sum("cnt").alias("cnt"))
+    per_value = with_latency(hist).groupBy(*RUN, "response_time").agg(F.sum("cnt").alias("cnt"))
     ordered = Window.partitionBy(*RUN).orderBy("response_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = per_value.withColumn("cum", F.sum("cnt").over(ordered)).withColumn(
         "n", F.sum("cnt").over(Window.partitionBy(*RUN))

@@ -11,9 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loadlens import RUN
 from loadlens.operators import baseline, errors, findings, gates, result_files, rules, summary
 from loadlens.sources import error_logs
 from loadlens.sources import result_files as result_file_source
@@ -58,7 +56,7 @@ class RunAnalysis:
     @cached_property
     def run_start(self) -> DataFrame:
         """Earliest sample time of each run."""
-        return self.samples.groupBy(*RUN).agg(F.min("ts").alias("run_start"))
+        return summary.run_start(self.histogram)
 
     # Baseline.
     @cached_property
