@@ -155,3 +155,14 @@ def py_number_text(x: Column, integral: Column | bool) -> Column:
         F.when(x >= 0, F.floor(x)).otherwise(F.ceil(x)).cast("long").cast("string")
     )
     return F.when(integral, whole).otherwise(py_float_text(x.cast("double")))
+
+
+def generator_type(name: Column) -> Column:
+    """The generator family of a database or generator name: the text before
+    the first ``_``."""
+    return F.substring_index(name, "_", 1)
+
+
+def latency_json(*figures: str) -> Column:
+    """Headline latency figures of a run as one JSON object."""
+    return F.to_json(F.struct(*[F.col(f) for f in figures]))

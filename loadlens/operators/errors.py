@@ -100,6 +100,18 @@ def merge_generator_errors(groups: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
+def merge_error_groups(groups: DataFrame, order: str = "source") -> DataFrame:
+    """Merge error groups read from several generators (see
+    ``loadlens.sources.lines.read_error_groups``): counts add up, every other
+    field comes from the first group in ``order``; lists are not merged."""
+    first = F.min_by(F.struct(*DETAILS, "responses", "params", "messages"), F.col(order))
+    return groups.groupBy("error_key").agg(F.sum("error_count").alias("error_count"), first.alias("first")).select(
+        "error_key", *[F.col(f"first.{c}").alias(c) for c in DETAILS],
+        F.col("error_count").cast("long").alias("error_count"),
+        *[F.col(f"first.{c}").alias(c) for c in ("responses", "params", "messages")],
+    )
+
+
 def import_counted_errors(counted: DataFrame) -> DataFrame:
     """Error groups from pre-counted platform rows: per run and error key the
     row with the largest ``seq`` wins, its count is the group's count, and its

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from loadlens import RUN
 from loadlens.functions.numeric import half_up
-from loadlens.functions.text import py_list_text, py_number_text, sha256_hex, unit_suffix
+from loadlens.functions.text import py_float_text, py_list_text, py_number_text, sha256_hex, unit_suffix
 from loadlens.operators.errors import error_fingerprint
 
 TRACKERS = ["issue_tracker", "work_items"]
@@ -358,3 +358,101 @@ def notification_digests(status: DataFrame, rates: DataFrame, gate_checks: DataF
 
 def error_rate_of(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("is_total")).select(*RUN, half_up(F.col("ko") * 100, F.col("total"), 2).alias("error_rate"))
+
+
+def report_items(
+    rates: DataFrame,
+    merged: DataFrame,
+    item_names: DataFrame,
+    regressions: DataFrame,
+    rule_results: DataFrame,
+    channels: DataFrame,
+    metric: str = "pct95",
+) -> DataFrame:
+    """Report-portal items per run and ``report_portal`` channel: three
+    sections (functional errors, baseline comparison, thresholds), each either
+    one passed step or a failed suite with a failed step per finding. A
+    section fails when the run has error groups, or when its rate is above the
+    channel's limit (degradation 20, missed thresholds 50 by default); the
+    channel's check flags are not consulted."""
+    ch = channels.where(F.col("kind") == "report_portal").select(
+        "simulation", "env", "channel_id",
+        F.coalesce(F.col("degradation_limit"), F.lit(DEFAULT_DEGRADATION_LIMIT)).alias("deg_limit"),
+        F.coalesce(F.col("missed_limit"), F.lit(DEFAULT_MISSED_LIMIT)).alias("miss_limit"),
+    )
+    error_counts = merged.groupBy(*RUN).agg(F.count(F.lit(1)).alias("error_groups"))
+    runs = (
+        rates.select(*RUN, "degradation_rate", "missed_rate")
+        .join(ch, ["simulation", "env"])
+        .join(error_counts, RUN, "left")
+        .withColumn("error_groups", F.coalesce(F.col("error_groups"), F.lit(0)))
+    )
+    item_cols = ["channel_id", "section", "item_type", "parent", "name", "status", "description", "logs"]
+    no_logs = F.array().cast("array<string>")
+
+    def item(section: str, item_type: str, parent, name, status: str, description, logs=None) -> list[Column]:
+        return [
+            F.col("channel_id"), F.lit(section).alias("section"), F.lit(item_type).alias("item_type"),
+            (F.lit(parent) if isinstance(parent, str) or parent is None else parent).cast("string").alias("parent"),
+            (F.lit(name) if isinstance(name, str) else name).alias("name"), F.lit(status).alias("status"),
+            description.alias("description"), (logs if logs is not None else no_logs).alias("logs"),
+        ]
+
+    sim = F.col("simulation")
+    # Functional errors.
+    err_pass = runs.where(F.col("error_groups") == 0).select(
+        *RUN, *item("Functional errors", "STEP", None, "Functional errors", "PASSED", F.lit("This simulation has no functional errors")))
+    err_suite = runs.where(F.col("error_groups") > 0).select(
+        *RUN, *item("Functional errors", "SUITE", None, "Functional errors", "FAILED", F.lit("This simulation has failed requests")))
+    named = merged.join(item_names, RUN + ["error_key"])
+    err_steps = runs.where(F.col("error_groups") > 0).select(*RUN, "channel_id").join(named, RUN).select(
+        *RUN,
+        *item("Functional errors", "STEP", "Functional errors", F.col("item_name"), "FAILED",
+              F.concat(F.lit("This request was failed "), F.col("error_count").cast("string"), F.lit(" times")),
+              F.filter(F.array(
+                  F.concat(F.lit("Request name: "), F.col("request_name")), F.concat(F.lit("Method: "), F.col("method")),
+                  F.concat(F.lit("Request URL: "), F.col("url")), F.concat(F.lit("Request_params: "), py_list_text(F.col("params"))),
+                  F.concat(F.lit("Request headers: "), F.col("headers")),
+                  F.concat(F.lit("Error count: "), F.col("error_count").cast("string")),
+                  F.concat(F.lit("Error_message: "), py_list_text(F.col("messages"))),
+                  F.concat(F.lit("Response code: "), F.col("response_code")),
+                  F.col("response_log"), F.concat(F.lit("Error id: "), F.col("error_id")),
+              ), lambda x: x.isNotNull())),
+    )
+    # Baseline comparison.
+    deg_failed = F.col("degradation_rate") > F.col("deg_limit")
+    deg_pass = runs.where(~deg_failed).select(
+        *RUN, *item("Compare to baseline", "STEP", None, "Compare to baseline", "PASSED",
+                    F.concat(F.lit("Performance degradation rate less than "), py_float_text(F.col("deg_limit")))))
+    deg_suite = runs.where(deg_failed).select(
+        *RUN, *item("Compare to baseline", "SUITE", None, "Compare to baseline", "FAILED",
+                    F.concat(F.lit('Test "'), sim, F.lit('" failed with performance degradation rate '),
+                             py_float_text(F.col("degradation_rate"))),
+                    F.array(F.lit("The following requests are slower than baseline:"),
+                            run_issue_hash(sim, F.lit("performance_degradation")))))
+    integral = F.lit(metric.startswith("pct") or metric in ("min", "max"))
+    reg_line = F.concat(F.lit('"'), F.col("request_name"), F.lit('" reached '), py_number_text(F.col("metric"), integral),
+                        F.lit(f" ms by {metric}. Baseline "), py_number_text(F.col("baseline"), integral), F.lit(" ms."))
+    deg_steps = runs.where(deg_failed).select(*RUN, "channel_id").join(regressions, RUN).select(
+        *RUN, *item("Compare to baseline", "STEP", "Compare to baseline", reg_line, "FAILED", F.lit(None).cast("string"),
+                    F.array(reg_line)))
+    # Thresholds.
+    miss_failed = F.col("missed_rate") > F.col("miss_limit")
+    miss_pass = runs.where(~miss_failed).select(
+        *RUN, *item("Compare with thresholds", "STEP", None, "Compare with thresholds", "PASSED",
+                    F.concat(F.lit("Missed thresholds rate less than "), py_float_text(F.col("miss_limit")))))
+    miss_suite = runs.where(miss_failed).select(
+        *RUN, *item("Compare with thresholds", "SUITE", None, "Compare with thresholds", "FAILED",
+                    F.concat(F.lit('Test "'), sim, F.lit('" failed with missed thresholds rate '),
+                             py_float_text(F.col("missed_rate"))),
+                    F.array(run_issue_hash(sim, F.lit("missed_thresholds")))))
+    lines = threshold_lines(rule_results)
+    miss_steps = runs.where(miss_failed).select(*RUN, "channel_id").join(lines, RUN).select(
+        *RUN, *item("Compare with thresholds", "STEP", "Compare with thresholds",
+                    F.concat(F.col("color"), F.lit(' threshold for "'), F.col("request_name"), F.lit('"')), "FAILED",
+                    F.lit(None).cast("string"), F.array(F.col("line"))))
+    parts = [err_pass, err_suite, err_steps, deg_pass, deg_suite, deg_steps, miss_pass, miss_suite, miss_steps]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*RUN, *item_cols)

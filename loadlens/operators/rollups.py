@@ -32,6 +32,14 @@ USER_ROLLUP_COLUMNS = RUN + ["lg_id", "grain", "bucket_end", "active"]
 ROLLUP_PERCENTILES = [0.5, 0.9, 0.95, 0.99]
 
 
+def combine_samples(*batches: DataFrame) -> DataFrame:
+    """Concatenate sample batches (bag union by column name)."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b)
+    return out
+
+
 def bucket_end(ts: Column, seconds: Column | int) -> Column:
     """Right edge of the left-closed bucket of ``seconds`` holding ``ts``."""
     span = (F.lit(seconds) if isinstance(seconds, int) else seconds).cast("long") * 1_000_000

@@ -78,7 +78,7 @@ class RunAnalysis:
 
     @cached_property
     def rates(self) -> DataFrame:
-        return gates.run_rates(self.summary, self.degradation, self.missed)
+        return materialize(gates.run_rates(self.summary, self.degradation, self.missed))
 
     @cached_property
     def gate_checks(self) -> DataFrame:

@@ -413,3 +413,10 @@ def stream_user_rollup(spark: SparkSession, folder: str, available_now: bool = T
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The run summary of every run, computed without storing it."""
     return RunAnalysis(spark, folder).summary
+
+
+def report_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Report-portal sections per run and report channel."""
+    a = RunAnalysis(spark, folder)
+    names = errors.error_item_names(a.merged_errors)
+    return findings.report_items(a.rates, a.merged_errors, names, a.regressions, a.rule_results, a.channels, a.metric)
