@@ -21,11 +21,18 @@ DEFAULT_ERROR_RATE = 5
 
 def jtl_summary(samples: DataFrame) -> DataFrame:
     """Per run and label, all of a run's files together: successful and
-    failed samples and the truncated linear 95th percentile of elapsed."""
-    return samples.groupBy(*RUN, "label").agg(
-        F.count_if(F.col("success")).alias("ok"),
-        F.count_if(~F.col("success")).alias("ko"),
-        trunc_pct(F.percentile("elapsed", 0.95)).alias("p95"),
+    failed samples and the truncated linear 95th percentile of elapsed.
+
+    Samples are first counted per distinct elapsed value (keyed by it, so one
+    very large label spreads over many tasks); the percentile then reads
+    those counts."""
+    per_value = samples.groupBy(*RUN, "label", "elapsed").agg(
+        F.count_if(F.col("success")).alias("ok"), F.count_if(~F.col("success")).alias("ko")
+    )
+    return per_value.groupBy(*RUN, "label").agg(
+        F.sum("ok").cast("long").alias("ok"),
+        F.sum("ko").cast("long").alias("ko"),
+        trunc_pct(F.percentile("elapsed", 0.95, F.col("ok") + F.col("ko"))).alias("p95"),
     )
 
 

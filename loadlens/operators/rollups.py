@@ -93,9 +93,28 @@ def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> D
     """Request rollups at every grain in ``grains`` (default all six), each
     bucket computed from raw samples: count, status-class counts, min, max and
     truncated linear median/p90/p95/p99 per run, generator, request, method
-    and outcome. A null latency counts as 0."""
+    and outcome. A null latency counts as 0.
+
+    Two aggregations: first the rows of each bucket are counted per distinct
+    latency (combined map-side; the shuffle key includes the latency, so a
+    bucket holding a large share of all rows still spreads over many tasks),
+    then each bucket's exact percentiles come from those counts, at most one
+    row per distinct millisecond value.
+    """
     grained = _with_grains(prepare_samples(samples), grains or list(GRAINS))
-    agg = grained.groupBy(*ROLLUP_KEY).agg(*rollup_aggregates(F.percentile("latency", ROLLUP_PERCENTILES)))
+    class_names = ["s1xx", "s2xx", "s3xx", "s4xx", "s5xx", "s_other"]
+    class_ids = [1, 2, 3, 4, 5, 0]
+    per_latency = grained.groupBy(*ROLLUP_KEY, "latency").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        *[F.count_if(F.col("code_class") == i).alias(n) for i, n in zip(class_ids, class_names)],
+    )
+    agg = per_latency.groupBy(*ROLLUP_KEY).agg(
+        F.sum("cnt").alias("total"),
+        *[F.sum(n).alias(n) for n in class_names],
+        F.min("latency").alias("min"),
+        F.max("latency").alias("max"),
+        F.percentile("latency", ROLLUP_PERCENTILES, F.col("cnt")).alias("p"),
+    )
     return finish_request_rollup(agg)
 
 
