@@ -23,7 +23,7 @@ from loadlens.streaming import sources as stream_sources
 from loadlens.session import store_path
 from loadlens.sources import error_logs, result_files
 from loadlens.sources.sinks import read_stored, write_replacing, write_summary
-from loadlens.sources.tables import read_table, spread
+from loadlens.sources.tables import read_table, spread, stream_location
 
 
 # Run summaries.
@@ -160,10 +160,19 @@ def final_rollups(spark: SparkSession, folder: str, finished_runs: DataFrame | N
 
 
 # Result files.
+def _quarantine(spark: SparkSession, folder: str, lines: DataFrame) -> None:
+    """Store rejected result-file lines with their reason, and the number of
+    rejects per file."""
+    parts = ["simulation", "build_id"]
+    write_replacing(result_files.rejected_lines(lines), store_path(spark, folder, "jtl_quarantine"), parts)
+    rejects = spark.read.parquet(store_path(spark, folder, "jtl_quarantine"))
+    write_replacing(result_files.reject_counts(rejects), store_path(spark, folder, "jtl_reject_counts"), parts)
+
+
 def ingest_result_files(spark: SparkSession, folder: str) -> DataFrame:
     """Typed top-level samples; rejected lines go to the quarantine table."""
     lines = read_table(spark, folder, "jtl_lines")
-    write_replacing(result_files.rejected_lines(lines), store_path(spark, folder, "jtl_quarantine"), ["simulation", "build_id"])
+    _quarantine(spark, folder, lines)
     return result_files.ingest_result_files(lines)
 
 
@@ -290,8 +299,7 @@ def result_file_report(spark: SparkSession, folder: str) -> DataFrame:
     functional and threshold cases with the default limits, and store one
     JUnit document per run. Returns the test cases."""
     a = RunAnalysis(spark, folder)
-    lines = a.table("jtl_lines")
-    write_replacing(result_files.rejected_lines(lines), store_path(spark, folder, "jtl_quarantine"), ["simulation", "build_id"])
+    _quarantine(spark, folder, a.table("jtl_lines"))
     cases = reports.functional_test_cases(a.jtl_summary, a.default_checks)
     write_replacing(reports.junit_documents(cases), store_path(spark, folder, "junit_documents"), ["simulation", "build_id"])
     return cases
@@ -306,12 +314,17 @@ def latest_run_report(spark: SparkSession, folder: str) -> DataFrame:
 def purge_raw_samples(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
     """Store the summaries first, then drop the raw samples and user gauges of
     runs whose gate opts in to purging and whose summary is stored. Writes the
-    remaining user gauges and returns the remaining samples."""
+    remaining user gauges and returns the remaining samples.
+
+    Input tables are never modified in place: the retained rows are written
+    (or returned) and the purged runs are recorded, so readers of the raw
+    data can leave those runs out until storage retention removes them."""
     a = RunAnalysis(spark, folder)
     summary_path = store_path(spark, folder, "run_summary")
     write_summary(a.summary, summary_path, stamped_at)
     stored = read_stored(spark, summary_path, summary.SUMMARY_COLUMNS)
     purged = maintenance.runs_to_purge(stored, a.table("gates"))
+    write_replacing(purged, store_path(spark, folder, "purge_runs"), ["simulation", "build_id"])
     write_replacing(
         maintenance.purge_raw(a.user_samples, purged), store_path(spark, folder, "user_samples_retained"),
         ["simulation", "build_id"],
@@ -365,7 +378,7 @@ def stream_ingest_samples(spark: SparkSession, folder: str, available_now: bool
     """Land every sample exactly once in a raw table partitioned by run."""
     target, checkpoint = _stream_area(spark, folder, "raw_samples")
     query = stream_sources.land_samples(
-        stream_sources.stream_samples(spark, folder, "samples.parquet"), target, checkpoint, available_now
+        stream_sources.stream_samples(spark, *stream_location(folder, "samples")), target, checkpoint, available_now
     )
     if not available_now:
         return query
@@ -376,7 +389,7 @@ def stream_ingest_samples(spark: SparkSession, folder: str, available_now: bool
 def stream_request_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
     """Live request rollups at 1s, 5s and 30s, upserted every poll."""
     target, checkpoint = _stream_area(spark, folder, "request_rollup_live")
-    stream = stream_sources.stream_samples(spark, folder, "samples.parquet")
+    stream = stream_sources.stream_samples(spark, *stream_location(folder, "samples"))
     queries = stream_rollups.start_request_rollups(
         stream, target, checkpoint, {"fine": (rollups.LIVE_GRAINS, 1)}, available_now
     )
@@ -390,7 +403,7 @@ def stream_request_rollup(spark: SparkSession, folder: str, available_now: bool
 def stream_multi_grain_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
     """Live request rollups at all six grains, coarse grains emitted less often."""
     target, checkpoint = _stream_area(spark, folder, "request_rollup_all")
-    stream = stream_sources.stream_samples(spark, folder, "samples.parquet")
+    stream = stream_sources.stream_samples(spark, *stream_location(folder, "samples"))
     queries = stream_rollups.start_request_rollups(stream, target, checkpoint, None, available_now)
     if not available_now:
         return queries
@@ -402,7 +415,7 @@ def stream_multi_grain_rollup(spark: SparkSession, folder: str, available_now: b
 def stream_user_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
     """Live user-gauge rollups at all six grains, independent of requests."""
     target, checkpoint = _stream_area(spark, folder, "user_rollup_live")
-    stream = stream_sources.stream_user_samples(spark, folder, "user_samples.parquet")
+    stream = stream_sources.stream_user_samples(spark, *stream_location(folder, "user_samples"))
     query = stream_rollups.start_user_rollups(stream, target, checkpoint, None, available_now)
     if not available_now:
         return query

@@ -7,6 +7,8 @@ loudly instead of silently changing types.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.schemas import TABLES
@@ -35,3 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def stream_location(folder: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream over table ``name`` should look: the table's own
+    folder when it is a folder of files, or the containing folder filtered to
+    the table's file name when the table is a single local file."""
+    path = table_path(folder, name)
+    if "://" not in path and os.path.isfile(path):
+        return folder, f"{name}.parquet"
+    return path, None
