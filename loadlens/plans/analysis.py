@@ -8,6 +8,7 @@ once (Spark reuses the identical exchange) rather than once per consumer.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,19 @@ class RunAnalysis:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def prepare(self, *names: str) -> "RunAnalysis":
+        """Build independent stages (for example the sample chain and the
+        error-log chain) as concurrent Spark jobs, one thread per stage."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(lambda n: getattr(self, n), names))
+        return self
+
+    @cached_property
+    def fresh_summary(self) -> DataFrame:
+        """The summary straight from the histogram, for jobs that store it
+        themselves (no separate checkpoint)."""
+        return summary.summarise_histogram(self.histogram, self.users)
+
     # Samples and summaries.
     @cached_property
     def samples(self) -> DataFrame:

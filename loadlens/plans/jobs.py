@@ -32,7 +32,7 @@ def summarise_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime | N
     build (replacing only the runs present), stamped with ``stamped_at``."""
     a = RunAnalysis(spark, folder)
     path = store_path(spark, folder, "run_summary")
-    write_summary(a.summary, path, stamped_at)
+    write_summary(a.fresh_summary, path, stamped_at)
     return read_stored(spark, path, summary.SUMMARY_COLUMNS)
 
 
@@ -227,16 +227,16 @@ def decoded_error_text(spark: SparkSession, folder: str) -> DataFrame:
 
 # Findings and reports.
 def alert_routing(spark: SparkSession, folder: str) -> DataFrame:
-    return RunAnalysis(spark, folder).routing
+    return RunAnalysis(spark, folder).prepare("rates", "merged_errors").routing
 
 
 def new_run_issues(spark: SparkSession, folder: str) -> DataFrame:
-    a = RunAnalysis(spark, folder)
+    a = RunAnalysis(spark, folder).prepare("rates", "merged_errors")
     return findings.new_run_issues(a.routing, a.channels, a.filed, a.run_start)
 
 
 def new_error_issues(spark: SparkSession, folder: str) -> DataFrame:
-    a = RunAnalysis(spark, folder)
+    a = RunAnalysis(spark, folder).prepare("rates", "merged_errors")
     return findings.new_error_issues(a.routing, a.channels, a.merged_errors, a.filed, a.run_start)
 
 
@@ -321,7 +321,7 @@ def purge_raw_samples(spark: SparkSession, folder: str, stamped_at: dt.datetime
     data can leave those runs out until storage retention removes them."""
     a = RunAnalysis(spark, folder)
     summary_path = store_path(spark, folder, "run_summary")
-    write_summary(a.summary, summary_path, stamped_at)
+    write_summary(a.fresh_summary, summary_path, stamped_at)
     stored = read_stored(spark, summary_path, summary.SUMMARY_COLUMNS)
     purged = maintenance.runs_to_purge(stored, a.table("gates"))
     write_replacing(purged, store_path(spark, folder, "purge_runs"), ["simulation", "build_id"])
@@ -341,10 +341,10 @@ def post_process_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime
     rows may now be purged are recorded. A failing stage fails the job.
     Returns the run status rows.
     """
-    a = RunAnalysis(spark, folder)
+    a = RunAnalysis(spark, folder).prepare("histogram", "merged_errors")
     parts = ["simulation", "build_id"]
     summary_path = store_path(spark, folder, "run_summary")
-    write_summary(a.summary, summary_path, stamped_at)
+    write_summary(a.fresh_summary, summary_path, stamped_at)
     stored = read_stored(spark, summary_path, summary.SUMMARY_COLUMNS)
 
     regressions = baseline.baseline_regressions(stored, a.table("baselines"), a.metric)
@@ -430,6 +430,6 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_items(spark: SparkSession, folder: str) -> DataFrame:
     """Report-portal sections per run and report channel."""
-    a = RunAnalysis(spark, folder)
+    a = RunAnalysis(spark, folder).prepare("rates", "merged_errors")
     names = errors.error_item_names(a.merged_errors)
     return findings.report_items(a.rates, a.merged_errors, names, a.regressions, a.rule_results, a.channels, a.metric)
