@@ -244,13 +244,28 @@ def error_issues(merged: DataFrame, channels: DataFrame) -> DataFrame:
         *RUN, "channel_id", "kind", F.col("policy"), dialect.alias("dialect"), "error_key",
         h.alias("issue_hash"),
         error_issue_title(F.col("simulation"), F.col("request_name"), F.col("messages"), F.col("kind")).alias("title"),
-        error_description(dialect, h).alias("description"),
+        wiki_panel(
+            error_description(dialect, h),
+            F.concat(F.lit("Functional error in test: "), F.col("simulation"), F.lit('. Request "'), F.col("request_name"), F.lit('".')),
+            dialect,
+        ).alias("description"),
         F.col("priority"),
         _labels(h).alias("labels"),
         F.when((dialect == "wiki") & (F.length(response) >= ATTACHMENT_LENGTH), response).alias("attachment"),
     )
 
 
+# Jira wiki markup around an issue body: a titled panel.
+PANEL_STYLE = "|borderStyle=solid|borderColor=#ccc|titleBGColor=#23b7c9|bgColor=#d7f0f3} \n"
+
+
+def wiki_panel(body: Column, title: Column, dialect: Column) -> Column:
+    """Wrap a wiki-dialect body in a titled panel; other dialects unchanged."""
+    return F.when(
+        dialect == "wiki", F.concat(F.lit("{panel:title="), title, F.lit(PANEL_STYLE), body, F.lit("{panel}"))
+    ).otherwise(body)
+
+
 def _join_lines(lines: Column, dialect: Column) -> Column:
     return F.when(dialect == "html", F.array_join(lines, "<br>")).otherwise(F.array_join(lines, "\n"))
 
@@ -273,7 +288,11 @@ def _issue_frame(per_run: DataFrame, channels: DataFrame, finding: str, lines: C
     return j.select(
         *RUN, "channel_id", "kind", "policy", dialect.alias("dialect"),
         h.alias("issue_hash"), run_issue_title(F.col("simulation"), F.lit(finding)).alias("title"),
-        F.concat_ws("", body, F.when(dialect == "html", F.concat(F.lit("<p>Issue hash: "), h, F.lit("</p>")))).alias("description"),
+        wiki_panel(
+            F.concat_ws("", body, F.when(dialect == "html", F.concat(F.lit("<p>Issue hash: "), h, F.lit("</p>")))),
+            run_issue_title(F.col("simulation"), F.lit(finding)),
+            dialect,
+        ).alias("description"),
         "priority", _labels(h).alias("labels"),
     )
 
