@@ -36,20 +36,34 @@ class KeptValues:
         return False
 
 
-def keep_variants(rows, threshold: float = 0.7) -> tuple[list[str], list[str], list[str]]:
-    """Walk rows of one error key in log order. The first row starts the
-    response, params and message lists; each later row appends its response
-    unless a kept response is similar, then its params likewise, then its
-    message, stopping at the first list that already holds a similar value."""
-    lists = [KeptValues(threshold), KeptValues(threshold), KeptValues(threshold)]
-    first = True
-    for values in rows:
-        for kept, value in zip(lists, values):
-            if first:
+class VariantWalk:
+    """The walk over one error key's rows in log order. The first row starts
+    the response, params and message lists; each later row appends its
+    response unless a kept response is similar, then its params likewise,
+    then its message, stopping at the first list that already holds a similar
+    value. Only the kept values are held."""
+
+    def __init__(self, threshold: float = 0.7) -> None:
+        self.lists = [KeptValues(threshold), KeptValues(threshold), KeptValues(threshold)]
+        self.first = True
+
+    def add(self, values) -> None:
+        for kept, value in zip(self.lists, values):
+            if self.first:
                 kept.add(value)
                 continue
             if kept.has_similar(value):
                 break
             kept.add(value)
-        first = False
-    return lists[0].values, lists[1].values, lists[2].values
+        self.first = False
+
+    def result(self) -> tuple[list[str], list[str], list[str]]:
+        return self.lists[0].values, self.lists[1].values, self.lists[2].values
+
+
+def keep_variants(rows, threshold: float = 0.7) -> tuple[list[str], list[str], list[str]]:
+    """Run the walk over an iterable of (response, params, message) rows."""
+    walk = VariantWalk(threshold)
+    for values in rows:
+        walk.add(values)
+    return walk.result()

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from loadlens import RUN
 from loadlens.session import ship_python_steps
-from loadlens.functions.similarity import keep_variants
+from loadlens.functions.similarity import VariantWalk
 from loadlens.functions.text import decode_entities, py_list_text, py_strip, sha256_hex
 
 GROUP_KEY = RUN + ["lg_id", "error_key"]
@@ -32,34 +32,33 @@ def error_groups(parsed: DataFrame) -> DataFrame:
 
 
 def _variant_batches(threshold: float):
+    """Walk rows sorted by key and log order, one key after another, feeding
+    each row to the key's walk as it arrives (no key's rows are buffered)."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, rows = None, []
+        key, walk = None, None
         out: list[tuple] = []
-
-        def flush():
-            if key is not None:
-                out.append((*key, *keep_variants(rows, threshold)))
-
+        columns = GROUP_KEY + ["responses", "params", "messages"]
         for pdf in batches:
             for rec in pdf.itertuples(index=False):
                 k = tuple(getattr(rec, c) for c in GROUP_KEY)
                 if k != key:
-                    flush()
-                    key, rows = k, []
-                rows.append((rec.response, rec.params, rec.error_message))
+                    if walk is not None:
+                        out.append((*key, *walk.result()))
+                    key, walk = k, VariantWalk(threshold)
+                walk.add((rec.response, rec.params, rec.error_message))
             if out:
-                yield pd.DataFrame(out, columns=GROUP_KEY + ["responses", "params", "messages"])
+                yield pd.DataFrame(out, columns=columns)
                 out = []
-        flush()
-        if out:
-            yield pd.DataFrame(out, columns=GROUP_KEY + ["responses", "params", "messages"])
+        if walk is not None:
+            yield pd.DataFrame([(*key, *walk.result())], columns=columns)
 
     return run
 
 
 def error_variants(parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """The dissimilar responses, parameters and messages of each error key, in
-    log order (see ``loadlens.functions.similarity.keep_variants``).
+    log order (see ``loadlens.functions.similarity.VariantWalk``).
 
     A response seen before always stops its row at the first step, so only the
     first row of each (key, response) can add anything; the rows are reduced

@@ -69,9 +69,9 @@ def parse_result_lines(jtl_lines: DataFrame) -> DataFrame:
 
     return classify_lines(jtl_lines).where(F.col("kind") == "sample").select(
         "line_id", *RUN, "lg_id", "file_name", "line_no",
-        field(1).cast("long").alias("ts_ms"),
-        F.timestamp_millis(field(1).cast("long")).alias("ts"),
-        field(2).cast("long").alias("elapsed"),
+        field(1).try_cast("long").alias("ts_ms"),
+        F.timestamp_millis(field(1).try_cast("long")).alias("ts"),
+        field(2).try_cast("long").alias("elapsed"),
         field(3).alias("label"),
         field(4).alias("response_code"),
         F.coalesce(field(8) == F.lit("true"), F.lit(False)).alias("success"),
