@@ -170,6 +170,7 @@ def _sequential_variants(rows, t=0.7):
 
 
 def test_variants_match_sequential_model(spark):
+    # Random error logs made up for the test.
     rng = random.Random(11)
     words = ["alpha", "beta", "gamma", "delta", "trace", "error", "timeout"]
     data, expected, line_id = [], {}, 1
@@ -190,6 +191,7 @@ def test_variants_match_sequential_model(spark):
 
 
 def test_new_message_behind_similar_response_is_dropped(spark):
+    # Error-log lines made up for the test.
     lines = [
         "Error key: k\tRequest name: r\tMethod: GET\tResponse code: 500\tURL: u\tError message: ['first']\tRequest params: []\tHeaders: h\tResponse body: <p>server error 1</p>",
         "Error key: k\tRequest name: r\tMethod: GET\tResponse code: 500\tURL: u\tError message: ['other']\tRequest params: []\tHeaders: h\tResponse body: <p>server error 2</p>",
@@ -212,6 +214,7 @@ def test_long_responses_become_attachments(spark):
 
 
 def test_filed_issue_policies(spark):
+    # Hashes, titles and filed issues made up for the test.
     h = "ab" * 32
     cands = spark.createDataFrame(
         [(1, "issue_tracker", "label_title", h, "T"), (2, "work_items", "body_contains", h, "T"),
