@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from loadlens import RUN
 from loadlens.session import ship_python_steps
 from loadlens.functions.numeric import floor_div, half_up, trunc_pct
+from loadlens.operators.percentiles import percentiles_from_counts
 
 DEFAULT_THROUGHPUT = 10
 DEFAULT_RESPONSE_TIME = 500
@@ -29,11 +30,12 @@ def jtl_summary(samples: DataFrame) -> DataFrame:
     per_value = samples.groupBy(*RUN, "label", "elapsed").agg(
         F.count_if(F.col("success")).alias("ok"), F.count_if(~F.col("success")).alias("ko")
     )
-    return per_value.groupBy(*RUN, "label").agg(
+    out = percentiles_from_counts(
+        per_value.withColumn("cnt", F.col("ok") + F.col("ko")), RUN + ["label"], "elapsed", "cnt", [0.95],
         F.sum("ok").cast("long").alias("ok"),
         F.sum("ko").cast("long").alias("ko"),
-        trunc_pct(F.percentile("elapsed", 0.95, F.col("ok") + F.col("ko"))).alias("p95"),
     )
+    return out.select(*RUN, "label", "ok", "ko", trunc_pct(F.col("p")[0]).alias("p95"))
 
 
 def _fold_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loadlens import RUN
 from loadlens.functions.numeric import floor_div, trunc_pct
 from loadlens.functions.status import class_counts, rollup_code_class, rollup_outcome, sampler_type
+from loadlens.operators.percentiles import percentiles_from_counts
 
 # Rollup resolutions: label and length in seconds.
 GRAINS = {"1s": 1, "5s": 5, "30s": 30, "1m": 60, "5m": 300, "10m": 600}
@@ -98,8 +99,9 @@ def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> D
     Two aggregations: first the rows of each bucket are counted per distinct
     latency (combined map-side; the shuffle key includes the latency, so a
     bucket holding a large share of all rows still spreads over many tasks),
-    then each bucket's exact percentiles come from those counts, at most one
-    row per distinct millisecond value.
+    then each bucket's exact percentiles come from a running count over those
+    rows (``loadlens.operators.percentiles``), at most one row per distinct
+    millisecond value.
     """
     grained = _with_grains(prepare_samples(samples), grains or list(GRAINS))
     class_names = ["s1xx", "s2xx", "s3xx", "s4xx", "s5xx", "s_other"]
@@ -108,12 +110,12 @@ def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> D
         F.count(F.lit(1)).alias("cnt"),
         *[F.count_if(F.col("code_class") == i).alias(n) for i, n in zip(class_ids, class_names)],
     )
-    agg = per_latency.groupBy(*ROLLUP_KEY).agg(
+    agg = percentiles_from_counts(
+        per_latency, ROLLUP_KEY, "latency", "cnt", ROLLUP_PERCENTILES,
         F.sum("cnt").alias("total"),
         *[F.sum(n).alias(n) for n in class_names],
         F.min("latency").alias("min"),
         F.max("latency").alias("max"),
-        F.percentile("latency", ROLLUP_PERCENTILES, F.col("cnt")).alias("p"),
     )
     return finish_request_rollup(agg)
 

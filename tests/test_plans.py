@@ -25,4 +25,4 @@ def test_rollup_plan_splits_buckets_by_latency(spark, tiny_dir):
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # one shuffle keyed by bucket and latency, then one keyed by bucket alone
     assert len(exchanges) == 2 and any("latency" in e for e in exchanges)
-    assert "Python" not in plan
+    assert "Python" not in plan and "ObjectHashAggregate" not in plan
