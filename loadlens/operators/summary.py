@@ -179,14 +179,16 @@ def approx_summarise_runs(samples: DataFrame, user_samples: DataFrame, accuracy:
     return _finish(agg, concurrent_users(user_samples), [F.col("p")[i].cast("long") for i in range(len(PERCENTILES))])
 
 
-def run_aggregate(hist: DataFrame, summary: DataFrame) -> DataFrame:
+def run_aggregate(hist: DataFrame, summary: DataFrame, double_count: bool = False) -> DataFrame:
     """Whole-run figures for run-scope SLA rules.
 
     Latency figures use every latency of the run with nearest-rank
     percentiles (1-based position ``max(1, floor(n*P/100 + 0.5))``), found by a
     running count over the run's latency histogram. ``total``, ``ko`` and
     ``throughput`` add up the request rows of the summary (never its total
-    row, which would count everything twice).
+    row, which would count everything twice). ``double_count=True`` adds the
+    total row as well, reproducing figures of tools that summed every stored
+    row.
     """
     per_value = with_latency(hist).groupBy(*RUN, "response_time").agg(F.sum("cnt").alias("cnt"))
     ordered = Window.partitionBy(*RUN).orderBy("response_time").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -204,7 +206,7 @@ def run_aggregate(hist: DataFrame, summary: DataFrame) -> DataFrame:
         *[F.min(F.when(F.col("cum") >= rank_of(p), F.col("response_time"))).alias(f"pct{p}") for p in PERCENTILES],
     )
     totals = (
-        summary.where(~F.col("is_total"))
+        (summary if double_count else summary.where(~F.col("is_total")))
         .groupBy(*RUN)
         .agg(
             F.sum("total").alias("total"),

@@ -208,3 +208,15 @@ def test_fingerprint_of_quoted_message(spark):
     text = f"web_https://shop.test/a_{str([message])}_Home_Page".strip()
     assert str([message]) == '["JSON path \'$.status\' expected \'ok\'"]'
     assert got == hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def test_whole_run_sums_count_requests_once(spark):
+    current, _ = baseline_and_current(spark)
+    hist = spark.createDataFrame(
+        [("web", "demo", "load", "b2", 100, 19)],
+        "simulation string, env string, test_type string, build_id string, response_time long, cnt long",
+    )
+    once = summary.run_aggregate(hist, current).first()
+    twice = summary.run_aggregate(hist, current, double_count=True).first()
+    assert (once.total, once.ko, once.throughput, once.error_rate) == (19, 1, 0.65, 5.26)
+    assert (twice.total, twice.ko, twice.throughput, twice.error_rate) == (38, 2, 1.31, 5.26)
