@@ -30,9 +30,9 @@ from loadlens.sources.tables import read_table, spread, stream_location
 def summarise_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
     """Summarise every run and store the rows partitioned by simulation and
     build (replacing only the runs present), stamped with ``stamped_at``."""
-    a = RunAnalysis(spark, folder)
+    samples, users = read_table(spark, folder, "samples"), read_table(spark, folder, "user_samples")
     path = store_path(spark, folder, "run_summary")
-    write_summary(a.fresh_summary, path, stamped_at)
+    write_summary(summary.summarise_runs(samples, users), path, stamped_at)
     return read_stored(spark, path, summary.SUMMARY_COLUMNS)
 
 
