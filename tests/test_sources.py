@@ -39,3 +39,18 @@ def test_error_group_files_merge(spark):
             json.dump({"Step5_GET_200": {**group, "Response": [resp]}}, fh)
     merged = errors.merge_error_groups(line_source.read_error_groups(spark, folder)).collect()
     assert len(merged) == 1 and merged[0].error_count == 4 and list(merged[0].responses) == ["r1"]
+
+
+def test_raw_result_file_gives_the_table_figures(spark):
+    from loadlens.operators import result_files
+    from loadlens.sources import result_files as jtl
+    from tests.test_golden import golden_jtl_lines
+
+    folder = tempfile.mkdtemp(prefix="jtl-")
+    with open(os.path.join(folder, "jmeter.jtl"), "w") as fh:
+        fh.write("\n".join(golden_jtl_lines()) + "\n")
+    lines = line_source.tag_lines(line_source.read_lines(spark, folder), "web", "demo", "load", "b1", "lg1")
+    parsed = jtl.parse_result_lines(lines)
+    assert parsed.count() == 20
+    totals = result_files.jtl_totals(result_files.jtl_summary(parsed), result_files.jtl_duration(parsed)).first()
+    assert (totals.duration, totals.throughput, totals.error_rate) == (29, 0.62, 10.0)
