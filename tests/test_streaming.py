@@ -87,3 +87,20 @@ def test_live_user_rollup_equals_batch(spark, tiny_dir):
     live.start_user_rollups(stream, os.path.join(area, "t"), os.path.join(area, "ck"), None, available_now=True).awaitTermination()
     _same(live.read_user_rollups(spark, os.path.join(area, "t")),
           rollups.multi_grain_user_rollup(read_table(spark, tiny_dir, "user_samples")))
+
+
+def test_final_rollups_replace_only_finished_runs(spark, tiny_dir):
+    from loadlens.plans import jobs
+    from loadlens.session import store_path
+
+    key = ["simulation", "env", "test_type", "build_id"]
+    runs = read_table(spark, tiny_dir, "samples").select(*key).distinct()
+    first = runs.orderBy(*key).limit(1)
+    rest = runs.join(first, key, "left_anti")
+    once = jobs.final_rollups(spark, tiny_dir, first).count()
+    again = jobs.final_rollups(spark, tiny_dir, first).count()
+    assert once == again > 0
+    jobs.final_rollups(spark, tiny_dir, rest)
+    stored = spark.read.parquet(store_path(spark, tiny_dir, "final_request_rollup"))
+    expected = rollups.multi_grain_rollup(read_table(spark, tiny_dir, "samples"))
+    _same(stored.select(*rollups.REQUEST_ROLLUP_COLUMNS), expected)
