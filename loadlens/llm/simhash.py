@@ -183,8 +183,10 @@ def near_duplicates(
     in_component = distinct.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint")
     smallest = in_component.groupBy("component").agg(F.min("first_id").alias("component_id"))
     joined = in_component.join(smallest, "component").select("fingerprint", "component_id")
-    own = distinct.join(joined, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("component_id", "first_id").alias("component")
+    own = materialize(  # a table of its own, so that Spark can split the join below at a frequent fingerprint
+        distinct.join(joined, "fingerprint", "left").select(
+            "fingerprint", F.coalesce("component_id", "first_id").alias("component")
+        )
     )
     return prints.join(own, "fingerprint", "left").select(
         "id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component"
