@@ -53,7 +53,7 @@ def drop_bitmaps(
         "hash", "check", "id", "position"
     )
     in_document = sorted_lines.groupBy("hash", "check", "id").agg(F.lit(1).alias("one"))
-    repeated = (
+    repeated = materialize(  # a table of its own, so that Spark can split the join below at a frequent line
         in_document.groupBy("hash", "check")
         .agg(F.count("one").alias("n_docs"), F.max("id").alias("last_id"))
         .where(F.col("n_docs") >= min_docs)
