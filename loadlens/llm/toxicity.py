@@ -30,6 +30,7 @@ LEXICON = (
 )
 LEAST_COUNTS = (1, 2, 4)  # a term votes separately when it occurs this often
 SHARES = (0.002, 0.005, 0.01, 0.02)  # of all words that are voters' terms
+SUMMING_TASKS = 4  # that add up what the others have counted
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -123,41 +124,39 @@ def voter_weights(patterns: DataFrame, n_voters: int, rounds: int = 4) -> tuple[
     ship_python_steps()
     weights, base = None, 0.0
 
+    size = n_voters + 1  # the last stands for every text
+
     def moments(weights, base):
         def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            both, every, silent = np.zeros((size, size)), np.zeros(size), np.zeros(2)
             for rows in batches:
-                for at in range(0, len(rows), 5000):
-                    part = rows.iloc[at : at + 5000]
-                    votes = np.zeros((len(part), n_voters + 1))
-                    votes[:, n_voters] = 1  # the last stands for every text
-                    for i, numbers in enumerate(part["votes"]):
-                        votes[i, numbers] = 1
-                    open_ = (part["n"] - part["toxic"] - part["clean"]).to_numpy()
-                    if weights is None:  # at first, what the labels say
-                        toxic, known = part["toxic"].to_numpy(), (part["toxic"] + part["clean"]).to_numpy()
-                    else:
-                        odds = np.clip(votes[:, :n_voters] @ weights + base, -30, 30)
-                        toxic, known = part["toxic"] + open_ / (1 + np.exp(-odds)), part["n"].to_numpy()
-                    both = votes.T @ (votes * np.asarray(toxic, float)[:, None])
-                    silent = votes[:, :n_voters].sum(axis=1) == 0
-                    i, j = np.nonzero(both)
-                    yield pd.DataFrame({"i": i, "j": j, "n": both[i, j]})
-                    every = votes.T @ known
-                    yield pd.DataFrame({"i": np.arange(n_voters + 1), "j": -1, "n": every})
-                    yield pd.DataFrame({"i": [-1, -1], "j": [0, 1], "n": [float(known[silent].sum()), float(np.asarray(toxic)[silent].sum())]})
-
-        return patterns.mapInPandas(step, "i long, j long, n double").groupBy("i", "j").agg(F.sum("n").alias("n")).toPandas()
+                votes = np.zeros((len(rows), size))
+                votes[:, n_voters] = 1
+                for i, numbers in enumerate(rows["votes"]):
+                    votes[i, numbers] = 1
+                n, toxic, clean = (rows[c].to_numpy(float) for c in ("n", "toxic", "clean"))
+                if weights is None:  # at first, what the labels say
+                    n = toxic + clean
+                else:
+                    odds = np.clip(votes[:, :n_voters] @ weights + base, -30, 30)
+                    toxic = toxic + (n - toxic - clean) / (1 + np.exp(-odds))
+                both += votes.T @ (votes * toxic[:, None])
+                every += votes.T @ n
+                none = votes.sum(axis=1) == 1
+                silent += n[none].sum(), toxic[none].sum()
+            yield pd.DataFrame({"sums": [np.concatenate((both.ravel(), every, silent))]})
+
+        def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = sum((sums for rows in batches for sums in rows["sums"]), np.zeros(size * size + size + 2))
+            yield pd.DataFrame({"sums": [total]})
+
+        kind = "sums array<double>"
+        parts = patterns.mapInPandas(step, kind).repartition(SUMMING_TASKS).mapInPandas(add, kind).toPandas()
+        return np.split(np.sum(parts["sums"].to_list(), axis=0), [size * size, size * size + size])
 
     for _ in range(rounds):
-        sums = moments(weights, base)
-        both, every, silent = np.zeros((n_voters + 1, n_voters + 1)), np.zeros(n_voters + 1), np.zeros(2)
-        for i, j, n in sums.itertuples(index=False):
-            if i < 0:
-                silent[j] = n
-            elif j < 0:
-                every[i] = n
-            else:
-                both[i, j] = n
+        both, every, silent = moments(weights, base)
+        both = both.reshape(size, size)
         toxic = np.diag(both)[:n_voters]
         prior = (both[-1, -1] + 1) / (every[-1] + 10)
         accuracy = (toxic + prior) / (every[:n_voters] + 1)
