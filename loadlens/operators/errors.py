@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from loadlens import RUN
 from loadlens.session import ship_python_steps
-from loadlens.functions.similarity import VariantWalk
+from loadlens.functions.similarity import KeptValues, VariantWalk
 from loadlens.functions.text import decode_entities, py_list_text, py_strip, sha256_hex
 
 GROUP_KEY = RUN + ["lg_id", "error_key"]
@@ -56,13 +56,38 @@ def _variant_batches(threshold: float):
     return run
 
 
+def first_generator_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of each run's error keys that its smallest ``lg_id`` logged: the only ones
+    whose variants a merged group keeps."""
+    first = parsed.groupBy(*RUN, "error_key").agg(F.min("lg_id").alias("lg_id"))
+    return parsed.join(first, GROUP_KEY, "left_semi")
+
+
+def _unlike_first(threshold: float):
+    """Keep a key's first row, and the rows whose response is not similar to its response."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            keep = []
+            for response, first, is_first in zip(pdf["response"], pdf["first_response"], pdf["is_first"]):
+                if not is_first:
+                    kept = KeptValues(threshold)
+                    kept.add(first)
+                    is_first = not kept.has_similar(response)
+                keep.append(bool(is_first))
+            yield pdf[keep].drop(columns=["first_response", "is_first"])
+
+    return run
+
+
 def error_variants(parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """The dissimilar responses, parameters and messages of each error key, in
     log order (see ``loadlens.functions.similarity.VariantWalk``).
 
     A response seen before always stops its row at the first step, so only the
-    first row of each (key, response) can add anything; the rows are reduced
-    to those first, in parallel, before the ordered pass. Each key's rows then
+    first row of each (key, response) can add anything. Nor can a row whose
+    response is similar to the key's first one. Both are dropped in parallel,
+    before the ordered pass, which sees few rows of even a very frequent key. These
     stream through one Python worker in log order; only the kept values are
     held in memory, never the key's whole row set.
     """
@@ -74,8 +99,14 @@ def error_variants(parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -
         + [T.StructField(c, T.ArrayType(T.StringType())) for c in ("responses", "params", "messages")]
     )
     ship_python_steps()
+    start = firsts.groupBy(*GROUP_KEY).agg(F.min(F.struct("file_name", "line_no", "response")).alias("start"))
+    at_start = (F.col("file_name") == F.col("start.file_name")) & (F.col("line_no") == F.col("start.line_no"))
+    compared = firsts.join(start, GROUP_KEY).select(
+        *firsts.columns, F.col("start.response").alias("first_response"), at_start.alias("is_first")
+    )
+    distinct = compared.mapInPandas(_unlike_first(threshold), firsts.schema)
     return (
-        firsts.repartition(*GROUP_KEY)
+        distinct.repartition(*GROUP_KEY)
         .sortWithinPartitions(*GROUP_KEY, "file_name", "line_no")
         .select(*GROUP_KEY, "response", "params", "error_message")
         .mapInPandas(_variant_batches(threshold), schema)

@@ -27,12 +27,13 @@ TITLE_MESSAGE_CHARS = 100
 HASH_LENGTH = 64
 
 
-def alert_routing(rates: DataFrame, channels: DataFrame, merged_errors: DataFrame) -> DataFrame:
+def alert_routing(rates: DataFrame, channels: DataFrame, error_runs: DataFrame) -> DataFrame:
     """One row per run, issue channel of its simulation and env, and finding
     sent. Trackers need the channel's flag on (null is off) and, for rates, a
     rate above the limit (degradation 20, missed thresholds 50 by default);
-    the engagement channel takes any rate above 0 and any error groups."""
-    with_errors = merged_errors.select(*RUN).distinct().withColumn("has_errors", F.lit(True))
+    the engagement channel takes any rate above 0 and any errors. ``error_runs``
+    has rows for the runs with errors."""
+    with_errors = error_runs.select(*RUN).distinct().withColumn("has_errors", F.lit(True))
     ch = channels.where(F.col("kind").isin(*ISSUE_KINDS))
     j = (
         rates.select(*RUN, "degradation_rate", "missed_rate")
@@ -162,81 +163,85 @@ def new_error_issues(routing: DataFrame, channels: DataFrame, merged: DataFrame,
     )
 
 
-# Issue bodies.
+# Issue bodies: fields, lists and preformatted text in three dialects.
 def _labels(issue_hash: Column) -> Column:
+    """Trackers find issues again by hash; work items carry fixed words instead."""
     extra = F.filter(F.transform(F.split(F.coalesce(F.col("extra_labels"), F.lit("")), ","), lambda x: F.trim(x)), lambda x: x != "")
-    return F.concat(F.array(issue_hash, F.col("env"), F.col("test_type")), extra)
+    words = F.array(F.lit("Performance"), F.lit("Error"), F.col("env"), F.col("test_type"))
+    return (
+        F.when(F.col("kind") == "issue_tracker", F.concat(F.array(issue_hash, F.col("env"), F.col("test_type")), extra))
+        .when(F.col("kind") == "work_items", words)
+        .otherwise(F.array().cast("array<string>"))
+    )
 
 
-def _nonempty(c: Column) -> Column:
-    return c.isNotNull() & (c != F.lit(""))
+def _by_dialect(dialect: Column, wiki: Column, html: Column, plain: Column) -> Column:
+    return F.when(dialect == "wiki", wiki).when(dialect == "html", html).otherwise(plain)
 
 
-def _line(label: Column | str, value: Column, dialect: Column, end: str = "") -> Column:
-    label = F.lit(label) if isinstance(label, str) else label
-    return (
-        F.when(dialect == "wiki", F.concat(F.lit("*"), label, F.lit("*: "), value, F.lit(end + "\n")))
-        .when(dialect == "html", F.concat(F.lit("<b>"), label, F.lit("</b>: "), value, F.lit(end + "<br>")))
-        .otherwise(F.concat(label, F.lit(": "), value, F.lit(end + "\n")))
+def _escaped(text: Column, dialect: Column) -> Column:
+    html = F.replace(F.replace(text, F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+    return F.when(dialect == "html", html).otherwise(text)
+
+
+def _field(label: str, value: Column, dialect: Column) -> Column:
+    """One labelled value on its own line, null when the value is null or empty."""
+    text = _escaped(value, dialect)
+    return F.when(
+        F.length(value) > 0,
+        _by_dialect(
+            dialect, F.concat(F.lit(f"* _{label}_ "), text, F.lit("\n")),
+            F.concat(F.lit(f"<div><i>{label}</i> "), text, F.lit("</div>")), F.concat(F.lit(f"- {label} = "), text, F.lit("\n")),
+        ),
     )
 
 
-def _heading(text: str, dialect: Column) -> Column:
-    return (
-        F.when(dialect == "wiki", F.lit(f"h3. {text}\n"))
-        .when(dialect == "html", F.lit(f"<h3>{text}</h3>"))
-        .otherwise(F.lit(f"{text}\n"))
+def _bullets(title: str, lines: Column, dialect: Column) -> Column:
+    """A titled list, null when it has no lines."""
+    each = F.transform(lines, lambda x: _escaped(x, dialect))
+    return F.when(
+        F.size(lines) > 0,
+        _by_dialect(
+            dialect, F.concat(F.lit(f"h4. {title}\n* "), F.array_join(each, "\n* "), F.lit("\n")),
+            F.concat(F.lit(f"<h4>{title}</h4><ul><li>"), F.array_join(each, "</li><li>"), F.lit("</li></ul>")),
+            F.concat(F.lit(f"{title}\n- "), F.array_join(each, "\n- "), F.lit("\n")),
+        ),
     )
 
 
-def _html_escape(c: Column) -> Column:
-    return F.replace(F.replace(c, F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+def _with_hash(parts: list[Column], issue_hash: Column, dialect: Column) -> Column:
+    """HTML bodies end with the hash, by which trackers without labels find an issue again."""
+    return F.concat_ws("", *parts, F.when(dialect == "html", issue_hash))
 
 
 def error_description(dialect: Column, issue_hash: Column) -> Column:
-    """Body of a functional-error issue: request description, then error
-    description, then the response (attached instead in the wiki dialect when
-    it is 55,000 characters or longer). Empty fields are left out."""
-    name, method, url = F.col("request_name"), F.col("method"), F.col("url")
-    params_text = F.array_join(F.col("params"), " ")
-    headers = F.replace(F.col("headers"), F.lit(": "), F.lit(":"))
-    headers_block = F.when(
-        dialect == "wiki", F.concat(F.lit("{code}"), F.array_join(F.split(headers, " "), "\n"), F.lit("\n{code}"))
-    ).when(dialect == "html", F.array_join(F.split(_html_escape(headers), " "), "<br>")).otherwise(
-        F.array_join(F.split(headers, " "), "\n")
-    )
-    messages = py_list_text(F.col("messages"))
-    response = py_list_text(F.col("responses"))
-    long_body = F.length(response) >= ATTACHMENT_LENGTH
-    body_block = (
-        F.when((dialect == "wiki") & long_body, F.lit("---- \nSee response body attached.\n"))
-        .when(dialect == "wiki", F.concat(F.lit("---- \nh3. Response body {code:html}"), response, F.lit("{code}\n")))
-        .when(dialect == "html", F.concat(F.lit("<h3>Response body</h3><pre>"), _html_escape(response), F.lit("</pre>")))
-        .otherwise(F.concat(F.lit("Response body:\n"), response, F.lit("\n")))
+    """Body of a functional-error issue: what was sent, what came back, then the
+    responses, unless the wiki dialect attaches them (55,000 characters or more).
+    Empty fields are left out."""
+    responses = py_list_text(F.col("responses"))
+    shown = _by_dialect(
+        dialect, F.concat(F.lit("{noformat}"), responses, F.lit("{noformat}\n")),
+        F.concat(F.lit("<pre>"), _escaped(responses, dialect), F.lit("</pre>")), F.concat(responses, F.lit("\n")),
     )
-    parts = [
-        _heading("Request description", dialect),
-        F.when(_nonempty(name), _line("Request name", name, dialect)),
-        F.when(_nonempty(method), _line("HTTP Method", method, dialect)),
-        F.when(_nonempty(url), _line("Request URL", url, dialect)),
-        F.when(_nonempty(params_text), _line("Request params", params_text, dialect)),
-        F.when(_nonempty(F.col("headers")), _line("Request headers", headers_block, dialect)),
-        _heading("Error description", dialect),
-        _line("Error count", F.col("error_count").cast("string"), dialect, ";"),
-        F.when(_nonempty(F.col("response_code")), _line("Response code", F.col("response_code"), dialect, ";")),
-        _line("Error message", messages, dialect),
-        body_block,
-        F.when(dialect == "html", F.concat(F.lit("<p>Issue hash: "), issue_hash, F.lit("</p>"))),
-    ]
-    return F.concat_ws("", *parts)
+    return _with_hash([
+        _field("request", F.col("request_name"), dialect),
+        _field("method", F.col("method"), dialect),
+        _field("address", F.col("url"), dialect),
+        _field("parameters", F.array_join("params", ", "), dialect),
+        _field("headers", F.col("headers"), dialect),
+        _field("occurrences", F.col("error_count").cast("string"), dialect),
+        _field("status code", F.col("response_code"), dialect),
+        _field("messages", py_list_text(F.col("messages")), dialect),
+        F.when((dialect == "wiki") & (F.length(responses) >= ATTACHMENT_LENGTH), F.lit("The responses are in the attachment.\n"))
+        .otherwise(shown),
+    ], issue_hash, dialect)
 
 
 def error_issues(merged: DataFrame, channels: DataFrame) -> DataFrame:
     """One issue per merged error group and issue channel of its simulation
     and env: hash, title, body in the channel's dialect, labels, priority, and
     the response text as an attachment when the wiki body would be too long."""
-    ch = channels.where(F.col("kind").isin(*ISSUE_KINDS))
-    j = merged.join(ch, ["simulation", "env"])
+    j = merged.join(channels.where(F.col("kind").isin(*ISSUE_KINDS)), ["simulation", "env"])
     h = error_fingerprint(F.col("simulation"), F.col("url"), F.col("messages"), F.col("request_name"))
     dialect = F.coalesce(F.col("dialect"), F.lit("plain"))
     response = py_list_text(F.col("responses"))
@@ -244,32 +249,13 @@ def error_issues(merged: DataFrame, channels: DataFrame) -> DataFrame:
         *RUN, "channel_id", "kind", F.col("policy"), dialect.alias("dialect"), "error_key",
         h.alias("issue_hash"),
         error_issue_title(F.col("simulation"), F.col("request_name"), F.col("messages"), F.col("kind")).alias("title"),
-        wiki_panel(
-            error_description(dialect, h),
-            F.concat(F.lit("Functional error in test: "), F.col("simulation"), F.lit('. Request "'), F.col("request_name"), F.lit('".')),
-            dialect,
-        ).alias("description"),
+        error_description(dialect, h).alias("description"),
         F.col("priority"),
         _labels(h).alias("labels"),
         F.when((dialect == "wiki") & (F.length(response) >= ATTACHMENT_LENGTH), response).alias("attachment"),
     )
 
 
-# Jira wiki markup around an issue body: a titled panel.
-PANEL_STYLE = "|borderStyle=solid|borderColor=#ccc|titleBGColor=#23b7c9|bgColor=#d7f0f3} \n"
-
-
-def wiki_panel(body: Column, title: Column, dialect: Column) -> Column:
-    """Wrap a wiki-dialect body in a titled panel; other dialects unchanged."""
-    return F.when(
-        dialect == "wiki", F.concat(F.lit("{panel:title="), title, F.lit(PANEL_STYLE), body, F.lit("{panel}"))
-    ).otherwise(body)
-
-
-def _join_lines(lines: Column, dialect: Column) -> Column:
-    return F.when(dialect == "html", F.array_join(lines, "<br>")).otherwise(F.array_join(lines, "\n"))
-
-
 def _gate_lines(gate_checks: DataFrame) -> DataFrame:
     """Messages of failed gate checks per run, in check-type order."""
     return gate_checks.where(F.col("status") == "Failed").groupBy(*RUN).agg(
@@ -277,56 +263,44 @@ def _gate_lines(gate_checks: DataFrame) -> DataFrame:
     )
 
 
-def _issue_frame(per_run: DataFrame, channels: DataFrame, finding: str, lines: Column) -> DataFrame:
-    ch = channels.where(F.col("kind").isin(*ISSUE_KINDS))
-    j = per_run.join(ch, ["simulation", "env"])
+def _run_issues(per_run: DataFrame, gate_checks: DataFrame, channels: DataFrame, finding: str, lists: dict[str, Column]) -> DataFrame:
+    """One issue per run and issue channel: failed gate checks, then the titled ``lists``."""
+    j = per_run.join(_gate_lines(gate_checks), RUN, "left").join(channels.where(F.col("kind").isin(*ISSUE_KINDS)), ["simulation", "env"])
     dialect = F.coalesce(F.col("dialect"), F.lit("plain"))
     h = run_issue_hash(F.col("simulation"), F.lit(finding))
-    sep = F.when(dialect == "html", F.lit("<br>")).otherwise(F.lit("\n"))
-    gate = _join_lines(F.coalesce(F.col("gate_messages"), F.array().cast("array<string>")), dialect)
-    body = F.concat_ws("", F.when(gate != "", F.concat(gate, sep)), lines)
+    parts = [_bullets(title, lines, dialect) for title, lines in {"Quality gate": F.col("gate_messages"), **lists}.items()]
     return j.select(
         *RUN, "channel_id", "kind", "policy", dialect.alias("dialect"),
         h.alias("issue_hash"), run_issue_title(F.col("simulation"), F.lit(finding)).alias("title"),
-        wiki_panel(
-            F.concat_ws("", body, F.when(dialect == "html", F.concat(F.lit("<p>Issue hash: "), h, F.lit("</p>")))),
-            run_issue_title(F.col("simulation"), F.lit(finding)),
-            dialect,
-        ).alias("description"),
+        _with_hash(parts, h, dialect).alias("description"),
         "priority", _labels(h).alias("labels"),
     )
 
 
+def regression_line(metric: str) -> Column:
+    unit = unit_suffix(F.col("target"))
+    integral = F.lit(metric.startswith("pct") or metric in ("min", "max"))
+    figure = lambda c: F.concat(py_number_text(F.col(c), integral), unit)
+    return F.concat(F.col("request_name"), F.lit(f": {metric} "), figure("metric"), F.lit(", baseline "), figure("baseline"))
+
+
 def degradation_issues(regressions: DataFrame, gate_checks: DataFrame, channels: DataFrame, metric: str = "pct95") -> DataFrame:
     """One performance-degradation issue per run with regressions and issue
     channel: failed gate messages, then one line per regression."""
-    unit = unit_suffix(F.col("target"))
-    integral = F.lit(metric.startswith("pct") or metric in ("min", "max"))
-    line = F.concat(
-        F.lit('"'), F.col("request_name"), F.lit('" '), F.col("target"), F.lit(" reached "),
-        py_number_text(F.col("metric"), integral), unit, F.lit(f" by {metric}. Baseline "),
-        py_number_text(F.col("baseline"), integral), unit, F.lit("."),
-    )
-    per_run = regressions.groupBy(*RUN).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("request_name", "method", "baseline_method", line.alias("line")))),
-                    lambda s: s["line"]).alias("lines")
-    ).join(_gate_lines(gate_checks), RUN, "left")
-    dialect = F.coalesce(F.col("dialect"), F.lit("plain"))
-    lines = F.concat(_heading("The following requests are slower than baseline:", dialect), _join_lines(F.col("lines"), dialect))
-    return _issue_frame(per_run, channels, "performance_degradation", lines)
+    item = F.struct("request_name", "method", "baseline_method", regression_line(metric).alias("line"))
+    per_run = regressions.groupBy(*RUN).agg(F.sort_array(F.collect_list(item)).getField("line").alias("lines"))
+    return _run_issues(per_run, gate_checks, channels, "performance_degradation", {"Slower than the baseline": F.col("lines")})
 
 
 def threshold_lines(violations: DataFrame) -> DataFrame:
-    """One report line per yellow or red finding, with its colour rank."""
+    """One report line per yellow or red finding, with its colour rank. Latencies print as
+    whole numbers but for averages of single requests."""
     unit = unit_suffix(F.col("target"))
     limit = F.when(F.col("color") == "yellow", F.col("yellow")).otherwise(F.col("red"))
-    integral = (F.col("target") == "response_time") & (
-        F.col("aggregation").isin("min", "max", "pct50", "pct75", "pct90", "pct95", "pct99") | (F.col("request_name") == "all")
-    )
+    integral = (F.col("target") == "response_time") & ((F.col("aggregation") != "avg") | F.col("is_total").isNull())
     line = F.concat(
-        F.lit('"'), F.col("request_name"), F.lit('" '), F.col("target"), unit, F.lit(" with value "),
-        py_number_text(F.col("metric"), integral), unit, F.lit(" exceeded threshold of "),
-        py_number_text(limit, False), unit,
+        F.col("request_name"), F.lit(": "), F.col("target"), F.lit(" "), py_number_text(F.col("metric"), integral), unit,
+        F.lit(", limit "), py_number_text(limit, False), unit,
     )
     return violations.where(F.col("color").isin("yellow", "red")).select(
         *RUN, "request_name", "method", "rule_id", "color",
@@ -338,22 +312,10 @@ def threshold_issues(rule_results: DataFrame, gate_checks: DataFrame, channels:
     """One missed-thresholds issue per run with yellow or red findings and
     issue channel: failed gate messages, then the yellow findings under one
     heading and the red ones under another."""
-    lines = threshold_lines(rule_results)
-    per_run = lines.groupBy(*RUN).agg(
-        F.sort_array(F.collect_list(F.struct("color_rank", "request_name", "method", "rule_id", "color", "line"))).alias("items")
-    ).join(_gate_lines(gate_checks), RUN, "left")
-    dialect = F.coalesce(F.col("dialect"), F.lit("plain"))
-    sep = F.when(dialect == "html", F.lit("<br>")).otherwise(F.lit("\n"))
-
-    def section(color: str) -> Column:
-        items = F.filter(F.col("items"), lambda s: s["color"] == color)
-        return F.when(
-            F.size(items) > 0,
-            F.concat(_heading(f"The following {color} thresholds were exceeded:", dialect),
-                     _join_lines(F.transform(items, lambda s: s["line"]), dialect), sep),
-        )
-
-    return _issue_frame(per_run, channels, "missed_thresholds", F.concat_ws("", section("yellow"), section("red")))
+    item = F.struct("color_rank", "request_name", "method", "rule_id", "color", "line")
+    per_run = threshold_lines(rule_results).groupBy(*RUN).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    of = lambda color: F.filter("items", lambda s: s["color"] == color).getField("line")
+    return _run_issues(per_run, gate_checks, channels, "missed_thresholds", {"Warnings": of("yellow"), "Failures": of("red")})
 
 
 def notification_digests(status: DataFrame, rates: DataFrame, gate_checks: DataFrame, channels: DataFrame) -> DataFrame:
@@ -420,55 +382,49 @@ def report_items(
     sim = F.col("simulation")
     # Functional errors.
     err_pass = runs.where(F.col("error_groups") == 0).select(
-        *RUN, *item("Functional errors", "STEP", None, "Functional errors", "PASSED", F.lit("This simulation has no functional errors")))
+        *RUN, *item("Functional errors", "STEP", None, "Functional errors", "PASSED", F.lit("No request failed")))
     err_suite = runs.where(F.col("error_groups") > 0).select(
-        *RUN, *item("Functional errors", "SUITE", None, "Functional errors", "FAILED", F.lit("This simulation has failed requests")))
+        *RUN, *item("Functional errors", "SUITE", None, "Functional errors", "FAILED", F.concat(F.col("error_groups").cast("string"), F.lit(" kinds of errors"))))
     named = merged.join(item_names, RUN + ["error_key"])
     err_steps = runs.where(F.col("error_groups") > 0).select(*RUN, "channel_id").join(named, RUN).select(
         *RUN,
         *item("Functional errors", "STEP", "Functional errors", F.col("item_name"), "FAILED",
-              F.concat(F.lit("This request was failed "), F.col("error_count").cast("string"), F.lit(" times")),
+              F.concat(F.lit("Failures: "), F.col("error_count").cast("string")),
               F.filter(F.array(
-                  F.concat(F.lit("Request name: "), F.col("request_name")), F.concat(F.lit("Method: "), F.col("method")),
-                  F.concat(F.lit("Request URL: "), F.col("url")), F.concat(F.lit("Request_params: "), py_list_text(F.col("params"))),
-                  F.concat(F.lit("Request headers: "), F.col("headers")),
-                  F.concat(F.lit("Error count: "), F.col("error_count").cast("string")),
-                  F.concat(F.lit("Error_message: "), py_list_text(F.col("messages"))),
-                  F.concat(F.lit("Response code: "), F.col("response_code")),
-                  F.col("response_log"), F.concat(F.lit("Error id: "), F.col("error_id")),
+                  F.concat(F.lit("request = "), F.col("request_name")), F.concat(F.lit("method = "), F.col("method")),
+                  F.concat(F.lit("address = "), F.col("url")), F.concat(F.lit("parameters = "), py_list_text(F.col("params"))),
+                  F.concat(F.lit("headers = "), F.col("headers")),
+                  F.concat(F.lit("messages = "), py_list_text(F.col("messages"))),
+                  F.concat(F.lit("status code = "), F.col("response_code")),
+                  F.col("response_log"), F.concat(F.lit("id = "), F.col("error_id")),
               ), lambda x: x.isNotNull())),
     )
     # Baseline comparison.
     deg_failed = F.col("degradation_rate") > F.col("deg_limit")
     deg_pass = runs.where(~deg_failed).select(
-        *RUN, *item("Compare to baseline", "STEP", None, "Compare to baseline", "PASSED",
-                    F.concat(F.lit("Performance degradation rate less than "), py_float_text(F.col("deg_limit")))))
+        *RUN, *item("Baseline", "STEP", None, "Baseline", "PASSED",
+                    F.concat(F.lit("Regressed requests in percent: at most "), py_float_text(F.col("deg_limit")))))
     deg_suite = runs.where(deg_failed).select(
-        *RUN, *item("Compare to baseline", "SUITE", None, "Compare to baseline", "FAILED",
-                    F.concat(F.lit('Test "'), sim, F.lit('" failed with performance degradation rate '),
-                             py_float_text(F.col("degradation_rate"))),
-                    F.array(F.lit("The following requests are slower than baseline:"),
-                            run_issue_hash(sim, F.lit("performance_degradation")))))
-    integral = F.lit(metric.startswith("pct") or metric in ("min", "max"))
-    reg_line = F.concat(F.lit('"'), F.col("request_name"), F.lit('" reached '), py_number_text(F.col("metric"), integral),
-                        F.lit(f" ms by {metric}. Baseline "), py_number_text(F.col("baseline"), integral), F.lit(" ms."))
+        *RUN, *item("Baseline", "SUITE", None, "Baseline", "FAILED",
+                    F.concat(F.lit("Regressed requests in percent: "), py_float_text(F.col("degradation_rate"))),
+                    F.array(run_issue_hash(sim, F.lit("performance_degradation")))))
+    reg_line = regression_line(metric)
     deg_steps = runs.where(deg_failed).select(*RUN, "channel_id").join(regressions, RUN).select(
-        *RUN, *item("Compare to baseline", "STEP", "Compare to baseline", reg_line, "FAILED", F.lit(None).cast("string"),
+        *RUN, *item("Baseline", "STEP", "Baseline", reg_line, "FAILED", F.lit(None).cast("string"),
                     F.array(reg_line)))
     # Thresholds.
     miss_failed = F.col("missed_rate") > F.col("miss_limit")
     miss_pass = runs.where(~miss_failed).select(
-        *RUN, *item("Compare with thresholds", "STEP", None, "Compare with thresholds", "PASSED",
-                    F.concat(F.lit("Missed thresholds rate less than "), py_float_text(F.col("miss_limit")))))
+        *RUN, *item("Thresholds", "STEP", None, "Thresholds", "PASSED",
+                    F.concat(F.lit("Missed checks in percent: at most "), py_float_text(F.col("miss_limit")))))
     miss_suite = runs.where(miss_failed).select(
-        *RUN, *item("Compare with thresholds", "SUITE", None, "Compare with thresholds", "FAILED",
-                    F.concat(F.lit('Test "'), sim, F.lit('" failed with missed thresholds rate '),
-                             py_float_text(F.col("missed_rate"))),
+        *RUN, *item("Thresholds", "SUITE", None, "Thresholds", "FAILED",
+                    F.concat(F.lit("Missed checks in percent: "), py_float_text(F.col("missed_rate"))),
                     F.array(run_issue_hash(sim, F.lit("missed_thresholds")))))
     lines = threshold_lines(rule_results)
     miss_steps = runs.where(miss_failed).select(*RUN, "channel_id").join(lines, RUN).select(
-        *RUN, *item("Compare with thresholds", "STEP", "Compare with thresholds",
-                    F.concat(F.col("color"), F.lit(' threshold for "'), F.col("request_name"), F.lit('"')), "FAILED",
+        *RUN, *item("Thresholds", "STEP", "Thresholds",
+                    F.concat_ws(" ", "request_name", F.lit("is"), "color"), "FAILED",
                     F.lit(None).cast("string"), F.array(F.col("line"))))
     parts = [err_pass, err_suite, err_steps, deg_pass, deg_suite, deg_steps, miss_pass, miss_suite, miss_steps]
     out = parts[0]

@@ -16,7 +16,7 @@ FROM (
            CASE target WHEN 'response_time' THEN 'ms' WHEN 'throughput' THEN 'req/s' WHEN 'error_rate' THEN '%' ELSE 'None' END AS u,
            CASE WHEN metric IS NULL THEN 'None'
                 WHEN target = 'response_time' AND (aggregation IN ('min', 'max', 'pct50', 'pct75', 'pct90', 'pct95', 'pct99')
-                                                   OR request_name = 'all')
+                                                   OR is_total IS NULL)
                      THEN CAST(CAST(trunc(metric) AS BIGINT) AS VARCHAR)
                 ELSE CAST(metric AS VARCHAR) END AS m,
            coalesce(CAST(red AS VARCHAR), 'None') AS r

@@ -1,9 +1,11 @@
 -- Result-file lines parsed into typed top-level samples.
 WITH split AS (
     SELECT line_id, simulation, env, test_type, build_id, lg_id, file_name, line_no,
-           list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                          lambda f: CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
-                                    THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END) AS f
+           list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*(?:"|$)|[^,]*)', 1),
+                          lambda f: CASE WHEN starts_with(f, '"')
+                                    THEN replace(substring(f, 2, length(f) - CASE WHEN length(f) >= 2 AND ends_with(f, '"')
+                                                                                  THEN 2 ELSE 1 END), '""', '"')
+                                    ELSE f END) AS f
     FROM jtl_lines WHERE length(line) > 0
 ),
 kinds AS (

@@ -11,6 +11,7 @@ from loadlens.functions.numeric import half_up
 from loadlens.operators import history, rules
 
 GROUP = ["simulation", "test_type", "users"]
+NEWEST = GROUP + ["env"]
 
 
 def stored_as_summary(stored: DataFrame) -> DataFrame:
@@ -43,12 +44,12 @@ def stored_run_aggregate(summary: DataFrame) -> DataFrame:
 
 
 def latest_run_report(summaries: DataFrame, baselines: DataFrame, sla_rules: DataFrame, n: int = 5) -> DataFrame:
-    """One row per comparable group of stored runs: its newest build, the run
-    history (newest ``n`` builds), the baseline rows of the newest run's
+    """One row per comparable group of stored runs and env in which its newest build ran:
+    the newest build, the run history (newest ``n`` builds), the baseline rows of the newest run's
     simulation and env, and all rule results of the newest run."""
     hist = history.run_history(summaries, n)
     newest = hist.where(F.col("build_rank") == 1).select(*GROUP, "build_id", "env").distinct()
-    newest_rows = summaries.join(newest.select(*GROUP, "build_id"), GROUP + ["build_id"], "left_semi")
+    newest_rows = summaries.join(newest, NEWEST + ["build_id"], "left_semi")
     as_summary = stored_as_summary(newest_rows)
     results = rules.rule_results(as_summary, stored_run_aggregate(as_summary), sla_rules)
     keyed_results = results.join(newest, RUN)
@@ -60,17 +61,17 @@ def latest_run_report(summaries: DataFrame, baselines: DataFrame, sla_rules: Dat
         "simulation", "env", "request_name", "method", F.col("build_id").alias("baseline_build_id"),
         "total", "ko", "throughput", "pct95",
     )
-    base_items = newest.join(base, ["simulation", "env"]).groupBy(*GROUP).agg(
+    base_items = newest.join(base, ["simulation", "env"]).groupBy(*NEWEST).agg(
         F.sort_array(F.collect_list(F.struct(
             "request_name", "method", "baseline_build_id", "total", "ko", "throughput", "pct95",
         ))).alias("baseline")
     )
-    result_items = keyed_results.groupBy(*GROUP).agg(
+    result_items = keyed_results.groupBy(*NEWEST).agg(
         F.sort_array(F.collect_list(F.struct("request_name", "method", "rule_id", "target", "aggregation", "metric", "red", "yellow", "color"))).alias("rule_results")
     )
     return (
         newest.join(history_items, GROUP, "left")
-        .join(base_items, GROUP, "left")
-        .join(result_items, GROUP, "left")
+        .join(base_items, NEWEST, "left")
+        .join(result_items, NEWEST, "left")
         .select(*GROUP, F.col("build_id").alias("newest_build_id"), "env", "history", "baseline", "rule_results")
     )

@@ -65,7 +65,7 @@ def gate_test_cases(gate_checks: DataFrame, rule_results: DataFrame) -> DataFram
     )
     u = unit_short(F.col("target"))
     integral = (F.col("target") == "response_time") & (
-        F.col("aggregation").isin(*LATENCY_AGGREGATIONS) | (F.col("request_name") == "all")
+        F.col("aggregation").isin(*LATENCY_AGGREGATIONS) | F.col("is_total").isNull()
     )
     metric = py_number_text(F.col("metric"), integral)
     red = py_number_text(F.col("red"), False)

@@ -4,10 +4,10 @@ A bucket of grain ``g`` seconds is ``[k*g, (k+1)*g)`` of epoch time and is
 labelled by its right edge, so a sample at exactly :05 belongs to the 5 s
 bucket ending :10. Only buckets that hold rows appear.
 
-All grains come from the raw samples in one job: each row is expanded once
-per grain and a single aggregation (with map-side partial aggregation)
-computes every bucket, so there is one shuffle for all six resolutions and
-no percentile is ever derived from a finer grain's percentiles.
+All grains come from the raw samples in one job, and no percentile is ever
+derived from a finer grain's percentiles. Every grain's buckets lie within one
+ten-minute span, so the samples are shuffled once, by series and span; rows are
+repeated per grain only after that, and every later step works within its task.
 """
 
 from __future__ import annotations
@@ -30,17 +30,12 @@ REQUEST_ROLLUP_COLUMNS = RUN + [
     "s1xx", "s2xx", "s3xx", "s4xx", "s5xx", "s_other", "min", "max", "median", "pct90", "pct95", "pct99",
 ]
 USER_ROLLUP_COLUMNS = RUN + ["lg_id", "grain", "bucket_end", "active"]
+SERIES = RUN + ["lg_id", "request_name", "method", "status"]
+SPAN_SECONDS = 600  # a multiple of every grain
+CLASSES = {"s1xx": 1, "s2xx": 2, "s3xx": 3, "s4xx": 4, "s5xx": 5, "s_other": 0}
 ROLLUP_PERCENTILES = [0.5, 0.9, 0.95, 0.99]
 
 
-def combine_samples(*batches: DataFrame) -> DataFrame:
-    """Concatenate sample batches (bag union by column name)."""
-    out = batches[0]
-    for b in batches[1:]:
-        out = out.unionByName(b)
-    return out
-
-
 def bucket_end(ts: Column, seconds: Column | int) -> Column:
     """Right edge of the left-closed bucket of ``seconds`` holding ``ts``."""
     span = (F.lit(seconds) if isinstance(seconds, int) else seconds).cast("long") * 1_000_000
@@ -90,34 +85,46 @@ def finish_request_rollup(agg: DataFrame, exact: bool = True) -> DataFrame:
     ).select(*REQUEST_ROLLUP_COLUMNS)
 
 
-def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> DataFrame:
-    """Request rollups at every grain in ``grains`` (default all six), each
-    bucket computed from raw samples: count, status-class counts, min, max and
-    truncated linear median/p90/p95/p99 per run, generator, request, method
-    and outcome. A null latency counts as 0.
-
-    Two aggregations: first the rows of each bucket are counted per distinct
-    latency (combined map-side; the shuffle key includes the latency, so a
-    bucket holding a large share of all rows still spreads over many tasks),
-    then each bucket's exact percentiles come from a running count over those
-    rows (``loadlens.operators.percentiles``), at most one row per distinct
-    millisecond value.
+def count_by_second(samples: DataFrame) -> DataFrame:
+    """Samples counted (``cnt``) per series, whole second (``ts``), latency and code class.
+
+    Counts of several batches add up, and give the same rollups as their samples.
+    """
+    return (
+        prepare_samples(samples)
+        .groupBy(*SERIES, F.date_trunc("second", "ts").alias("ts"), "latency", "code_class")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
+def rollup_counts(counts: DataFrame, grains: list[str] | None = None) -> DataFrame:
+    """Request rollups at ``grains`` (default all six) from rows like those of ``count_by_second``.
+
+    Each bucket is counted per distinct latency, then its exact percentiles come from a
+    running count over those (``loadlens.operators.percentiles``). A task never holds more
+    than ten minutes of one generator's series.
     """
-    grained = _with_grains(prepare_samples(samples), grains or list(GRAINS))
-    class_names = ["s1xx", "s2xx", "s3xx", "s4xx", "s5xx", "s_other"]
-    class_ids = [1, 2, 3, 4, 5, 0]
-    per_latency = grained.groupBy(*ROLLUP_KEY, "latency").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        *[F.count_if(F.col("code_class") == i).alias(n) for i, n in zip(class_ids, class_names)],
+    placed = counts.withColumn("span", bucket_end(F.col("ts"), SPAN_SECONDS)).repartition(*SERIES, "span")
+    keys = [*ROLLUP_KEY, "span"]
+    per_latency = _with_grains(placed, grains or list(GRAINS)).groupBy(*keys, "latency").agg(
+        F.sum("cnt").alias("cnt"),
+        *[F.sum(F.when(F.col("code_class") == i, F.col("cnt")).otherwise(0)).alias(n) for n, i in CLASSES.items()],
     )
-    agg = percentiles_from_counts(
-        per_latency, ROLLUP_KEY, "latency", "cnt", ROLLUP_PERCENTILES,
+    return finish_request_rollup(percentiles_from_counts(
+        per_latency, keys, "latency", "cnt", ROLLUP_PERCENTILES,
         F.sum("cnt").alias("total"),
-        *[F.sum(n).alias(n) for n in class_names],
+        *[F.sum(n).alias(n) for n in CLASSES],
         F.min("latency").alias("min"),
         F.max("latency").alias("max"),
-    )
-    return finish_request_rollup(agg)
+    ))
+
+
+def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> DataFrame:
+    """Request rollups at every grain in ``grains`` (default all six), each
+    bucket computed from raw samples: count, status-class counts, min, max and
+    truncated linear median/p90/p95/p99 per run, generator, request, method
+    and outcome. A null latency counts as 0."""
+    return rollup_counts(prepare_samples(samples).withColumn("cnt", F.lit(1).cast("long")), grains)
 
 
 def request_rollup(samples: DataFrame, grain: str = "1s") -> DataFrame:
@@ -148,5 +155,11 @@ def multi_grain_user_rollup(user_samples: DataFrame, grains: list[str] | None =
     )
 
 
+def readings_by_second(user_samples: DataFrame) -> DataFrame:
+    """The highest reading of each generator and whole second; rolls up like the readings."""
+    readings = user_samples.where(F.col("active").isNotNull())
+    return readings.groupBy(*RUN, "lg_id", F.date_trunc("second", "ts").alias("ts")).agg(F.max("active").alias("active"))
+
+
 def user_rollup(user_samples: DataFrame, grain: str = "1s") -> DataFrame:
     return multi_grain_user_rollup(user_samples, [grain])

@@ -12,7 +12,7 @@ per_row AS (
     SELECT s.*, r.rule_id, r.scope, r.target, r.aggregation, r.comparison, r.red, r.yellow
     FROM summarise_runs s
     JOIN normalised_rules r ON s.simulation = r.simulation AND s.env = r.env AND r.scope = 'every'
-    WHERE s.is_total OR NOT EXISTS (
+    WHERE NOT EXISTS (
         SELECT 1 FROM named n
         WHERE n.simulation = s.simulation AND n.env = s.env AND n.scope = s.request_name AND n.target = r.target
     )

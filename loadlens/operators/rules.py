@@ -94,7 +94,7 @@ def rule_results(summary: DataFrame, run_agg: DataFrame, sla_rules: DataFrame) -
     every_rows = summary.join(every, ["simulation", "env"])
     every_rows = every_rows.join(
         overridden.withColumn("_named", F.lit(True)), ["simulation", "env", "request_name", "target"], "left"
-    ).where(F.col("_named").isNull() | F.col("is_total")).drop("_named")
+    ).where(F.col("_named").isNull()).drop("_named")
 
     per_row = named_rows.unionByName(every_rows.select(*named_rows.columns)).select(
         *RUN, "request_name", "method", "is_total", "rule_id", "scope", "target", "aggregation", "comparison",

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens import RUN
 from loadlens.operators import baseline, errors, findings, gates, result_files, rules, summary
 from loadlens.sources import error_logs
 from loadlens.sources import result_files as result_file_source
@@ -105,15 +106,16 @@ class RunAnalysis:
     # Result files.
     @cached_property
     def jtl_samples(self) -> DataFrame:
-        return materialize(result_file_source.parse_result_lines(self.table("jtl_lines")))
+        """Parsed lines, never stored: the figures below are, at one row per label or run."""
+        return result_file_source.parse_result_lines(self.table("jtl_lines"))
 
     @cached_property
     def jtl_summary(self) -> DataFrame:
-        return result_files.jtl_summary(self.jtl_samples)
+        return materialize(result_files.jtl_summary(self.jtl_samples))
 
     @cached_property
     def jtl_duration(self) -> DataFrame:
-        return result_files.jtl_duration(self.jtl_samples)
+        return materialize(result_files.jtl_duration(self.jtl_samples))
 
     @cached_property
     def jtl_totals(self) -> DataFrame:
@@ -138,7 +140,13 @@ class RunAnalysis:
 
     @cached_property
     def merged_errors(self) -> DataFrame:
-        return materialize(errors.merge_generator_errors(self.error_groups, self.error_variants))
+        variants = errors.error_variants(errors.first_generator_rows(self.error_rows))
+        return materialize(errors.merge_generator_errors(self.error_groups, variants))
+
+    @cached_property
+    def error_runs(self) -> DataFrame:
+        """Runs with any logged error."""
+        return self.error_rows.select(*RUN).distinct()
 
     # Findings.
     @cached_property
@@ -151,4 +159,4 @@ class RunAnalysis:
 
     @cached_property
     def routing(self) -> DataFrame:
-        return findings.alert_routing(self.rates, self.channels, self.merged_errors)
+        return findings.alert_routing(self.rates, self.channels, self.error_runs)

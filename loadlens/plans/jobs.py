@@ -20,20 +20,32 @@ from loadlens import schemas
 from loadlens.plans.analysis import RunAnalysis
 from loadlens.streaming import rollups as stream_rollups
 from loadlens.streaming import sources as stream_sources
-from loadlens.session import store_path
+from loadlens.session import materialize, store_path
 from loadlens.sources import error_logs, result_files
-from loadlens.sources.sinks import read_stored, write_replacing, write_summary
-from loadlens.sources.tables import read_table, spread, stream_location
+from loadlens.sources.sinks import write_runs
+from loadlens.sources.tables import read_table, stream_location
+
+
+BY_BUILD = ["simulation", "build_id"]
+
+
+def _runs(rows: DataFrame) -> DataFrame:
+    return rows.select(*RUN).distinct()
+
+
+def _store_summary(a: RunAnalysis, stamped_at: dt.datetime | None) -> DataFrame:
+    """Store the summary of every run with samples, stamped with ``stamped_at`` (now if omitted)."""
+    stamp = stamped_at or dt.datetime.now(dt.timezone.utc)
+    rows = a.fresh_summary.select(*summary.SUMMARY_COLUMNS, F.lit(stamp).cast("timestamp").alias("ts"))
+    path = store_path(a.spark, a.folder, "run_summary")
+    return write_runs(rows, _runs(a.samples), path, BY_BUILD).select(*summary.SUMMARY_COLUMNS)
 
 
 # Run summaries.
 def summarise_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
     """Summarise every run and store the rows partitioned by simulation and
     build (replacing only the runs present), stamped with ``stamped_at``."""
-    samples, users = read_table(spark, folder, "samples"), read_table(spark, folder, "user_samples")
-    path = store_path(spark, folder, "run_summary")
-    write_summary(summary.summarise_runs(samples, users), path, stamped_at)
-    return read_stored(spark, path, summary.SUMMARY_COLUMNS)
+    return _store_summary(RunAnalysis(spark, folder), stamped_at)
 
 
 def request_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,51 +134,68 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
 
 # Rollups.
 def request_rollup(spark: SparkSession, folder: str, grain: str = "1s") -> DataFrame:
-    return rollups.request_rollup(spread(read_table(spark, folder, "samples")), grain)
+    return rollups.request_rollup(read_table(spark, folder, "samples"), grain)
 
 
 def approx_request_rollup(spark: SparkSession, folder: str, grain: str = "1s") -> DataFrame:
-    return rollups.approx_request_rollup(spread(read_table(spark, folder, "samples")), grain)
+    return rollups.approx_request_rollup(read_table(spark, folder, "samples"), grain)
 
 
 def user_rollup(spark: SparkSession, folder: str, grain: str = "1s") -> DataFrame:
     return rollups.user_rollup(read_table(spark, folder, "user_samples"), grain)
 
 
+def _store_rollups(samples: DataFrame, users: DataFrame, runs: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store request and user rollups of ``runs`` at all grains, partitioned by grain."""
+    return (
+        write_runs(rollups.multi_grain_rollup(samples), runs, f"{path}_request_rollup", ["grain"]),
+        write_runs(rollups.multi_grain_user_rollup(users), runs, f"{path}_user_rollup", ["grain"]),
+    )
+
+
 def multi_grain_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Request and user rollups at all six grains over all runs, both stored
     partitioned by grain; returns the stored request rollups."""
-    req_path = store_path(spark, folder, "request_rollup")
-    user_path = store_path(spark, folder, "user_rollup")
-    write_replacing(rollups.multi_grain_rollup(spread(read_table(spark, folder, "samples"))), req_path, ["grain"])
-    write_replacing(rollups.multi_grain_user_rollup(read_table(spark, folder, "user_samples")), user_path, ["grain"])
-    return read_stored(spark, req_path, rollups.REQUEST_ROLLUP_COLUMNS)
+    samples, users = read_table(spark, folder, "samples"), read_table(spark, folder, "user_samples")
+    runs = _runs(samples).union(_runs(users))
+    return _store_rollups(samples, users, runs, store_path(spark, folder, "all"))[0]
+
+
+def _final(spark: SparkSession, folder: str, finished_runs: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    samples, users = read_table(spark, folder, "samples"), read_table(spark, folder, "user_samples")
+    if finished_runs is None:
+        return _store_rollups(samples, users, _runs(samples).union(_runs(users)), store_path(spark, folder, "final"))
+    runs = _runs(finished_runs)
+    return _store_rollups(
+        samples.join(runs, RUN, "left_semi"), users.join(runs, RUN, "left_semi"), runs, store_path(spark, folder, "final")
+    )
 
 
 def final_rollups(spark: SparkSession, folder: str, finished_runs: DataFrame | None = None) -> DataFrame:
-    """Recompute the rollups of finished runs (default: every run in samples)
-    from all their raw rows into the final tables, replacing those runs'
-    partitions and leaving other runs untouched."""
-    samples = spread(read_table(spark, folder, "samples"))
+    """Recompute the rollups of finished runs (default: every run) from all their
+    raw rows into the final tables, replacing what these held of those runs and
+    leaving other runs untouched. Returns the request rollups."""
+    return _final(spark, folder, finished_runs)[0]
+
+
+def final_user_rollups(spark: SparkSession, folder: str, finished_runs: DataFrame | None = None) -> DataFrame:
+    """The user rollups of finished runs (default: every run with gauges), recomputed
+    from all readings into the final table."""
     users = read_table(spark, folder, "user_samples")
-    runs = (finished_runs if finished_runs is not None else samples).select(*RUN).distinct()
-    req_path = store_path(spark, folder, "final_request_rollup")
-    user_path = store_path(spark, folder, "final_user_rollup")
-    parts = ["simulation", "build_id", "grain"]
-    write_replacing(rollups.multi_grain_rollup(samples.join(runs, RUN, "left_semi")), req_path, parts)
-    write_replacing(rollups.multi_grain_user_rollup(users.join(runs, RUN, "left_semi")), user_path, parts)
-    stored = spark.read.parquet(req_path)
-    return stored.join(runs, RUN, "left_semi").select(*rollups.REQUEST_ROLLUP_COLUMNS)
+    runs = _runs(users if finished_runs is None else finished_runs)
+    if finished_runs is not None:
+        users = users.join(runs, RUN, "left_semi")
+    path = store_path(spark, folder, "final_user_rollup")
+    return write_runs(rollups.multi_grain_user_rollup(users), runs, path, ["grain"])
 
 
 # Result files.
 def _quarantine(spark: SparkSession, folder: str, lines: DataFrame) -> None:
     """Store rejected result-file lines with their reason, and the number of
     rejects per file."""
-    parts = ["simulation", "build_id"]
-    write_replacing(result_files.rejected_lines(lines), store_path(spark, folder, "jtl_quarantine"), parts)
-    rejects = spark.read.parquet(store_path(spark, folder, "jtl_quarantine"))
-    write_replacing(result_files.reject_counts(rejects), store_path(spark, folder, "jtl_reject_counts"), parts)
+    runs = _runs(lines)
+    rejects = write_runs(result_files.rejected_lines(lines), runs, store_path(spark, folder, "jtl_quarantine"), BY_BUILD)
+    write_runs(result_files.reject_counts(rejects), runs, store_path(spark, folder, "jtl_reject_counts"), BY_BUILD)
 
 
 def ingest_result_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,11 +256,11 @@ def decoded_error_text(spark: SparkSession, folder: str) -> DataFrame:
 
 # Findings and reports.
 def alert_routing(spark: SparkSession, folder: str) -> DataFrame:
-    return RunAnalysis(spark, folder).prepare("rates", "merged_errors").routing
+    return RunAnalysis(spark, folder).routing
 
 
 def new_run_issues(spark: SparkSession, folder: str) -> DataFrame:
-    a = RunAnalysis(spark, folder).prepare("rates", "merged_errors")
+    a = RunAnalysis(spark, folder)
     return findings.new_run_issues(a.routing, a.channels, a.filed, a.run_start)
 
 
@@ -301,7 +330,8 @@ def result_file_report(spark: SparkSession, folder: str) -> DataFrame:
     a = RunAnalysis(spark, folder)
     _quarantine(spark, folder, a.table("jtl_lines"))
     cases = reports.functional_test_cases(a.jtl_summary, a.default_checks)
-    write_replacing(reports.junit_documents(cases), store_path(spark, folder, "junit_documents"), ["simulation", "build_id"])
+    runs = _runs(a.table("jtl_lines"))
+    write_runs(reports.junit_documents(cases), runs, store_path(spark, folder, "junit_documents"), BY_BUILD)
     return cases
 
 
@@ -311,61 +341,54 @@ def latest_run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Retention and end-to-end post-processing.
-def purge_raw_samples(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
-    """Store the summaries first, then drop the raw samples and user gauges of
-    runs whose gate opts in to purging and whose summary is stored. Writes the
-    remaining user gauges and returns the remaining samples.
+def _purge(a: RunAnalysis, stored_summary: DataFrame) -> DataFrame:
+    """Store the raw rows that remain once the runs that may be purged are gone, and return
+    the samples among them. Input tables are never changed in place: readers turn to the
+    retained tables, and storage retention removes the input."""
+    purged = materialize(maintenance.runs_to_purge(stored_summary, a.table("gates")))
+    kept = {}
+    for name, raw in (("samples", a.samples), ("user_samples", a.user_samples)):
+        path = store_path(a.spark, a.folder, f"{name}_retained")
+        kept[name] = write_runs(maintenance.purge_raw(raw, purged), _runs(raw), path, BY_BUILD)
+    return kept["samples"]
+
 
-    Input tables are never modified in place: the retained rows are written
-    (or returned) and the purged runs are recorded, so readers of the raw
-    data can leave those runs out until storage retention removes them."""
+def purge_raw_samples(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
+    """Store the summaries first, then drop the raw samples and user gauges of runs whose
+    gate opts in to purging and whose summary is stored. Returns the remaining samples."""
     a = RunAnalysis(spark, folder)
-    summary_path = store_path(spark, folder, "run_summary")
-    write_summary(a.fresh_summary, summary_path, stamped_at)
-    stored = read_stored(spark, summary_path, summary.SUMMARY_COLUMNS)
-    purged = maintenance.runs_to_purge(stored, a.table("gates"))
-    write_replacing(purged, store_path(spark, folder, "purge_runs"), ["simulation", "build_id"])
-    write_replacing(
-        maintenance.purge_raw(a.user_samples, purged), store_path(spark, folder, "user_samples_retained"),
-        ["simulation", "build_id"],
-    )
-    return maintenance.purge_raw(a.samples, purged)
+    return _purge(a, _store_summary(a, stamped_at))
 
 
 def post_process_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
     """Post-process every finished run.
 
     Stores the summaries, then works from the stored rows: regressions against
-    the baseline, rule results, the gate and the final status are stored per
-    run, issues not yet filed are stored per channel, and the runs whose raw
-    rows may now be purged are recorded. A failing stage fails the job.
-    Returns the run status rows.
+    the baseline, rule results and the final status are stored per run, issues
+    not yet filed are stored per channel, and the raw rows of runs that opted in
+    are purged. A failing stage fails the job. Returns the run status rows.
     """
     a = RunAnalysis(spark, folder).prepare("histogram", "merged_errors")
-    parts = ["simulation", "build_id"]
-    summary_path = store_path(spark, folder, "run_summary")
-    write_summary(a.fresh_summary, summary_path, stamped_at)
-    stored = read_stored(spark, summary_path, summary.SUMMARY_COLUMNS)
-
-    regressions = baseline.baseline_regressions(stored, a.table("baselines"), a.metric)
-    degradation = baseline.degradation_rate(stored, regressions)
-    results = rules.rule_results(stored, summary.run_aggregate(a.histogram, stored), a.table("sla_rules"))
-    write_replacing(regressions, store_path(spark, folder, "regressions"), parts)
-    write_replacing(results, store_path(spark, folder, "rule_results"), parts)
-    results = spark.read.parquet(store_path(spark, folder, "rule_results")).join(stored.select(*RUN).distinct(), RUN, "left_semi")
-    missed = rules.missed_rate(stored, results)
-    rates = gates.run_rates(stored, degradation, missed)
-    status = gates.run_status(rates, a.table("gates"))
-    status_path = store_path(spark, folder, "run_status")
-    write_replacing(status, status_path, parts)
-
-    routing = findings.alert_routing(rates, a.channels, a.merged_errors)
+    stored = _store_summary(a, stamped_at)
+    runs = materialize(_runs(a.samples))
+
+    def store(rows: DataFrame, table: str) -> DataFrame:
+        return write_runs(rows, runs, store_path(spark, folder, table), BY_BUILD)
+
+    regressions = store(baseline.baseline_regressions(stored, a.table("baselines"), a.metric), "regressions")
+    run_figures = summary.run_aggregate(a.histogram, stored)
+    results = store(rules.rule_results(stored, run_figures, a.table("sla_rules")), "rule_results")
+    degradation, missed = baseline.degradation_rate(stored, regressions), rules.missed_rate(stored, results)
+    rates = materialize(gates.run_rates(stored, degradation, missed))
+    status = store(gates.run_status(rates, a.table("gates")), "run_status")
+
+    routing = findings.alert_routing(rates, a.channels, a.error_runs)
     issues = findings.new_run_issues(routing, a.channels, a.filed, a.run_start).unionByName(
         findings.new_error_issues(routing, a.channels, a.merged_errors, a.filed, a.run_start), allowMissingColumns=True
     )
-    write_replacing(issues, store_path(spark, folder, "new_issues"), parts)
-    write_replacing(maintenance.runs_to_purge(stored, a.table("gates")), store_path(spark, folder, "purge_runs"), parts)
-    return read_stored(spark, status_path, gates.STATUS_COLUMNS)
+    store(issues, "new_issues")
+    _purge(a, stored)
+    return status.select(*gates.STATUS_COLUMNS)
 
 
 # Streams. Each job drains what is in the folder and stops; in production the
@@ -383,40 +406,34 @@ def stream_ingest_samples(spark: SparkSession, folder: str, available_now: bool
     if not available_now:
         return query
     query.awaitTermination()
-    return spark.read.parquet(target).select(*schemas.SAMPLES.fieldNames())
+    return spark.read.schema(schemas.SAMPLES).parquet(target).select(*schemas.SAMPLES.fieldNames())
 
 
-def stream_request_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
-    """Live request rollups at 1s, 5s and 30s, upserted every poll."""
-    target, checkpoint = _stream_area(spark, folder, "request_rollup_live")
+def _live_requests(spark: SparkSession, folder: str, name: str, grains: list[str], available_now: bool):
+    target, checkpoint = _stream_area(spark, folder, name)
     stream = stream_sources.stream_samples(spark, *stream_location(folder, "samples"))
-    queries = stream_rollups.start_request_rollups(
-        stream, target, checkpoint, {"fine": (rollups.LIVE_GRAINS, 1)}, available_now
-    )
+    query = stream_rollups.start_request_rollups(stream, target, checkpoint, available_now)
     if not available_now:
-        return queries
-    for q in queries:
-        q.awaitTermination()
-    return stream_rollups.read_request_rollups(spark, target)
+        return query
+    query.awaitTermination()
+    return stream_rollups.read_request_rollups(spark, target, grains)
+
+
+def stream_request_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
+    """Live request rollups at 1s, 5s and 30s, updated every poll."""
+    return _live_requests(spark, folder, "request_counts", rollups.LIVE_GRAINS, available_now)
 
 
 def stream_multi_grain_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
-    """Live request rollups at all six grains, coarse grains emitted less often."""
-    target, checkpoint = _stream_area(spark, folder, "request_rollup_all")
-    stream = stream_sources.stream_samples(spark, *stream_location(folder, "samples"))
-    queries = stream_rollups.start_request_rollups(stream, target, checkpoint, None, available_now)
-    if not available_now:
-        return queries
-    for q in queries:
-        q.awaitTermination()
-    return stream_rollups.read_request_rollups(spark, target)
+    """Live request rollups at all six grains, updated every poll."""
+    return _live_requests(spark, folder, "request_counts_all", list(rollups.GRAINS), available_now)
 
 
 def stream_user_rollup(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
     """Live user-gauge rollups at all six grains, independent of requests."""
-    target, checkpoint = _stream_area(spark, folder, "user_rollup_live")
+    target, checkpoint = _stream_area(spark, folder, "user_readings")
     stream = stream_sources.stream_user_samples(spark, *stream_location(folder, "user_samples"))
-    query = stream_rollups.start_user_rollups(stream, target, checkpoint, None, available_now)
+    query = stream_rollups.start_user_rollups(stream, target, checkpoint, available_now)
     if not available_now:
         return query
     query.awaitTermination()

@@ -1,8 +1,9 @@
-"""Session settings and the shared work folder.
+"""Session settings, the shared work folder and the folder of stored tables.
 
-Jobs that land tables (stored summaries, rollups, stream sinks and their
-checkpoints) write under the folder the cluster names in
-``spark.checkpoint.dir``; that folder must be shared storage on a cluster.
+Intermediate results go to a fresh folder below ``spark.checkpoint.dir``. Tables that
+jobs store (summaries, rollups, stream sinks and their checkpoints) must be found again
+by later sessions: they lie in the folder named by ``spark.loadlens.store``, or else
+directly below ``spark.checkpoint.dir``. Both must be shared storage on a cluster.
 """
 
 from __future__ import annotations
@@ -52,6 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def store_root(spark: SparkSession) -> str:
+    """The folder of stored tables, the same in every session with the same settings."""
+    named = spark.conf.get("spark.loadlens.store", None) or spark.conf.get("spark.checkpoint.dir", None)
+    # A folder set in the session gets a new subfolder each time; its parent stays.
+    return named.rstrip("/") if named else checkpoint_root(spark).rpartition("/")[0]
+
+
 def store_path(spark: SparkSession, source: str, table: str) -> str:
     """Where a job over the tables in ``source`` lands ``table``.
 
@@ -59,7 +67,7 @@ def store_path(spark: SparkSession, source: str, table: str) -> str:
     read each other's rows.
     """
     tag = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/loadlens/{tag}/{table}"
+    return f"{store_root(spark)}/loadlens/{tag}/{table}"
 
 
 def ensure_utc(spark: SparkSession) -> None:

@@ -18,9 +18,12 @@ from loadlens import RUN
 # One CSV field: a comma, then a quoted field (doubled quotes inside) or
 # unquoted text up to the next comma. The line gets a leading comma so every
 # match is non-empty (an empty match would make the matcher skip a character).
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# The quantifiers never give back what they took, so a field may have any length.
+# A quote that a cut line leaves open runs to its end.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*+)'
 _INTEGER = r"^[+-]?[0-9]+$"
 _SUB_SAMPLE = r"-[0-9]+$"
+MAX_MILLIS = (2**63 - 1) // 1000  # timestamps count microseconds
 
 INGESTED_COLUMNS = ["line_id"] + RUN + ["lg_id", "ts", "elapsed", "label", "response_code", "success", "url"]
 REJECT_COLUMNS = ["line_id"] + RUN + ["lg_id", "file_name", "line_no", "reason", "line"]
@@ -31,12 +34,19 @@ def split_csv_line(line: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def unquote(f: Column) -> Column:
-        quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
-        return F.when(quoted, F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f)
+        closed = f.endswith('"') & (F.length(f) >= 2)
+        inside = F.substring(f, 2, F.length(f) - F.when(closed, 2).otherwise(1))
+        return F.when(f.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(f)
 
     return F.transform(raw, unquote)
 
 
+def _in_range(field: Column) -> Column:
+    """An integer that still fits a timestamp when read as milliseconds."""
+    value = F.when(field.rlike(_INTEGER), field.try_cast("long"))
+    return F.coalesce(value.between(-MAX_MILLIS, MAX_MILLIS), F.lit(False))
+
+
 def classify_lines(jtl_lines: DataFrame) -> DataFrame:
     """Every non-empty line with its fields and a ``kind``: ``header``,
     ``sub_sample``, ``reject_timeStamp``, ``reject_elapsed`` or ``sample``."""
@@ -48,8 +58,8 @@ def classify_lines(jtl_lines: DataFrame) -> DataFrame:
     kind = (
         F.when(field(3) == F.lit("label"), F.lit("header"))
         .when(F.coalesce(field(3).rlike(_SUB_SAMPLE), F.lit(False)), F.lit("sub_sample"))
-        .when(~F.coalesce(field(1).rlike(_INTEGER), F.lit(False)), F.lit("reject_timeStamp"))
-        .when(~F.coalesce(field(2).rlike(_INTEGER), F.lit(False)), F.lit("reject_elapsed"))
+        .when(~_in_range(field(1)), F.lit("reject_timeStamp"))
+        .when(~_in_range(field(2)), F.lit("reject_elapsed"))
         .otherwise(F.lit("sample"))
     )
     return (
@@ -86,7 +96,7 @@ def ingest_result_files(jtl_lines: DataFrame) -> DataFrame:
 
 def rejected_lines(jtl_lines: DataFrame) -> DataFrame:
     """Lines that are not empty, a header or a sub-sample and whose first or
-    second field is missing or not an integer, with the failing field."""
+    second field is missing, not an integer or out of range, with the failing field."""
     rejects = classify_lines(jtl_lines).where(F.col("kind").startswith("reject_"))
     return rejects.select(
         "line_id", *RUN, "lg_id", "file_name", "line_no",

@@ -1,32 +1,37 @@
-"""Partitioned Parquet sinks with per-run replacement."""
+"""Stored tables with one current set of rows per run.
+
+Every write adds a version: its rows, then the runs that it covers. Readers take each
+run's latest complete version, so storing a run again replaces its rows (or removes
+them when nothing is left), other runs stay as they are, and an interrupted write is
+never seen. Nothing is deleted; drop old versions when no reader needs them.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from loadlens import RUN
 
-def write_replacing(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Write ``df`` partitioned by ``partition_by``, replacing only the
-    partitions present in ``df`` (dynamic partition overwrite); every other
-    partition already at ``path`` is left untouched."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+RUN_SCHEMA = ", ".join(f"{c} string" for c in RUN)
 
 
-def write_summary(summary: DataFrame, path: str, stamped_at: dt.datetime | None = None) -> None:
-    """Store summary rows partitioned by simulation and build, stamped with the
-    processing time ``stamped_at`` (UTC now when omitted). Rewriting a run
-    replaces its rows."""
-    stamp = stamped_at or dt.datetime.now(dt.timezone.utc)
-    write_replacing(summary.withColumn("ts", F.lit(stamp).cast("timestamp")), path, ["simulation", "build_id"])
+def write_runs(rows: DataFrame, runs: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Store ``rows`` as all that ``path`` holds of ``runs``; returns the stored rows of those runs."""
+    spark, version = rows.sparkSession, time.time_ns()
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/rows/version={version}")
+    runs.select(*RUN).distinct().write.parquet(f"{path}/runs/version={version}")
+    return spark.read.schema(rows.schema).parquet(f"{path}/rows/version={version}").select(*rows.columns)
 
 
-def read_stored(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_runs(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The current rows of every run at ``path``. The schema is declared, so a build named
+    ``007`` stays text."""
+    declared = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    covered = spark.read.schema(f"{RUN_SCHEMA}, version long").parquet(f"{path}/runs")
+    latest = covered.groupBy(*RUN).agg(F.max("version").alias("version"))
+    rows = spark.read.schema(StructType([*declared.fields]).add("version", "long")).parquet(f"{path}/rows")
+    return rows.join(latest, [*RUN, "version"], "left_semi").select(*declared.names)

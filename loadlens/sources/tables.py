@@ -26,19 +26,6 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, n) for n in names]
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    A large input arrives as many splits and is returned untouched; a small
-    file with a few huge row groups would otherwise leave all but a couple of
-    cores idle during the map-side aggregation that follows.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def stream_location(folder: str, name: str) -> tuple[str, str | None]:
     """Where a file stream over table ``name`` should look: the table's own
     folder when it is a folder of files, or the containing folder filtered to

@@ -1,121 +1,81 @@
 """Live rollups while a test runs.
 
-Each query groups the sample stream by an event-time window per grain with a
-watermark, in update mode: every trigger emits the complete current row of
-each bucket that changed, and the state store holds the open buckets (the
-buffered raw latencies behind exact percentiles) across restarts through the
-checkpoint. Rows later than the watermark allowance are not lost for good:
-``final_rollups`` recomputes a finished run from its raw rows.
-
-Emitted rows are upserted: each micro-batch is written to its own folder
-(rewritten in place if the batch is retried), and readers take the row of
-the latest batch for each bucket, so a late row updates its bucket's row
-instead of adding a second one.
+Each micro-batch is reduced to counts per series, second and latency (gauges: to the
+highest reading per second) and stored under its batch number, which a retried batch
+overwrites. The counts of all batches add up, so a row counts in its own bucket however
+late it arrives, from whichever run, and percentiles stay exact. Readers turn the counts
+into rollups at any grain; every poll updates all of them. Every so often a batch takes
+up all earlier counts, so that readers open few files.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadlens import RUN
-from loadlens.operators.rollups import (
-    GRAINS, REQUEST_ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_PERCENTILES, USER_ROLLUP_COLUMNS,
-    finish_request_rollup, prepare_samples, rollup_aggregates,
-)
+from loadlens.operators.rollups import count_by_second, multi_grain_user_rollup, readings_by_second, rollup_counts
 from loadlens.streaming.sources import POLL_INTERVAL, trigger_options
 
-LATE_ALLOWANCE = "15 minutes"
-# Coarse grains are emitted less often: 1m and 5m every fifth poll, 10m every tenth.
-EMISSION_GROUPS = {"fine": (["1s", "5s", "30s"], 1), "medium": (["1m", "5m"], 5), "coarse": (["10m"], 10)}
-USER_KEY = RUN + ["lg_id", "grain", "bucket_end"]
-
-
-def _seconds(grain: str) -> str:
-    return f"{GRAINS[grain]} seconds"
-
-
-def live_request_rollup(stream: DataFrame, grains: list[str], late_allowance: str = LATE_ALLOWANCE) -> DataFrame:
-    """Windowed request rollups of a sample stream at ``grains``."""
-    prepared = prepare_samples(stream).withWatermark("ts", late_allowance)
-    parts = []
-    for g in grains:
-        agg = prepared.groupBy(*RUN, "lg_id", F.window("ts", _seconds(g)).alias("w"), "request_name", "method", "status").agg(
-            *rollup_aggregates(F.percentile("latency", ROLLUP_PERCENTILES))
-        )
-        parts.append(agg.withColumn("grain", F.lit(g)).withColumn("bucket_end", F.col("w.end")).drop("w"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return finish_request_rollup(out)
+MERGE_EVERY = 60  # batches
 
 
-def live_user_rollup(stream: DataFrame, grains: list[str], late_allowance: str = LATE_ALLOWANCE) -> DataFrame:
-    readings = stream.where(F.col("active").isNotNull()).withWatermark("ts", late_allowance)
-    parts = []
-    for g in grains:
-        agg = readings.groupBy(*RUN, "lg_id", F.window("ts", _seconds(g)).alias("w")).agg(F.max("active").alias("active"))
-        parts.append(agg.select(*RUN, "lg_id", F.lit(g).alias("grain"), F.col("w.end").alias("bucket_end"), "active"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*USER_ROLLUP_COLUMNS)
+def add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*[c for c in counts.columns if c != "cnt"]).agg(F.sum("cnt").alias("cnt"))
 
 
-def upsert_batches(path: str):
-    """A ``foreachBatch`` writer that lands micro-batch ``n`` in ``path/batch=n``,
-    overwriting it if the batch is replayed after a failure."""
+def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """What the batches (those below ``before``) hold together: the last one that took up
+    all earlier ones, and those after it."""
+    rows = spark.read.parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("last") < before)
+    merged = rows.where("first = 0").agg(F.max("last")).first()[0]
+    return rows.where((F.col("first") > merged) | ((F.col("first") == 0) & (F.col("last") == merged))).drop("first", "last")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    return write
+def start_landing(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    available_now: bool,
+    merge_every: int = MERGE_EVERY,
+) -> StreamingQuery:
+    """Store each micro-batch, reduced, as ``first=<n>/last=<n>``; every ``merge_every``-th one
+    together with all before it, as ``first=0/last=<n>``."""
 
+    def write(batch: DataFrame, number: int) -> None:
+        rows, first = reduce(batch), number
+        if number and number % merge_every == 0:
+            rows, first = merge(read_batches(batch.sparkSession, path, number).unionByName(rows)), 0
+        # The first batch is stored even when empty: readers start from it.
+        rows.write.mode("overwrite").parquet(f"{path}/first={first}/last={number}")
 
-def start_upserting(rows: DataFrame, path: str, checkpoint: str, available_now: bool, interval: str) -> StreamingQuery:
     return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now, interval))
-        .foreachBatch(upsert_batches(path))
+        stream.writeStream.option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(available_now, POLL_INTERVAL))
+        .foreachBatch(write)
         .start()
     )
 
 
-def read_upserted(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """Current rows of an upserted table: for each key, the row of the latest
-    batch that emitted it (any emitting query of the table)."""
-    rows = spark.read.option("recursiveFileLookup", "false").parquet(path)
-    latest = F.max_by(F.struct(*[c for c in columns if c not in key]), F.col("batch"))
-    return rows.groupBy(*key).agg(latest.alias("v")).select(*key, "v.*").select(*columns)
-
-
-def poll_interval(every: int, base: str = POLL_INTERVAL) -> str:
-    amount, unit = base.split()
-    return f"{int(amount) * every} {unit}"
-
-
-def start_request_rollups(stream: DataFrame, path: str, checkpoint: str, groups: dict | None = None,
-                          available_now: bool = False, late_allowance: str = LATE_ALLOWANCE) -> list[StreamingQuery]:
-    """One query per emission group: fine grains every poll, 1m/5m every fifth
-    poll, 10m every tenth; each upserts into ``path/query=<group>``."""
-    queries = []
-    for name, (grains, every) in (groups or EMISSION_GROUPS).items():
-        rows = live_request_rollup(stream, grains, late_allowance)
-        queries.append(start_upserting(rows, f"{path}/query={name}", f"{checkpoint}/{name}", available_now, poll_interval(every)))
-    return queries
+def start_request_rollups(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, **kw) -> StreamingQuery:
+    return start_landing(stream, path, checkpoint, count_by_second, add_counts, available_now, **kw)
 
 
-def start_user_rollups(stream: DataFrame, path: str, checkpoint: str, grains: list[str] | None = None,
-                       available_now: bool = False, late_allowance: str = LATE_ALLOWANCE) -> StreamingQuery:
-    rows = live_user_rollup(stream, grains or list(GRAINS), late_allowance)
-    return start_upserting(rows, f"{path}/query=users", f"{checkpoint}/users", available_now, POLL_INTERVAL)
+def start_user_rollups(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, **kw) -> StreamingQuery:
+    return start_landing(stream, path, checkpoint, readings_by_second, readings_by_second, available_now, **kw)
 
 
-def read_request_rollups(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, path, ROLLUP_KEY, REQUEST_ROLLUP_COLUMNS)
+def read_request_rollups(spark: SparkSession, path: str, grains: list[str] | None = None) -> DataFrame:
+    """Current request rollups at ``grains`` (default all six), one complete row per bucket."""
+    return rollup_counts(read_batches(spark, path), grains)
 
 
-def read_user_rollups(spark: SparkSession, path: str) -> DataFrame:
-    return read_upserted(spark, path, USER_KEY, USER_ROLLUP_COLUMNS)
+def read_user_rollups(spark: SparkSession, path: str, grains: list[str] | None = None) -> DataFrame:
+    """Current user rollups at ``grains`` (default all six)."""
+    return multi_grain_user_rollup(read_batches(spark, path), grains)

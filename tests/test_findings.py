@@ -40,10 +40,9 @@ def test_new_issues_are_unique_and_hashed(spark, small_dir):
 
 def test_issue_bodies_follow_dialect(spark, small_dir):
     for r in jobs.error_issues(spark, small_dir).collect():
-        if r.dialect == "html":
-            assert r.description.endswith(f"<p>Issue hash: {r.issue_hash}</p>")
-        elif r.dialect == "wiki":
-            assert "h3. Error description" in r.description
-        assert r.labels[0] == r.issue_hash
+        assert (r.dialect == "html") == r.description.endswith(r.issue_hash)
+        assert (r.dialect == "wiki") == r.description.startswith("* _request_ ")
+        first = {"issue_tracker": [r.issue_hash, r.env], "work_items": ["Performance", "Error"], "engagement": []}
+        assert r.labels[:2] == first[r.kind]
     docs = jobs.junit_documents(spark, small_dir).collect()
     assert docs and all(d.document.lstrip().startswith("<testsuites>") for d in docs)

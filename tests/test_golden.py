@@ -197,7 +197,7 @@ def test_violation_line(spark):
     current, _ = baseline_and_current(spark)
     results = rules.rule_results(current, golden_run_aggregate(spark), golden_rules(spark))
     lines = {r.request_name: r.line for r in findings.threshold_lines(results).collect()}
-    assert lines["Step1"] == '"Step1" response_time ms with value 428 ms exceeded threshold of 200.0 ms'
+    assert lines["Step1"] == "Step1: response_time 428 ms, limit 200.0 ms"
 
 
 def test_fingerprint_of_quoted_message(spark):

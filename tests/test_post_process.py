@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from loadlens.plans import jobs
 from loadlens.session import store_path
+from loadlens.sources.sinks import read_runs
+from loadlens.sources.tables import read_table
 from tests.oracle import canon
 
 
@@ -17,18 +19,19 @@ def test_post_process_stores_every_stage(spark, tiny_dir):
     cols = status.columns
     assert _rows(status, cols) == _rows(jobs.run_status(spark, tiny_dir), cols)
 
-    def stored(name):
-        return spark.read.parquet(store_path(spark, tiny_dir, name))
+    def stored(name, schema):
+        return read_runs(spark, store_path(spark, tiny_dir, name), schema)
 
     regressions = jobs.baseline_regressions(spark, tiny_dir)
-    assert _rows(stored("regressions"), regressions.columns) == _rows(regressions, regressions.columns)
+    assert _rows(stored("regressions", regressions.schema), regressions.columns) == _rows(regressions, regressions.columns)
     results = jobs.rule_results(spark, tiny_dir)
-    assert _rows(stored("rule_results"), results.columns) == _rows(results, results.columns)
+    assert _rows(stored("rule_results", results.schema), results.columns) == _rows(results, results.columns)
     summary = jobs.run_summary(spark, tiny_dir)
-    assert _rows(stored("run_summary"), summary.columns) == _rows(summary, summary.columns)
-    issues = stored("new_issues")
-    expected = jobs.new_run_issues(spark, tiny_dir).count() + jobs.new_error_issues(spark, tiny_dir).count()
-    assert issues.count() == expected
-    purged = {tuple(r) for r in stored("purge_runs").select("simulation", "env", "test_type", "build_id").collect()}
-    kept = {tuple(r) for r in jobs.purge_raw_samples(spark, tiny_dir).select("simulation", "env", "test_type", "build_id").distinct().collect()}
-    assert not purged & kept
+    assert _rows(stored("run_summary", summary.schema), summary.columns) == _rows(summary, summary.columns)
+    run_issues, error_issues = jobs.new_run_issues(spark, tiny_dir), jobs.new_error_issues(spark, tiny_dir)
+    assert stored("new_issues", run_issues.schema).count() == run_issues.count() + error_issues.count()
+    gates = {(r.simulation, r.env) for r in jobs.normalised_gates(spark, tiny_dir).where("delete_raw").collect()}
+    for table in ("samples", "user_samples"):
+        raw = read_table(spark, tiny_dir, table)
+        kept = {tuple(r) for r in stored(f"{table}_retained", raw.schema).select("simulation", "env").distinct().collect()}
+        assert kept == {tuple(r) for r in raw.select("simulation", "env").distinct().collect()} - gates

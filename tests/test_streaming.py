@@ -6,10 +6,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from functools import reduce
 
 from pyspark.sql import functions as F
 
 from loadlens.operators import rollups
+from loadlens.sources.sinks import read_runs
 from loadlens.sources.tables import read_table
 from loadlens.streaming import rollups as live
 from loadlens.streaming import sources
@@ -23,47 +25,29 @@ def _same(a, b):
     assert left == right
 
 
-def _drain(queries):
-    for q in queries:
-        q.awaitTermination()
-
-
 def test_live_request_rollup_equals_batch_and_survives_restart(spark, tiny_dir):
     area = tempfile.mkdtemp(prefix="live-")
     table, checkpoint = os.path.join(area, "table"), os.path.join(area, "ck")
-    groups = {"fine": (["1s", "5s"], 1), "coarse": (["10m"], 10)}
     for _ in range(2):  # the second run restarts from the checkpoint with nothing new
         stream = sources.stream_samples(spark, tiny_dir, "samples.parquet")
-        _drain(live.start_request_rollups(stream, table, checkpoint, groups, available_now=True))
-        got = live.read_request_rollups(spark, table)
+        live.start_request_rollups(stream, table, checkpoint, available_now=True).awaitTermination()
+        got = live.read_request_rollups(spark, table, ["1s", "5s", "10m"])
         _same(got, rollups.multi_grain_rollup(read_table(spark, tiny_dir, "samples"), ["1s", "5s", "10m"]))
 
 
-def test_late_rows_update_their_bucket(spark, tiny_dir):
+def test_rows_count_however_late_they_arrive(spark, tiny_dir):
+    """Runs that are days apart arrive newest first, then old rows of each again; every
+    batch but the first takes up the earlier ones."""
     area = tempfile.mkdtemp(prefix="late-")
-    src = os.path.join(area, "src")
+    src, table, checkpoint = (os.path.join(area, name) for name in ("src", "table", "ck"))
     samples = read_table(spark, tiny_dir, "samples")
-    first_run = samples.select("build_id").first()[0]
-    run = samples.where(F.col("build_id") == first_run)
-    cutoff = run.agg(F.expr("percentile_approx(unix_micros(ts), 0.5)")).first()[0]
-    early = run.where(F.unix_micros("ts") < cutoff)
-    late = run.where(F.unix_micros("ts") >= cutoff).orderBy(F.col("ts").desc()).limit(3)
-    early.write.parquet(os.path.join(src, "part=1"))
-    table, checkpoint = os.path.join(area, "table"), os.path.join(area, "ck")
-    groups = {"fine": (["30s"], 1)}
-
-    def drain():
+    days = [r[0] for r in samples.select(F.to_date("ts")).distinct().orderBy(F.to_date("ts").desc()).limit(3).collect()]
+    parts = [samples.where(F.to_date("ts") == day) for day in days] + [samples.where(F.to_date("ts").isin(days)).orderBy("ts").limit(5)]
+    for number, rows in enumerate(parts):
+        rows.write.parquet(os.path.join(src, f"part={number}"))
         stream = sources.stream_samples(spark, src, None)
-        _drain(live.start_request_rollups(stream, table, checkpoint, groups, available_now=True, late_allowance="1 day"))
-
-    drain()
-    # Rows from the latest buckets land after earlier ones; then rows of an old bucket arrive late.
-    late.write.parquet(os.path.join(src, "part=2"))
-    old = early.orderBy("ts").limit(2)
-    drain()
-    old.write.parquet(os.path.join(src, "part=3"))
-    drain()
-    expected = rollups.multi_grain_rollup(early.unionByName(late).unionByName(old), ["30s"])
+        live.start_request_rollups(stream, table, checkpoint, available_now=True, merge_every=2).awaitTermination()
+    expected = rollups.multi_grain_rollup(reduce(lambda a, b: a.unionByName(b), parts))
     _same(live.read_request_rollups(spark, table), expected)
 
 
@@ -84,7 +68,7 @@ def test_landing_keeps_every_row_once(spark, tiny_dir):
 def test_live_user_rollup_equals_batch(spark, tiny_dir):
     area = tempfile.mkdtemp(prefix="users-")
     stream = sources.stream_user_samples(spark, tiny_dir, "user_samples.parquet")
-    live.start_user_rollups(stream, os.path.join(area, "t"), os.path.join(area, "ck"), None, available_now=True).awaitTermination()
+    live.start_user_rollups(stream, os.path.join(area, "t"), os.path.join(area, "ck"), available_now=True).awaitTermination()
     _same(live.read_user_rollups(spark, os.path.join(area, "t")),
           rollups.multi_grain_user_rollup(read_table(spark, tiny_dir, "user_samples")))
 
@@ -101,6 +85,6 @@ def test_final_rollups_replace_only_finished_runs(spark, tiny_dir):
     again = jobs.final_rollups(spark, tiny_dir, first).count()
     assert once == again > 0
     jobs.final_rollups(spark, tiny_dir, rest)
-    stored = spark.read.parquet(store_path(spark, tiny_dir, "final_request_rollup"))
     expected = rollups.multi_grain_rollup(read_table(spark, tiny_dir, "samples"))
+    stored = read_runs(spark, store_path(spark, tiny_dir, "final_request_rollup"), expected.schema)
     _same(stored.select(*rollups.REQUEST_ROLLUP_COLUMNS), expected)
