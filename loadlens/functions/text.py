@@ -163,6 +163,10 @@ def generator_type(name: Column) -> Column:
     return F.substring_index(name, "_", 1)
 
 
-def latency_json(*figures: str) -> Column:
-    """Headline latency figures of a run as one JSON object."""
-    return F.to_json(F.struct(*[F.col(f) for f in figures]))
+def latency_json() -> Column:
+    """The latency figures of a summary row as a JSON object, a space after each colon and comma."""
+    exact = [py_float_text(F.col(c).cast("double")) for c in ("min", "max", "mean")]
+    whole = [F.col(c).cast("string") for c in ("pct50", "pct75", "pct90", "pct95", "pct99")]
+    names = ("min", "max", "mean", "pct50", "pct75", "pct90", "pct95", "pct99")
+    pairs = [F.concat(F.lit(f'"{name}": '), value) for name, value in zip(names, [*exact, *whole])]
+    return F.concat(F.lit("{"), F.concat_ws(", ", *pairs), F.lit("}"))

@@ -130,13 +130,17 @@ def merge_generator_errors(groups: DataFrame, variants: DataFrame) -> DataFrame:
     )
 
 
-def merge_error_groups(groups: DataFrame, order: str = "source") -> DataFrame:
+def merge_error_groups(groups: DataFrame, order: str = "source", keys: tuple[str, ...] = ()) -> DataFrame:
     """Merge error groups read from several generators (see
     ``loadlens.sources.lines.read_error_groups``): counts add up, every other
-    field comes from the first group in ``order``; lists are not merged."""
+    field comes from the first group in ``order``; lists are not merged. ``keys`` are
+    columns that keep groups apart besides the error key; ``generators`` counts the groups."""
     first = F.min_by(F.struct(*DETAILS, "responses", "params", "messages"), F.col(order))
-    return groups.groupBy("error_key").agg(F.sum("error_count").alias("error_count"), first.alias("first")).select(
-        "error_key", *[F.col(f"first.{c}").alias(c) for c in DETAILS],
+    merged = groups.groupBy(*keys, "error_key").agg(
+        F.sum("error_count").alias("error_count"), first.alias("first"), F.count(F.lit(1)).alias("generators")
+    )
+    return merged.select(
+        *keys, "error_key", "generators", *[F.col(f"first.{c}").alias(c) for c in DETAILS],
         F.col("error_count").cast("long").alias("error_count"),
         *[F.col(f"first.{c}").alias(c) for c in ("responses", "params", "messages")],
     )
@@ -144,16 +148,16 @@ def merge_error_groups(groups: DataFrame, order: str = "source") -> DataFrame:
 
 def import_counted_errors(counted: DataFrame) -> DataFrame:
     """Error groups from pre-counted platform rows: per run and error key the
-    row with the largest ``seq`` wins, its count is the group's count, and its
-    response, params and message become one-element lists."""
+    row listed last wins, its count is the group's count, and its response, params
+    and message become one-element lists."""
     last = F.max_by(
-        F.struct(*DETAILS, "error_count", "response", "params", "error_message"), F.col("seq")
+        F.struct(*DETAILS, "error_count", "response_body", "request_params", "error_message"), F.col("entry_id")
     )
     return counted.groupBy(*RUN, "error_key").agg(last.alias("last")).select(
         *RUN, "error_key", *[F.col(f"last.{c}").alias(c) for c in DETAILS],
         F.col("last.error_count").cast("long").alias("error_count"),
-        F.array(F.col("last.response")).alias("responses"),
-        F.array(F.col("last.params")).alias("params"),
+        F.array(F.col("last.response_body")).alias("responses"),
+        F.array(F.col("last.request_params")).alias("params"),
         F.array(F.col("last.error_message")).alias("messages"),
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadlens import RUN
 from loadlens.functions.numeric import half_up, trunc_toward_zero
-from loadlens.functions.text import py_float_text
+from loadlens.functions.text import generator_type, latency_json, py_float_text
 
 DEFAULT_GATE_LIMIT = 20.0
 CHECK_TYPES = ["functional_errors", "performance_degradation", "missed_thresholds"]
@@ -121,3 +121,19 @@ def run_status(rates: DataFrame, gates: DataFrame) -> DataFrame:
         *RUN, status.alias("status"), trunc_toward_zero(F.col("missed_rate")).alias("missed_rate"),
         "degradation_rate", "checks", "users", "duration", "min", "max", "mean", "pct50", "pct95",
     )
+
+
+def run_reports(status: DataFrame, summary: DataFrame, gates: DataFrame, database: str = "jmeter_1") -> DataFrame:
+    """The record that updates each finished run's report on the platform."""
+    limits = normalise_gates(gates).groupBy("simulation", "env").agg(F.max("missed_limit").alias("missed_limit"))
+    latencies = summary.where(F.col("is_total")).select(*RUN, latency_json().alias("response_times"))
+    why = (
+        F.when(F.col("status") == "Failed", F.concat(
+            F.lit("More than "), py_float_text(F.col("missed_limit")), F.lit(" % of the checks missed their thresholds")))
+        .when(F.col("status") == "Success", F.concat(F.col("checks").cast("string"), F.lit(" checks within the quality gate")))
+        .otherwise(F.lit("No checks are set for this test"))
+    )
+    return status.join(latencies, RUN).join(limits, ["simulation", "env"], "left").select(
+        *RUN, generator_type(F.lit(database)).alias("lg_type"), "status", F.lit(100).cast("long").alias("percentage"),
+        why.alias("description"), F.col("missed_rate").alias("missed"), F.col("users").alias("vusers"), "duration", "response_times",
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import RUN
-from loadlens.operators import baseline, errors, findings, gates, history, latest, maintenance, reports, rollups, rules, summary
+from loadlens.operators import baseline, comparisons, errors, findings, gates, history, latest, maintenance, reports, rollups, rules, summary
 from loadlens import schemas
 from loadlens.plans.analysis import RunAnalysis
 from loadlens.streaming import rollups as stream_rollups
@@ -391,6 +391,39 @@ def post_process_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime
     return status.select(*gates.STATUS_COLUMNS)
 
 
+# Runs compared with their past, their load and their result files.
+def load_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute by minute: users, request rate, failures and latency of each run."""
+    return comparisons.load_response(read_table(spark, folder, "samples"), read_table(spark, folder, "user_samples"))
+
+
+def reconcile_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests whose samples were lost or doubled between result file and store."""
+    ingested = result_files.ingest_result_files(read_table(spark, folder, "jtl_lines"))
+    return comparisons.reconcile_result_files(read_table(spark, folder, "samples"), ingested)
+
+
+def extend_run_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the new runs' summaries to the stored history, replacing only those runs, and
+    give each request's latency change since the previous comparable run."""
+    a = RunAnalysis(spark, folder)
+    with_latency = a.histogram.where(F.col("response_time").isNotNull())
+    new_runs = with_latency.groupBy(*RUN).agg(F.max("last_ts").alias("run_time"))
+    rows = comparisons.history_rows(a.table("summaries"), a.summary, new_runs)
+    return comparisons.latency_changes(write_runs(rows, rows, store_path(spark, folder, "run_history"), BY_BUILD))
+
+
+def publish_run_reports(spark: SparkSession, folder: str, database: str = "jmeter_1") -> DataFrame:
+    """The record that updates each finished run's report: status and headline latencies."""
+    a = RunAnalysis(spark, folder)
+    return gates.run_reports(a.run_status, a.summary, a.table("gates"), database)
+
+
+def import_counted_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """The platform's own table of counted errors as error groups."""
+    return errors.import_counted_errors(read_table(spark, folder, "counted_errors"))
+
+
 # Streams. Each job drains what is in the folder and stops; in production the
 # same queries run with ``available_now=False`` and poll every 60 seconds.
 def _stream_area(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:

@@ -59,11 +59,17 @@ FILED_ISSUES = _struct(
     ("state", S), ("labels", T.ArrayType(S)), ("created_at", TS),
 )
 
+COUNTED_ERRORS = _struct(
+    ("entry_id", L), *_RUN_FIELDS, ("error_key", S), ("request_name", S), ("method", S), ("headers", S), ("error_count", L),
+    ("response_code", S), ("url", S), ("request_params", S), ("response_body", S), ("error_message", S),
+)
+
 TABLES = {
     "samples": SAMPLES,
     "user_samples": USER_SAMPLES,
     "jtl_lines": JTL_LINES,
     "error_lines": ERROR_LINES,
+    "counted_errors": COUNTED_ERRORS,
     "summaries": SUMMARIES,
     "baselines": BASELINES,
     "sla_rules": SLA_RULES,

@@ -53,18 +53,28 @@ def tag_lines(lines: DataFrame, simulation: str, env: str, test_type: str, build
     return lines.select("line_id", *[F.lit(v).alias(k) for k, v in tags.items()], "file_name", "line_no", "line")
 
 
+def read_generator_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Error groups of JSON documents, one per generator, that lie in folders named after
+    their run and generator (``simulation=.../env=.../.../lg_id=...``)."""
+    folders = [*RUN, "lg_id"]
+    schema = ", ".join(f"{c} string" for c in ["value", *folders])
+    docs = spark.read.schema(schema).text(path, wholetext=True)
+    return _groups_of(docs, folders)
+
+
 def read_error_groups(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Per-generator error groups stored as one JSON object per file, keyed by
     error key. Each file is one JSON document, so it is read whole; files are
     read in parallel. Returns one row per file and key with the file as
     ``source`` (its order decides which generator's details win a merge)."""
-    docs = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("source"),
-        F.from_json("value", T.MapType(T.StringType(), ERROR_GROUP_FIELDS)).alias("groups"),
-    )
-    entries = docs.select("source", F.explode("groups").alias("error_key", "g"))
-    return entries.select(
-        "source", "error_key",
+    docs = spark.read.text(paths, wholetext=True).select(F.col("_metadata.file_path").alias("source"), "value")
+    return _groups_of(docs, ["source"])
+
+
+def _groups_of(docs: DataFrame, keys: list[str]) -> DataFrame:
+    groups = F.from_json("value", T.MapType(T.StringType(), ERROR_GROUP_FIELDS))
+    return docs.select(*keys, F.explode(groups).alias("error_key", "g")).select(
+        *keys, "error_key",
         F.col("g.`Request name`").alias("request_name"), F.col("g.Method").alias("method"),
         F.col("g.`Request headers`").alias("headers"), F.col("g.`Response code`").alias("response_code"),
         F.col("g.`Request URL`").alias("url"), F.col("g.`Error count`").alias("error_count"),
