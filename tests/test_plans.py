@@ -19,10 +19,11 @@ def test_summary_plan_is_jvm_only(spark, tiny_dir):
     assert "lg_id" not in plan.split("FileScan parquet")[1].split("ReadSchema")[1].split("\n")[0]
 
 
-def test_rollup_plan_splits_buckets_by_latency(spark, tiny_dir):
+def test_rollup_plan_shuffles_samples_once(spark, tiny_dir):
     df = rollups.multi_grain_rollup(read_table(spark, tiny_dir, "samples"))
     plan = _plan(df)
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    # one shuffle keyed by bucket and latency, then one keyed by bucket alone
-    assert len(exchanges) == 2 and any("latency" in e for e in exchanges)
+    # before the rows are repeated per grain, keyed by series and ten-minute span
+    assert len(exchanges) == 1 and "span" in exchanges[0]
+    assert plan.index("Generate explode") < plan.index("Exchange hashpartitioning")
     assert "Python" not in plan and "ObjectHashAggregate" not in plan
