@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.frames import map_texts
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
 _RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "textarea", "title", "noscript", "template", "iframe", "svg")}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HINT = re.compile(
@@ -42,6 +42,7 @@ TAG_SCORE = {
     "head": -12.0, "button": -12.0, "select": -12.0, "dialog": -12.0, "menu": -12.0,
 }
 HINT_SCORE, LINK_SCORE, LENGTH_SCORE, HEADING_SCORE, START_SCORE = -12.0, -3.0, 0.5, 1.0, -0.5
+LEAST_FLOW = 1e-9  # anything below is a rounding error
 NEXT_PULL, SIBLING_PULL = 0.3, 0.3  # of adjacent blocks, and of successive blocks with one parent
 
 
@@ -109,7 +110,8 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
     """For each node whether it ends on the source's side.
 
     A positive score is the capacity from the source, a negative one that to the sink;
-    edges hold in both directions. Flow runs along shortest paths until none is left.
+    edges hold in both directions. Each pass measures how far every node is from the
+    source and fills all shortest ways at once, so long pages need few passes.
     """
     left = list(scores)  # what each node can still take in (above 0) or give off
     near: list[dict[int, float]] = [{} for _ in scores]
@@ -117,28 +119,43 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
         near[a][b] = near[a].get(b, 0.0) + capacity
         near[b][a] = near[b].get(a, 0.0) + capacity
     while True:
-        came = {i: -1 for i, s in enumerate(left) if s > 1e-9}
-        queue, end = list(came), None
+        level = {i: 0 for i, s in enumerate(left) if s > LEAST_FLOW}
+        starts = list(level)
+        queue = list(starts)
         for at in queue:
-            if left[at] < -1e-9:
-                end = at
-                break
             for to, capacity in near[at].items():
-                if capacity > 1e-9 and to not in came:
-                    came[to] = at
+                if capacity > LEAST_FLOW and to not in level:
+                    level[to] = level[at] + 1
                     queue.append(to)
-        if end is None:
-            return [i in came for i in range(len(scores))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        steps = list(zip(path[1:], path))
-        flow = min(left[path[-1]], -left[end], *(near[a][b] for a, b in steps))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for a, b in steps:
-            near[a][b] -= flow
-            near[b][a] += flow
+        if not any(left[at] < -LEAST_FLOW for at in queue):
+            return [i in level for i in range(len(scores))]
+        onward = {at: [to for to in near[at] if level.get(to) == level[at] + 1] for at in queue}
+        for start in starts:
+            _fill_ways(start, left, near, onward)
+
+
+def _fill_ways(start: int, left: list[float], near: list[dict[int, float]], onward: dict[int, list[int]]) -> None:
+    """Send what ``start`` has left along the edges in ``onward``, dropping those that lead nowhere."""
+    path = [start]
+    while path and left[start] > LEAST_FLOW:
+        at = path[-1]
+        if left[at] < -LEAST_FLOW:
+            steps = list(zip(path, path[1:]))
+            flow = min(left[start], -left[at], *(near[a][b] for a, b in steps))
+            left[start] -= flow
+            left[at] += flow
+            for a, b in steps:
+                near[a][b] -= flow
+                near[b][a] += flow
+            path = [start]
+        elif not onward[at]:
+            path.pop()
+            if path:
+                onward[path[-1]].pop()
+        elif near[at][onward[at][-1]] > LEAST_FLOW:
+            path.append(onward[at][-1])
+        else:
+            onward[at].pop()
 
 
 def main_text(html: str) -> str:

@@ -121,6 +121,14 @@ def test_minimum_cut():
         assert cost(minimum_cut(scores, edges)) == min(map(cost, itertools.product((False, True), repeat=n)))
 
 
+def test_long_page():
+    """Thousands of articles and menus in turn, and markup that never ends."""
+    part = f"<article><p>{'long text here ' * 20}</p></article><nav><a href=x>menu</a></nav>"
+    assert main_text(part * 5000).count("\n") == 4999
+    assert "menu" not in main_text(part * 5000)
+    main_text("<" * 50_000 + "a" * 50_000)
+
+
 def test_operators_take_odd_and_empty_tables(spark):
     labels = spark.createDataFrame([(1, 1, 0), (2, 0, 1), (99, 1, 1), (3, None, None)], LABELS)
     items = spark.createDataFrame([(1, "plain words number"), (None, None)], "item_id long, text string")
