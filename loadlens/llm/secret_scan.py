@@ -11,6 +11,8 @@ A token that is not rejected is reported. Everything runs as Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"(AKIA[A-Z0-9]+)"
 HEX = r"([0-9a-f]{24,})"
 #: A long run of letters and digits with both among it.
-TOKEN = r"(?<![A-Za-z0-9+/_-])((?=[+/_-]*[A-Za-z0-9+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,})"
+TOKEN = r"(?<![A-Za-z0-9+/_-])((?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,})"
 KINDS = ("assign", "access", "hex", "random")
 
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -37,6 +39,34 @@ ENCODINGS = {
 }
 #: Steps in which -ln(p) is counted; the last holds everything beyond.
 STEP, STEPS = 0.05, 1000
+PIECE = 64  # numbers that are added up at a time
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of 0 and all numbers up to each place of an array.
+
+    Arrays grow by copying, so it works on short pieces first and then on their totals.
+    """
+
+    def along(values: Column) -> Column:
+        last = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))
+        return F.aggregate(values, F.array().cast("array<int>"), lambda done, x: F.concat(done, F.array(combine(last(done), x))))
+
+    def pieces(values: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), F.lit(PIECE))
+        return F.transform(starts, lambda at: along(F.slice(values, at + 1, F.lit(PIECE))))
+
+    def joined(parts: Column) -> Column:
+        totals = along(F.transform(parts, lambda part: F.try_element_at(part, F.lit(-1))))
+        shifted = lambda before: F.transform(parts, lambda part, i: F.transform(part, lambda x: combine(F.get(before, i), x)))
+        return F.flatten(_bound(F.concat(F.array(F.lit(0)), totals), shifted))
+
+    return _bound(_bound(numbers, pieces), joined)
 
 
 def matches(text: Column, pattern: str, kind: int, value_group: int = 1, min_chars: int = 0) -> Column:
@@ -51,15 +81,31 @@ def matches(text: Column, pattern: str, kind: int, value_group: int = 1, min_cha
         F.transform(whole, F.char_length).alias("chars"),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"),
     )
-    span = "struct<start:int,kind:int,end:int,value:string>"
-    none = F.array().cast(f"array<{span}>")
 
-    def add(done: Column, part: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + part["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + part["chars"]).alias("end"), part["value"].alias("value"))))
+    def placed(found: Column) -> Column:
+        ends = running(F.transform(found, lambda p: p["gap"] + p["chars"]), lambda a, b: a + b)
+        span = lambda p, end: F.struct((end - p["chars"]).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), p["value"].alias("value"))
+        return _bound(ends, lambda ends: F.transform(found, lambda p, i: span(p, F.get(ends, i))))
+
+    spans = _bound(F.filter(parts, lambda p: p["chars"].isNotNull()), placed)
+    none = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), F.filter(spans, lambda s: F.char_length(s["value"]) >= min_chars)).otherwise(none)
+
 
-    found = F.aggregate(F.filter(parts, lambda p: p["chars"].isNotNull()), none, add)
-    return F.when(text.rlike(pattern), F.filter(found, lambda s: F.char_length(s["value"]) >= min_chars)).otherwise(none)
+def outside(tokens: Column, base: Column) -> Column:
+    """The tokens that overlap no base span. Neither overlap among themselves, so in the order of
+    their starts only the furthest end before a token and the span after it matter."""
+    is_token = lambda s: s["kind"] == KINDS.index("random")
+
+    def apart(spans: Column) -> Column:
+        base_ends = running(F.transform(spans, lambda s: F.when(is_token(s), 0).otherwise(s["end"])), F.greatest)
+        free = lambda ends: F.filter(
+            spans,
+            lambda s, i: is_token(s) & (F.get(ends, i) <= s["start"]) & F.coalesce(F.get(spans, i + 1)["start"] >= s["end"], F.lit(True)),
+        )
+        return _bound(base_ends, free)
+
+    return F.when((F.size(tokens) > 0) & (F.size(base) > 0), _bound(F.array_sort(F.concat(base, tokens)), apart)).otherwise(tokens)
 
 
 def _upper_tail(z: Column) -> Column:
@@ -73,8 +119,14 @@ def randomness(token: Column) -> Column:
         *(F.when(F.length(F.translate(token, chars, "")) == 0, F.lit(chars)) for chars in ENCODINGS.values()),
         F.lit(UPPER + LOWER + DIGITS + "+/-_"),
     )
-    values = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c).cast("double"))
-    n, k = F.char_length(token).cast("double"), F.char_length(alphabet).cast("double")
+    places = lambda alphabet: F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c).cast("double"))
+    tests = lambda alphabet: _bound(places(alphabet), lambda values: _battery(values, F.char_length(alphabet).cast("double")))
+    return _bound(alphabet, tests)
+
+
+def _battery(values: Column, k: Column) -> Column:
+    """The tests on a token's ``values`` (1 to ``k``)."""
+    n = F.size(values).cast("double")
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
 
     squares = total(F.transform(F.array_distinct(values), lambda v: F.pow(F.size(F.filter(values, lambda x: x == v)).cast("double"), F.lit(2.0))))
@@ -83,16 +135,15 @@ def randomness(token: Column) -> Column:
     uniform = _upper_tail((F.pow(F.greatest(chi, F.lit(0.0)) / (k - 1), F.lit(1 / 3)) - (1 - free)) / F.sqrt(free))
 
     middle = (k + 1) / 2
-    high = F.transform(values, lambda v: (v > middle).cast("int"))
-    pairs = F.slice(F.arrays_zip(values, high, F.slice(values, 2, 1_000_000), F.slice(high, 2, 1_000_000)), F.lit(1), F.char_length(token) - 1)
-    n_high = total(F.transform(high, lambda h: h.cast("double")))
+    after = lambda i: F.get(values, i + 1)
+    n_high = F.size(F.filter(values, lambda v: v > middle)).cast("double")
     mixed = 2 * n_high * (n - n_high)
-    runs = 1 + total(F.transform(pairs, lambda p: (p["1"] != p["3"]).cast("double")))
+    runs = 1 + F.size(F.filter(values, lambda v, i: (v > middle) != (after(i) > middle)))
     runs_var = mixed * (mixed - n) / (n * n * (n - 1))
     in_runs = F.when(runs_var > 0, 2 * _upper_tail(F.abs(runs - mixed / n - 1) / F.sqrt(runs_var))).otherwise(0.0)
 
     variance = (k * k - 1) / 12
-    lagged = total(F.transform(pairs, lambda p: (p["0"] - middle) * (p["2"] - middle)))
+    lagged = total(F.transform(values, lambda v, i: F.coalesce((v - middle) * (after(i) - middle), F.lit(0.0))))
     serial = 2 * _upper_tail(F.abs(lagged) / (variance * F.sqrt(n - 1)))
     return F.least(F.lit(1.0), 3 * F.least(uniform, in_runs, serial))
 
@@ -124,9 +175,7 @@ def secret_spans(
     text = F.coalesce(docs[text_col], F.lit(""))
     base = F.concat(matches(text, ASSIGN, 0, 2, 6), matches(text, ACCESS, 1, 1, 20), matches(text, HEX, 2))
     found = docs.select(docs[id_col].alias("id"), base.alias("base"), matches(text, TOKEN, 3).alias("tokens"))
-    free = F.filter(
-        "tokens", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
-    )
+    free = outside(F.col("tokens"), F.col("base"))
     step = lambda t: F.least(F.floor(-F.log(F.greatest(randomness(t["value"]), F.lit(1e-300))) * _weight(t) / STEP), F.lit(STEPS))
     tested = materialize(
         found.withColumn("tokens", free).withColumn(
