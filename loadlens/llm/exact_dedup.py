@@ -1,11 +1,13 @@
 """Exact duplicates by Grace hashing.
 
-Copies are first joined within each input split, so a text that fills a third of
-the corpus is shuffled once per split. The remaining rows go to partitions by
+Copies are first counted within each input split, so a text that fills a third of
+the corpus is shuffled once per split, as one row. These rows go to partitions by
 their hash. A partition that exceeds the memory budget is cut by further digits of
 the hash into files in the task's temporary folder, again and again, until a piece
 fits a table. The table is a ``dict``, which is open-addressed and compares
-complete keys, so equal hashes of different texts never join them.
+complete keys, so equal hashes of different texts never join them. It holds one count
+and one id per text; the documents themselves meet their group in a join, which Spark
+splits at a frequent text.
 """
 
 from __future__ import annotations
@@ -20,14 +22,15 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from loadlens.llm.frames import id_and_text
-from loadlens.session import ship_python_steps
+from loadlens.llm.frames import id_and_text, lower_ascii
+from loadlens.session import materialize, ship_python_steps
 
 BUDGET_BYTES = 64_000_000
 FANOUT_BITS, LEVELS = 4, 8
 
-Row = tuple[int, bytes, list]  # hash, text, ids of its rows
+Row = tuple[int, bytes, int, object]  # hash, text, number of its documents, their largest id
 
 
 def _spilled(rows: Iterator[Row], level: int) -> list:
@@ -45,16 +48,16 @@ def _read_back(file) -> Iterator[Row]:
         yield pickle.load(file)
 
 
-def _table(rows: Iterator[Row]) -> Iterator[tuple[bytes, list[list]]]:
-    """Each distinct text with the id lists of its rows."""
-    table: dict[bytes, list[list]] = {}
-    for _, text, ids in rows:
-        table.setdefault(text, []).append(ids)
-    yield from table.items()
+def _add(table: dict[bytes, tuple], text: bytes, n: int, top: object) -> None:
+    """Count ``n`` more documents of a text; a null id is smaller than any other."""
+    n_before, top_before = table.get(text, (0, None))
+    if top is None or (top_before is not None and top_before > top):
+        top = top_before
+    table[text] = (n_before + n, top)
 
 
-def groups(rows: Iterator[Row], budget: int = BUDGET_BYTES, level: int = 0) -> Iterator[tuple[bytes, list[list]]]:
-    """Each distinct text with the id lists of its rows, in bounded memory.
+def groups(rows: Iterator[Row], budget: int = BUDGET_BYTES, level: int = 0) -> Iterator[tuple[bytes, tuple]]:
+    """Each distinct text with the number of its documents and their largest id, in bounded memory.
 
     Rows of one hash cannot be parted; after the last level they are few distinct
     texts, of which the table holds one copy each.
@@ -66,7 +69,10 @@ def groups(rows: Iterator[Row], budget: int = BUDGET_BYTES, level: int = 0) -> I
         if size > budget:
             break
     if size <= budget or level == LEVELS:
-        yield from _table(chain(held, rows))
+        table: dict[bytes, tuple] = {}
+        for _, text, n, top in chain(held, rows):
+            _add(table, text, n, top)
+        yield from table.items()
         return
     files = _spilled(chain(held, rows), level)
     del held
@@ -75,76 +81,75 @@ def groups(rows: Iterator[Row], budget: int = BUDGET_BYTES, level: int = 0) -> I
             yield from groups(_read_back(file), budget, level + 1)
 
 
-def duplicate_groups(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", budget_bytes: int = BUDGET_BYTES
-) -> DataFrame:
-    """One row per document: ``id, keep_id`` (largest id among equal texts), ``group_size,
-    kept`` and ``text_sha256`` of the normalised text.
-
-    Texts are equal when they are identical after lower-casing A-Z; null equals empty.
-    A null id is smaller than any other. Of repeated rows with the largest id one is kept.
-    """
+def shared_texts(rows: DataFrame, budget_bytes: int = BUDGET_BYTES) -> DataFrame:
+    """``text_sha256, keep_id, group_size`` of each normalised text that several of the
+    ``id, text`` rows have."""
     ship_python_steps()
-    rows = id_and_text(docs, id_col, text_col)
     id_type = rows.schema["id"].dataType
-    arrow_ids = pa.string() if id_type.simpleString() == "string" else pa.int64()
-    ids_type = "string" if arrow_ids == pa.string() else "long"
+    ddl, arrow_id = id_type.simpleString(), to_arrow_type(id_type)
 
-    def join_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def out(table):
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([xxhash.xxh64_intdigest(t) >> 1 for t in table], pa.int64()),
-                    pa.array(list(table), pa.binary()),
-                    pa.array(list(table.values()), pa.list_(arrow_ids)),
-                ],
-                names=["hash", "text", "ids"],
-            )
+            n, top = zip(*table.values()) if table else ((), ())
+            columns = [pa.array([xxhash.xxh64_intdigest(t) >> 1 for t in table], pa.int64()), pa.array(list(table), pa.binary()),
+                       pa.array(n, pa.int64()), pa.array(top, arrow_id)]
+            return pa.RecordBatch.from_arrays(columns, names=["hash", "text", "n", "top"])
 
         table, size = {}, 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
                 text = text.lower()
-                if text not in table:
-                    table[text] = []
-                    size += len(text)
-                table[text].append(key)
+                size += 0 if text in table else len(text) + 100
+                _add(table, text, 1, key)
                 if size > budget_bytes // 4:
                     yield out(table)
                     table, size = {}, 0
         yield out(table)
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["ids", "keeper", "keep_id", "group_size", "text_sha256"]
-        stored = (row for b in batches for row in zip(*(b.column(i).to_pylist() for i in range(3))))
-
-        def out(rows):
-            ids, keeper, keep, size, digest = zip(*rows)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.list_(arrow_ids)), pa.array(keeper, pa.int32()), pa.array(keep, arrow_ids),
-                 pa.array(size, pa.int64()), pa.array(digest)], names=names
-            )
+        def out(found):
+            digest, keep, size = zip(*found) if found else ((), (), ())
+            columns = [pa.array(digest, pa.string()), pa.array(keep, arrow_id), pa.array(size, pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["text_sha256", "keep_id", "group_size"])
 
         found = []
-        for text, members in groups(stored, budget_bytes):
-            keep = max((x for ids in members for x in ids if x is not None), default=None)
-            size, digest, open_ = sum(map(len, members)), hashlib.sha256(text).hexdigest(), True
-            for ids in members:
-                holds = open_ and keep in ids
-                open_ = open_ and not holds
-                found.append((ids, ids.index(keep) if holds else -1, keep, size, digest))
-            if len(found) > 5000:
+        for text, (n, top) in groups((row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), budget_bytes):
+            if n > 1:
+                found.append((hashlib.sha256(text).hexdigest(), top, n))
+            if len(found) == 5000:
                 yield out(found)
                 found = []
-        if found:
-            yield out(found)
+        yield out(found)
+
+    counted = rows.select("id", "text").mapInArrow(count_copies, f"hash long, text binary, n long, top {ddl}")
+    return counted.repartition("hash").mapInArrow(resolve, f"text_sha256 string, keep_id {ddl}, group_size long")
 
+
+def duplicate_groups(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", budget_bytes: int = BUDGET_BYTES
+) -> DataFrame:
+    """One row per document: ``id, keep_id`` (largest id among equal texts), ``group_size,
+    kept`` and ``text_sha256`` of the normalised text.
+
+    Texts are equal when they are identical after lower-casing A-Z; null equals empty.
+    A null id is smaller than any other. Of repeated rows with the largest id one is kept.
+    """
+    rows = id_and_text(docs, id_col, text_col)
+    shared = materialize(shared_texts(rows, budget_bytes))  # a table of its own, so that Spark can split the join
+    named = (
+        rows.select("id", F.sha2(lower_ascii(F.col("text")).cast("binary"), 256).alias("text_sha256"))
+        .groupBy("id", "text_sha256")
+        .agg(F.count("*").alias("repeats"))
+    )
+    alone = F.col("group_size").isNull()
     return (
-        rows.mapInArrow(join_copies, f"hash long, text binary, ids array<{ids_type}>")
-        .repartition("hash")
-        .mapInArrow(
-            resolve, f"ids array<{ids_type}>, keeper int, keep_id {ids_type}, group_size long, text_sha256 string"
+        named.join(shared, "text_sha256", "left")
+        .select("*", F.explode(F.sequence(F.lit(1).cast("long"), "repeats")).alias("repeat"))
+        .select(
+            "id",
+            F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+            F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"),
+            ((F.col("repeat") == 1) & (alone | F.col("id").eqNullSafe(F.col("keep_id")))).alias("kept"),
+            "text_sha256",
         )
-        .select(F.posexplode("ids").alias("at", "id"), "keeper", "keep_id", "group_size", "text_sha256")
-        .select("id", "keep_id", "group_size", (F.col("at") == F.col("keeper")).alias("kept"), "text_sha256")
     )

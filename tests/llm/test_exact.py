@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 import pytest
+from pyspark.sql import functions as F
 
 from loadlens.llm import contamination, exact_dedup, jobs, line_dedup, secret_scan, simhash
 from tests.llm import plain
@@ -47,6 +50,13 @@ def test_exact_duplicates_spill_in_pieces(spark):
     assert {(r["id"], r["keep_id"], r["group_size"]) for r in found} == {(i, v[0], 2 * v[1]) for i, v in expected.items()}
 
 
+def test_exact_duplicates_with_text_and_null_ids(spark):
+    rows = [("b", "Same"), ("a", "same"), (None, "SAME"), (None, ""), (None, None), ("c", "other")]
+    found = exact_dedup.duplicate_groups(table(spark, rows, "doc_id string, text string")).collect()
+    kept = sorted((str(r["id"]), r["group_size"]) for r in found if r["kept"])
+    assert len(found) == 6 and kept == [("None", 2), ("b", 3), ("c", 1)]
+
+
 def test_contamination(spark, folder):
     items = texts(spark, folder, "benchmark", "item_id, text")
     assert by_id(jobs.benchmark_contamination(spark, folder)) == plain.contamination(texts(spark, folder), items)
@@ -114,6 +124,25 @@ def test_secret_spans_of_odd_rows(spark):
     assert {i: s for i, (s,) in found.items()} == {i: ",".join(plain.base_spans(t)) for i, t in ODD}
 
 
+def test_secret_spans_of_long_texts(spark):
+    """Thousands of hits in one text, tokens beside and inside other spans, and one very long token."""
+    import hashlib
+
+    digests = [hashlib.md5(str(i).encode()).hexdigest() for i in range(3000)]  # made up, as are the passwords
+    mixed = "\n".join(f"password={d[:9]}.{d[9:]} x{d}" if i % 3 else d for i, d in enumerate(digests))
+    rows = [(1, mixed), (2, "-" * 100_000), (3, "a1" * 40_000)]
+    found = by_id(secret_scan.secret_spans(table(spark, rows)).select("id", secret_scan.span_text("spans")))
+    assert {i: s for i, (s,) in found.items()} == {i: ",".join(plain.base_spans(t)) for i, t in rows}
+
+
+def test_running_totals(spark):
+    lists = [[], [3], list(range(200)), [5, 1, 7, 2] * 40]
+    rows = spark.createDataFrame([(n, x) for n, x in enumerate(lists)], "n int, x array<int>")
+    add, most = secret_scan.running(F.col("x"), lambda a, b: a + b), secret_scan.running(F.col("x"), F.greatest)
+    expected = {n: (list(accumulate(x)), list(accumulate(x, max))) for n, x in enumerate(lists)}
+    assert by_id(rows.select("n", add, most)) == expected
+
+
 def test_random_tokens_are_reported(spark):
     """Made-up tokens: random base62 is found, patterned strings of the same letters are not.
 
