@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from loadlens.llm.frames import id_and_text, lower_ascii
+from loadlens.llm.frames import id_and_text, map_texts
 from loadlens.session import materialize, ship_python_steps
 
 BUDGET_BYTES = 64_000_000
@@ -33,6 +33,10 @@ FANOUT_BITS, LEVELS = 4, 8
 Row = tuple[int, bytes, int, object]  # hash, text, number of its documents, their largest id
 
 
+def _digest(text: bytes) -> str:
+    return hashlib.sha256(text).hexdigest()
+
+
 def _spilled(rows: Iterator[Row], level: int) -> list:
     """The rows in files, by the hash digit of this level."""
     files = [tempfile.TemporaryFile() for _ in range(1 << FANOUT_BITS)]  # removed when closed
@@ -115,7 +119,7 @@ def shared_texts(rows: DataFrame, budget_bytes: int = BUDGET_BYTES) -> DataFrame
         found = []
         for text, (n, top) in groups((row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))), budget_bytes):
             if n > 1:
-                found.append((hashlib.sha256(text).hexdigest(), top, n))
+                found.append((_digest(text), top, n))
             if len(found) == 5000:
                 yield out(found)
                 found = []
@@ -137,7 +141,7 @@ def duplicate_groups(
     rows = id_and_text(docs, id_col, text_col)
     shared = materialize(shared_texts(rows, budget_bytes))  # a table of its own, so that Spark can split the join
     named = (
-        rows.select("id", F.sha2(lower_ascii(F.col("text")).cast("binary"), 256).alias("text_sha256"))
+        map_texts(rows, "text_sha256 string", lambda _, texts: {"text_sha256": [_digest(t.lower()) for t in texts]})
         .groupBy("id", "text_sha256")
         .agg(F.count("*").alias("repeats"))
     )
