@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadlens.session import ship_python_steps
+from loadlens.session import checkpoint_root, ship_python_steps
+
+T = TypeVar("T")
 
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -32,6 +38,37 @@ def id_and_text(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def share(spark: SparkSession, value: T) -> Callable[[], T]:
+    """Broadcast ``value``; call the result inside a task to get it there.
+
+    Objects of this package's classes travel with their code, so workers need no install.
+    """
+    ship_python_steps()
+    packed, ready = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> T:
+        if not ready:
+            ready.append(pickle.loads(packed.value))
+        return ready[0]
+
+    return get
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows``, written once as compressed Parquet below the shared checkpoint folder."""
+    path = f"{checkpoint_root(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def map_batches(
+    rows: DataFrame, schema: str, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+) -> DataFrame:
+    """``mapInArrow`` with a function of this package, sent with its code."""
+    ship_python_steps()
+    return rows.mapInArrow(step, schema)
+
+
 def map_texts(rows: DataFrame, schema: str, step: Callable[[list, list[bytes]], dict[str, list]]) -> DataFrame:
     """Apply ``step(ids, texts as UTF-8)`` to batches of ``id, text`` rows.
 

@@ -6,18 +6,23 @@ row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.llm import (
+    alignment,
     contamination,
     exact_dedup,
     html_text,
     line_dedup,
     mixing,
+    passages,
     quality,
     secret_scan,
     simhash,
+    spelling,
     toxicity,
     url_rules,
 )
@@ -93,3 +98,25 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix by source weights takes."""
     found = mixing.mixed(_table(spark, folder, "documents"))
     return found.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def earlier_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in long passages of earlier ones, and a digest of the others."""
+    found = passages.without_earlier_passages(_table(spark, folder, "documents"))
+    digest = F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256")
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", digest)
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut each document. Their files lie in
+    the folder ``tokenizers``, by default the one named by ``TOKENIZER_DIR``."""
+    models = []
+    for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"):
+        with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            models.append(file.read())
+    return alignment.aligned_tokens(_table(spark, folder, "documents"), *models).withColumnRenamed("id", "doc_id")
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of all documents, each with the frequent word that it is a variant of."""
+    return spelling.spelling_variants(_table(spark, folder, "documents"))
