@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.frames import id_and_text, map_texts
+from loadlens.llm.frames import id_and_text, map_texts, share
 
 WINDOW = 13
 BLOCK_BYTES = 32_000_000  # benchmark text searched for in one pass
@@ -121,13 +121,13 @@ def contamination(
     rows = id_and_text(docs, id_col, text_col)
     passes = []
     for items in blocks_of(id_and_text(benchmark, item_col, item_text_col), block_bytes):
-        tables = rows.sparkSession.sparkContext.broadcast(search_tables(items, window))
+        tables = share(rows.sparkSession, search_tables(items, window))
 
         def step(_, texts, tables=tables):
             columns = {"digest": [], "n_words": [], "stretches": [], "items": []}
             for text in texts:
                 words = words_of(text)
-                stretches, found = hits(words, tables.value)
+                stretches, found = hits(words, tables())
                 for name, value in zip(columns, (hashlib.sha256(text).digest(), len(words), stretches, sorted(found))):
                     columns[name].append(value)
             return columns

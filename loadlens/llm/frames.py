@@ -26,6 +26,11 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, ASCII_UPPER, ASCII_LOWER)
 
 
+def whole_row(rows: DataFrame) -> Column:
+    """All columns, whatever their names, as one struct."""
+    return F.struct(*(F.col("`" + c.replace("`", "``") + "`") for c in rows.columns))
+
+
 def held_out(row_id: Column) -> Column:
     """A third of all rows, chosen by the id's checksum, from which no label is learnt."""
     return F.coalesce(F.crc32(row_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))

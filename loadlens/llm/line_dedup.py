@@ -2,17 +2,17 @@
 
 Lines are compared by their hashes, which are range-partitioned with document and
 position as further sort keys: a line that fills a third of the corpus runs over
-many partitions. Each partition streams its sorted run into one count and one last
-document per line before these meet. The result is a bitmap per document of the
+many partitions. Each partition streams its sorted run and keeps a line's first
+occurrence in each document; counts and last documents of these then meet. The result is a bitmap per document of the
 lines to drop, not text; only words of 64 lines that have a set bit are stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadlens.llm.frames import lower_ascii
+from loadlens.llm.frames import lower_ascii, whole_row
 from loadlens.session import materialize
 
 BLANKS = " \t\n\x0b\f\r"
@@ -49,13 +49,14 @@ def drop_bitmaps(
         F.xxhash64("key").alias("hash"), F.hash("key").alias("check"), "id", "text_hash", "position"
     )
     lines = materialize(lines)
-    sorted_lines = lines.repartitionByRange("hash", "check", "id").sortWithinPartitions(
-        "hash", "check", "id", "position"
-    )
-    in_document = sorted_lines.groupBy("hash", "check", "id").agg(F.lit(1).alias("one"))
+    ranges = lines.repartitionByRange("hash", "check", "id").withColumn("range", F.spark_partition_id())
+    in_order = Window.partitionBy("range").orderBy("hash", "check", "id", "position")
+    here = F.struct("hash", "check", "id")
+    firsts = ranges.select("hash", "check", "id", (~here.eqNullSafe(F.lag(here).over(in_order))).alias("first"))
     repeated = materialize(  # a table of its own, so that Spark can split the join below at a frequent line
-        in_document.groupBy("hash", "check")
-        .agg(F.count("one").alias("n_docs"), F.max("id").alias("last_id"))
+        firsts.where("first")
+        .groupBy("hash", "check")
+        .agg(F.count("*").alias("n_docs"), F.max("id").alias("last_id"))
         .where(F.col("n_docs") >= min_docs)
     )
     lost = lines.join(repeated, ["hash", "check"]).where(~F.col("id").eqNullSafe(F.col("last_id")))
@@ -79,10 +80,10 @@ def without_repeated_lines(
     """All rows and columns of ``docs`` as ``row`` with ``n_lines`` (before), ``n_dropped``
     and ``kept_text``, the remaining lines joined again."""
     bitmaps = drop_bitmaps(docs, id_col, text_col, min_chars, min_docs)
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    rows = docs.select(whole_row(docs).alias("row"))
     text, row_id = F.col("row").getField(text_col), F.col("row").getField(id_col)
     joined = rows.join(
-        bitmaps.hint("shuffle_hash"),
+        bitmaps,
         row_id.eqNullSafe(bitmaps["id"]) & (F.xxhash64(text) == bitmaps["text_hash"]),
         "left",
     )

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.llm.frames import whole_row
+
 NOT_BLANK = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 BUCKETS = 4096
@@ -69,7 +71,7 @@ def mixed(
     other. A null source is a source of its own; empty texts have size 0.
     """
     rows = docs.select(
-        F.struct(*docs.columns).alias("row"),
+        whole_row(docs).alias("row"),
         docs[source_col].alias("source"),
         word_count(docs[text_col]).alias("size"),
         F.xxhash64(docs[id_col], docs[text_col], F.lit(seed)).alias("draw"),

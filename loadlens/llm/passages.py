@@ -230,11 +230,14 @@ def _one_by_one(docs: DataFrame, places: DataFrame, window: int) -> DataFrame:
 
 def _distinct(places: DataFrame) -> DataFrame:
     """The first place of each distinct segment whose anchor occurs in several documents."""
-    several = places.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
-    firsts = places.join(several, "key", "left_semi").groupBy("key", "content").agg(
-        F.min(F.struct("id", "text_hash", "start", "windows")).alias("first")
+    segments = stored(  # so that only one row per distinct segment meets its anchor
+        places.groupBy("key", "content").agg(
+            F.min(F.struct("id", "text_hash", "start", "windows")).alias("first"), F.max("id").alias("last_id")
+        )
     )
-    return firsts.select("first.id", "first.text_hash", "key", "content", "first.start", "first.windows")
+    several = segments.groupBy("key").agg(F.min("first.id").alias("a"), F.max("last_id").alias("b")).where("a < b")
+    found = segments.join(several, "key", "left_semi")
+    return found.select("first.id", "first.text_hash", "key", "content", "first.start", "first.windows")
 
 
 def _searched(docs: DataFrame, places: DataFrame, window: int, block_words: int) -> DataFrame:

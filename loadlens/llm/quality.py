@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.frames import held_out, id_and_text, map_texts
+from loadlens.llm.frames import held_out, id_and_text, map_texts, share
 
 #: Characters of one class each; letters, digits, space and line feed have their own.
 MARKS = (".", ",", "!", "?", "|", "%", "$", "#", "&", "*", "-_", "'\"", "()[]{}", ":;", "/\\", "=+<>", "@~^`")
@@ -66,6 +66,7 @@ class Voters:
     vectors: np.ndarray  # labelled texts x dimensions, each of length one
     labels: np.ndarray
     neighbours: int
+    of_empty: float  # score of a text without terms
 
     @classmethod
     def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> Voters:
@@ -73,7 +74,10 @@ class Voters:
         weights = (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0)))).astype(np.float32)
         weighted = counts * weights
         _, directions = np.linalg.eigh(weighted.T @ weighted)
-        voters = cls(weights, directions[:, ::-1][:, :dimensions], np.empty(0), labels.astype(np.float32), neighbours)
+        empty = ~counts.any(axis=1)
+        of_empty = float(labels[empty if empty.any() else slice(None)].mean()) if len(labels) else 0.5
+        basis = directions[:, ::-1][:, :dimensions]
+        voters = cls(weights, basis, np.empty(0), labels.astype(np.float32), neighbours, of_empty)
         voters.vectors = voters.place(counts)
         return voters
 
@@ -91,7 +95,8 @@ class Voters:
         near = np.take_along_axis(cosines, nearest, axis=1)
         # relative to the furthest of them, so that a close text outweighs many distant ones
         weights = np.maximum(near - near.min(axis=1, keepdims=True), 0) + 1e-3
-        return (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+        votes = (weights * self.labels[nearest]).sum(axis=1) / weights.sum(axis=1)
+        return np.where(counts.any(axis=1), votes, self.of_empty)
 
 
 def score_quality(
@@ -108,8 +113,8 @@ def score_quality(
     """``id, held_out, score`` (0 to 1, higher is better) and ``predicted`` for every whole text.
 
     Labels are learnt from at most ``max_labelled`` rows that are not held out. Null and
-    empty texts have no terms and get the mean label of an arbitrary neighbourhood; without
-    any label every score is one half. Labels without a document, null labels and null ids
+    empty texts have no terms and get the mean label of the known empty texts, or of all
+    known texts if none is empty; without any label every score is one half. Labels without a document, null labels and null ids
     teach nothing; repeated rows are scored alike.
     """
     known = (
@@ -126,12 +131,10 @@ def score_quality(
     sample = map_texts(rows.join(F.broadcast(known.select("id").distinct()), "id"), "counts array<float>", describe)
     taught = sample.join(known, "id").orderBy("id", "label").select("counts", "label").toArrow()
     counts = np.array(taught["counts"].to_pylist(), np.float32).reshape(-1, TERMS)
-    voters = rows.sparkSession.sparkContext.broadcast(
-        Voters.fit(counts, taught["label"].to_numpy(), dimensions, neighbours)
-    )
+    voters = share(rows.sparkSession, Voters.fit(counts, taught["label"].to_numpy(), dimensions, neighbours))
 
     def score(_, texts):
-        return {"score": pa.array(voters.value.scores(np.array([term_counts(t) for t in texts])).astype(float))}
+        return {"score": pa.array(voters().scores(np.array([term_counts(t) for t in texts])).astype(float))}
 
     return map_texts(rows, "score double", score).select(
         "id", held_out(F.col("id")).alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.frames import held_out, id_and_text, map_texts
+from loadlens.llm.frames import held_out, id_and_text, map_texts, share
 from loadlens.session import materialize, ship_python_steps
 
 #: Common insults, each a voter beside the mined ones.
@@ -200,10 +200,10 @@ def score_toxicity(
     rows = id_and_text(docs, id_col, text_col)
     ship_python_steps()
     voters = Voters(mine_terms(rows.join(F.broadcast(known), "id"), max_terms))
-    sent = rows.sparkSession.sparkContext.broadcast(voters)
+    sent = share(rows.sparkSession, voters)
 
     def vote(_, texts):
-        return {"votes": [sent.value.votes(t.decode()) for t in texts]}
+        return {"votes": [sent().votes(t.decode()) for t in texts]}
 
     voted = materialize(map_texts(rows, "votes array<int>", vote))
     patterns = materialize(

@@ -159,3 +159,26 @@ def test_pipeline(spark, tiny_dir):
     mix = corpus_pipeline.run(spark, tiny_dir)
     assert mix.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert mix.where("n_chars <> length(text)").count() == 0 < mix.count()
+
+
+def test_urls_with_many_shared_folders(spark):
+    """Neither sure nor undecided folders multiply the combinations; every sure rule applies."""
+    deep = "/".join(f"folder-{c}" for c in "abcdefghijklmnopqrstuvwxyzABCD")
+    urls = [f"http://x{i % 2}.{'com' if i % 3 else 'net'}/{'es/' if i % 3 == 0 else ''}{deep}/{i}" for i in range(200)]
+    urls += [f"http://many.net/es/only-{chr(97 + i % 26)}{chr(97 + i // 26)}/" for i in range(60)]
+    rows = spark.createDataFrame(list(enumerate([*urls, "http://new.org/only-ca/"])), "page_id int, url string")
+    found = {r["id"]: r for r in url_rules.judge_urls(rows, min_support=0.001).collect()}
+    assert len(found) == 261 and found[260]["mined_rule"] == "path:only-ca" and found[260]["verdict"] == "block"
+
+
+def test_empty_texts_have_the_quality_of_known_empty_texts(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else f"some good text {i}") for i in range(40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(30)], "doc_id long, quality int")
+    scores = {r["id"]: r["score"] for r in quality.score_quality(docs, labels).collect()}
+    assert all(scores[i] == 0 for i in range(1, 40, 2)) and all(scores[i] > 0.5 for i in range(0, 40, 2))
+
+
+def test_column_names_with_dots(spark):
+    docs = spark.createDataFrame([(1, "a text", "s", 2), (2, None, "s", 3)], "doc_id long, text string, source string, `a.b` int")
+    assert {r["row"]["a.b"] for r in mixing.mixed(docs).collect()} == {2, 3}
+    assert {r["row"]["a.b"] for r in line_dedup.without_repeated_lines(docs).collect()} == {2, 3}
