@@ -1,81 +1,70 @@
 """Live rollups while a test runs.
 
-Each micro-batch is reduced to counts per series, second and latency (gauges: to the
-highest reading per second) and stored under its batch number, which a retried batch
-overwrites. The counts of all batches add up, so a row counts in its own bucket however
-late it arrives, from whichever run, and percentiles stay exact. Readers turn the counts
-into rollups at any grain; every poll updates all of them. Every so often a batch takes
-up all earlier counts, so that readers open few files.
+Each poll counts the new samples per series, second and latency (gauges: the highest
+reading per second) and updates the stored rollups of the ten-minute spans that they fall
+in, at all grains. Counts add up, so percentiles stay exact and late rows count in their
+own buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadlens.operators.rollups import count_by_second, multi_grain_user_rollup, readings_by_second, rollup_counts
-from loadlens.streaming.sources import POLL_INTERVAL, trigger_options
+from loadlens import RUN
+from loadlens.operators.rollups import (
+    REQUEST_ROLLUP_COLUMNS,
+    SPAN_SECONDS,
+    USER_ROLLUP_COLUMNS,
+    bucket_end,
+    count_by_second,
+    multi_grain_user_rollup,
+    readings_by_second,
+    rollup_counts,
+)
+from loadlens.streaming.store import keep_store, read_store
 
-MERGE_EVERY = 60  # batches
+UNIT = [*RUN, "lg_id", "span"]
 
 
 def add_counts(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*[c for c in counts.columns if c != "cnt"]).agg(F.sum("cnt").alias("cnt"))
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """What the batches (those below ``before``) hold together: the last one that took up
-    all earlier ones, and those after it."""
-    rows = spark.read.parquet(path)
-    if before is not None:
-        rows = rows.where(F.col("last") < before)
-    merged = rows.where("first = 0").agg(F.max("last")).first()[0]
-    return rows.where((F.col("first") > merged) | ((F.col("first") == 0) & (F.col("last") == merged))).drop("first", "last")
-
-
-def start_landing(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    reduce: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-    available_now: bool,
-    merge_every: int = MERGE_EVERY,
-) -> StreamingQuery:
-    """Store each micro-batch, reduced, as ``first=<n>/last=<n>``; every ``merge_every``-th one
-    together with all before it, as ``first=0/last=<n>``."""
-
-    def write(batch: DataFrame, number: int) -> None:
-        rows, first = reduce(batch), number
-        if number and number % merge_every == 0:
-            rows, first = merge(read_batches(batch.sparkSession, path, number).unionByName(rows)), 0
-        # The first batch is stored even when empty: readers start from it.
-        rows.write.mode("overwrite").parquet(f"{path}/first={first}/last={number}")
-
-    return (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(available_now, POLL_INTERVAL))
-        .foreachBatch(write)
-        .start()
-    )
+def _with_span(rows: DataFrame, ts: Column) -> DataFrame:
+    return rows.withColumn("span", bucket_end(ts, SPAN_SECONDS))
+
+
+def _in_span(rollup: DataFrame) -> DataFrame:
+    """The span of a bucket: it ends within or at the end of it."""
+    return _with_span(rollup, F.timestamp_micros(F.unix_micros("bucket_end") - 1))
 
 
 def start_request_rollups(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, **kw) -> StreamingQuery:
-    return start_landing(stream, path, checkpoint, count_by_second, add_counts, available_now, **kw)
+    """Keep the request rollups of all grains at ``path`` up to date."""
+    count = lambda samples: _with_span(count_by_second(samples), F.col("ts"))
+    results = lambda counts: _in_span(rollup_counts(counts))
+    return keep_store(stream, path, checkpoint, UNIT, count, add_counts, results, available_now, **kw)
 
 
 def start_user_rollups(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, **kw) -> StreamingQuery:
-    return start_landing(stream, path, checkpoint, readings_by_second, readings_by_second, available_now, **kw)
+    """Keep the user rollups of all grains at ``path`` up to date."""
+    count = lambda readings: _with_span(readings_by_second(readings), F.col("ts"))
+    results = lambda readings: _in_span(multi_grain_user_rollup(readings))
+    return keep_store(stream, path, checkpoint, UNIT, count, count, results, available_now, **kw)
+
+
+def _read(spark: SparkSession, path: str, columns: list[str], grains: list[str] | None) -> DataFrame:
+    rows = read_store(spark, path, UNIT)
+    return (rows.where(F.col("grain").isin(grains)) if grains else rows).select(*columns)
 
 
 def read_request_rollups(spark: SparkSession, path: str, grains: list[str] | None = None) -> DataFrame:
     """Current request rollups at ``grains`` (default all six), one complete row per bucket."""
-    return rollup_counts(read_batches(spark, path), grains)
+    return _read(spark, path, REQUEST_ROLLUP_COLUMNS, grains)
 
 
 def read_user_rollups(spark: SparkSession, path: str, grains: list[str] | None = None) -> DataFrame:
     """Current user rollups at ``grains`` (default all six)."""
-    return multi_grain_user_rollup(read_batches(spark, path), grains)
+    return _read(spark, path, USER_ROLLUP_COLUMNS, grains)

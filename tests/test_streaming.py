@@ -36,8 +36,8 @@ def test_live_request_rollup_equals_batch_and_survives_restart(spark, tiny_dir):
 
 
 def test_rows_count_however_late_they_arrive(spark, tiny_dir):
-    """Runs that are days apart arrive newest first, then old rows of each again; every
-    batch but the first takes up the earlier ones."""
+    """Runs that are days apart arrive newest first, then old rows of each again. The stored
+    table is right after every poll, and versions that no span needs are removed."""
     area = tempfile.mkdtemp(prefix="late-")
     src, table, checkpoint = (os.path.join(area, name) for name in ("src", "table", "ck"))
     samples = read_table(spark, tiny_dir, "samples")
@@ -46,8 +46,26 @@ def test_rows_count_however_late_they_arrive(spark, tiny_dir):
     for number, rows in enumerate(parts):
         rows.write.parquet(os.path.join(src, f"part={number}"))
         stream = sources.stream_samples(spark, src, None)
-        live.start_request_rollups(stream, table, checkpoint, available_now=True, merge_every=2).awaitTermination()
-    expected = rollups.multi_grain_rollup(reduce(lambda a, b: a.unionByName(b), parts))
+        live.start_request_rollups(stream, table, checkpoint, available_now=True, index_every=2).awaitTermination()
+        expected = rollups.multi_grain_rollup(reduce(lambda a, b: a.unionByName(b), parts[: number + 1]))
+        _same(live.read_request_rollups(spark, table), expected)
+
+
+def test_superseded_versions_are_removed_and_repeated_batches_left_out(spark, tiny_dir):
+    """One stream over several files: each adds rows to the same span."""
+    area = tempfile.mkdtemp(prefix="versions-")
+    src, table = (os.path.join(area, name) for name in ("src", "table"))
+    samples = read_table(spark, tiny_dir, "samples")
+    some = samples.orderBy("ts").limit(40).cache()
+    for number in range(6):
+        some.write.parquet(os.path.join(src, f"part={number}"))
+    stream = sources.stream_samples(spark, src, None, max_files_per_trigger=1)
+    live.start_request_rollups(stream, table, os.path.join(area, "ck"), available_now=True, index_every=2).awaitTermination()
+    expected = rollups.multi_grain_rollup(reduce(lambda a, b: a.unionByName(b), [some] * 6))
+    _same(live.read_request_rollups(spark, table), expected)
+    assert len(os.listdir(os.path.join(table, "rows"))) < 6
+    # The same batches again, as after a crash before the checkpoint noted them.
+    live.start_request_rollups(stream, table, os.path.join(area, "ck2"), available_now=True, index_every=2).awaitTermination()
     _same(live.read_request_rollups(spark, table), expected)
 
 
