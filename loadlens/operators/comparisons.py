@@ -60,19 +60,16 @@ def reconcile_result_files(samples: DataFrame, ingested: DataFrame) -> DataFrame
 HISTORY_COLUMNS = [*RUN, "users", "request_name", "method", "run_time", "pct95"]
 
 
-def history_rows(summaries: DataFrame, new_summary: DataFrame, new_runs: DataFrame) -> DataFrame:
-    """Stored and new summary rows in one form, a run in both taken from the new ones.
-
-    ``new_runs`` holds each new run's ``run_time``. A stored run counts with its latest rows.
-    """
+def imported_history(summaries: DataFrame) -> DataFrame:
+    """Stored summary rows as rows of the run history; a run counts with its latest ones."""
     latest = Window.partitionBy(*RUN, "users")
-    stored = (
-        summaries.join(new_runs, RUN, "left_anti")
-        .withColumn("run_time", F.max("ts").over(latest))
-        .where(F.col("ts") == F.col("run_time"))
-    )
-    new = new_summary.join(new_runs, RUN).withColumn("users", F.col("users").cast("string"))
-    return stored.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
+    rows = summaries.withColumn("run_time", F.max("ts").over(latest)).where(F.col("ts") == F.col("run_time"))
+    return rows.select(*HISTORY_COLUMNS)
+
+
+def new_history(summary: DataFrame, run_times: DataFrame) -> DataFrame:
+    """The summary of new runs as rows of the run history."""
+    return summary.join(run_times, RUN).withColumn("users", F.col("users").cast("string")).select(*HISTORY_COLUMNS)
 
 
 def latency_changes(history: DataFrame) -> DataFrame:

@@ -10,19 +10,22 @@ and return what they stored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens import RUN
-from loadlens.operators import baseline, comparisons, errors, findings, gates, history, latest, maintenance, reports, rollups, rules, summary
+from loadlens.operators import baseline, comparisons, errors, findings, gates, history, latest, maintenance, reports, rollups, rules, summary, trends
 from loadlens import schemas
 from loadlens.plans.analysis import RunAnalysis
 from loadlens.streaming import rollups as stream_rollups
 from loadlens.streaming import sources as stream_sources
 from loadlens.session import materialize, store_path
 from loadlens.sources import error_logs, result_files
-from loadlens.sources.sinks import write_runs
+from loadlens.sources.files import folder_exists
+from loadlens.sources.raw_copy import copy_by_run, drop_runs
+from loadlens.sources.sinks import read_runs, write_runs
 from loadlens.sources.tables import read_table, stream_location
 
 
@@ -342,15 +345,20 @@ def latest_run_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # Retention and end-to-end post-processing.
 def _purge(a: RunAnalysis, stored_summary: DataFrame) -> DataFrame:
-    """Store the raw rows that remain once the runs that may be purged are gone, and return
-    the samples among them. Input tables are never changed in place: readers turn to the
-    retained tables, and storage retention removes the input."""
+    """Keep the raw rows of all runs but those that may be purged in the retained tables, and
+    return the samples there. Runs that are retained already are not written again; input
+    tables are never changed in place."""
     purged = materialize(maintenance.runs_to_purge(stored_summary, a.table("gates")))
-    kept = {}
     for name, raw in (("samples", a.samples), ("user_samples", a.user_samples)):
-        path = store_path(a.spark, a.folder, f"{name}_retained")
-        kept[name] = write_runs(maintenance.purge_raw(raw, purged), _runs(raw), path, BY_BUILD)
-    return kept["samples"]
+        path, kept = store_path(a.spark, a.folder, f"{name}_retained"), maintenance.purge_raw(raw, purged)
+        changed = _runs(raw)
+        if folder_exists(a.spark, f"{path}/runs"):
+            stored = read_runs(a.spark, path, raw.schema)
+            changed = materialize(maintenance.changed_runs(kept, stored).join(changed, RUN, "left_semi"))
+            kept = kept.join(changed, RUN, "left_semi")
+        if not changed.isEmpty():
+            write_runs(kept, changed, path, BY_BUILD)
+    return read_runs(a.spark, store_path(a.spark, a.folder, "samples_retained"), a.samples.schema)
 
 
 def purge_raw_samples(spark: SparkSession, folder: str, stamped_at: dt.datetime | None = None) -> DataFrame:
@@ -391,6 +399,26 @@ def post_process_runs(spark: SparkSession, folder: str, stamped_at: dt.datetime
     return status.select(*gates.STATUS_COLUMNS)
 
 
+def expire_old_runs(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """Delete the raw data of runs more than ``days`` days older than the newest sample.
+
+    Works on a stored copy of the four raw tables, partitioned by run. The summary of an
+    expired run is stored first; then its files go, and those of other runs stay as they
+    are. Returns what every run held and whether it stays.
+    """
+    raw = {name: read_table(spark, folder, name) for name in ("samples", "user_samples", "jtl_lines", "error_lines")}
+    path = store_path(spark, folder, f"raw/{uuid.uuid4().hex}")
+    copies = {name: copy_by_run(rows, f"{path}/{name}") for name, rows in raw.items()}
+    held = materialize(maintenance.run_contents(copies, days))
+    expired = held.where(~F.col("kept")).select(*RUN)
+    old = [copies[name].join(expired, RUN, "left_semi") for name in ("samples", "user_samples")]
+    rows = summary.summarise_runs(*old)
+    write_runs(rows, expired, store_path(spark, folder, "expired_run_summary"), BY_BUILD)
+    for name in copies:
+        drop_runs(spark, f"{path}/{name}", expired)
+    return held
+
+
 # Runs compared with their past, their load and their result files.
 def load_response(spark: SparkSession, folder: str) -> DataFrame:
     """Minute by minute: users, request rate, failures and latency of each run."""
@@ -405,12 +433,31 @@ def reconcile_result_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def extend_run_history(spark: SparkSession, folder: str) -> DataFrame:
     """Add the new runs' summaries to the stored history, replacing only those runs, and
-    give each request's latency change since the previous comparable run."""
+    give each request's latency change since the previous comparable run.
+
+    The history is what this job stored so far, and ``summaries`` for all other runs.
+    """
     a = RunAnalysis(spark, folder)
     with_latency = a.histogram.where(F.col("response_time").isNotNull())
     new_runs = with_latency.groupBy(*RUN).agg(F.max("last_ts").alias("run_time"))
-    rows = comparisons.history_rows(a.table("summaries"), a.summary, new_runs)
-    return comparisons.latency_changes(write_runs(rows, rows, store_path(spark, folder, "run_history"), BY_BUILD))
+    new = comparisons.new_history(a.summary, new_runs)
+    path = store_path(spark, folder, "run_history")
+    write_runs(new, new, path, BY_BUILD)
+    added = read_runs(spark, path, new.schema)
+    imported = comparisons.imported_history(a.table("summaries")).join(_runs(added), RUN, "left_anti")
+    return comparisons.latency_changes(added.unionByName(imported.select(*added.columns)))
+
+
+def confirm_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Slowdowns of requests since the previous run that all their latencies confirm."""
+    return trends.confirm_regressions(RunAnalysis(spark, folder).histogram)
+
+
+def error_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Errors that are new, back, still there or gone in each run."""
+    a = RunAnalysis(spark, folder)
+    starts = a.samples.groupBy(*RUN).agg(F.min("ts").alias("run_start"))
+    return trends.error_changes(materialize(starts), materialize(a.error_groups))
 
 
 def publish_run_reports(spark: SparkSession, folder: str, database: str = "jmeter_1") -> DataFrame:

@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+def _folder(spark: SparkSession, path: str):
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    system, folder = _folder(spark, path)
+    return system.exists(folder)
+
+
 def remove_folders(spark: SparkSession, paths: list[str]) -> None:
     """Remove folders for good. Only for folders that the calling job wrote itself."""
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     for path in paths:
-        folder = hadoop(path)
-        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        system, folder = _folder(spark, path)
+        system.delete(folder, True)

@@ -108,3 +108,37 @@ def test_latest_report_keeps_environments_apart(spark):
     ).collect()
     got = {r.env: ([(b.baseline_build_id, b.pct95) for b in r.baseline], [(x.metric, x.color) for x in r.rule_results or []]) for r in found}
     assert got == {"demo": ([("1", 10)], [(100.0, "red")]), "prod": ([("2", 20)], [])}
+
+
+def test_expired_runs_leave_no_file(spark, tiny_dir):
+    """Only folders of kept runs remain, with their rows unchanged."""
+    import os
+
+    raw = store_path(spark, tiny_dir, "raw")
+    before = set(os.listdir(raw)) if os.path.isdir(raw) else set()
+    runs = {tuple(r[c] for c in RUN): r for r in jobs.expire_old_runs(spark, tiny_dir).collect()}
+    (copy,) = set(os.listdir(raw)) - before
+    assert {r["kept"] for r in runs.values()} == {True, False}
+    for name in ("samples", "user_samples", "jtl_lines", "error_lines"):
+        rows = spark.read.schema(schemas.TABLES[name]).parquet(f"{raw}/{copy}/{name}").select(*schemas.TABLES[name].names)
+        given = spark.read.schema(schemas.TABLES[name]).parquet(f"{tiny_dir}/{name}.parquet")
+        held = {tuple(r) for r in rows.select(*RUN).distinct().collect()}
+        assert held == {tuple(r) for r in given.select(*RUN).distinct().collect() if runs[tuple(r)]["kept"]}
+        kept = given.join(rows.select(*RUN).distinct(), RUN, "left_semi").select(*rows.columns)
+        assert kept.exceptAll(rows).isEmpty() and rows.exceptAll(kept).isEmpty()
+
+
+def test_history_keeps_the_runs_of_earlier_days(spark, tmp_path):
+    """A run added yesterday is compared today, though its samples are gone; retained runs are written once."""
+    import os
+
+    folder = str(tmp_path)
+    run = lambda build, day, ms: samples_df(spark, [(build, "lg1", day * 86400 + t, "a", "GET", "OK", "200", ms) for t in range(20)])
+    write_inputs(spark, folder, samples=run("1", 0, 100))
+    assert [r.previous_build_id for r in jobs.extend_run_history(spark, folder).collect()] == [None, None]
+    write_inputs(spark, folder, samples=run("2", 1, 150))
+    changes = {(r.build_id, r.request_name): r.change_pct for r in jobs.extend_run_history(spark, folder).collect()}
+    assert changes == {("1", "a"): None, ("1", "All"): None, ("2", "a"): 50.0, ("2", "All"): 50.0}
+    for _ in range(2):
+        assert jobs.purge_raw_samples(spark, folder).count() == 20
+    assert len([v for v in os.listdir(store_path(spark, folder, "samples_retained/rows")) if "version" in v]) == 1
