@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadlens import RUN
-from loadlens.session import ship_python_steps
+from loadlens.session import materialize, ship_python_steps
 from loadlens.functions.similarity import KeptValues, VariantWalk
 from loadlens.functions.text import decode_entities, py_list_text, py_strip, sha256_hex
+from loadlens.operators.variants import frequent_variants
 
 GROUP_KEY = RUN + ["lg_id", "error_key"]
 DETAILS = ["request_name", "method", "headers", "response_code", "url"]
 MERGED_COLUMNS = RUN + ["error_key", *DETAILS, "error_count", "responses", "params", "messages"]
 SIMILARITY_THRESHOLD = 0.7
 UNDEFINED = "undefined"
+MAX_WALK = 5_000  # rows of an error key that one task walks through
+SETTLE = 1_000  # rows of a more frequent key settled in one round
 
 
 def error_groups(parsed: DataFrame) -> DataFrame:
@@ -80,7 +83,9 @@ def _unlike_first(threshold: float):
     return run
 
 
-def error_variants(parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
+def error_variants(
+    parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD, max_walk: int = MAX_WALK, settle: int = SETTLE
+) -> DataFrame:
     """The dissimilar responses, parameters and messages of each error key, in
     log order (see ``loadlens.functions.similarity.VariantWalk``).
 
@@ -89,7 +94,8 @@ def error_variants(parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -
     response is similar to the key's first one. Both are dropped in parallel,
     before the ordered pass, which sees few rows of even a very frequent key. These
     stream through one Python worker in log order; only the kept values are
-    held in memory, never the key's whole row set.
+    held in memory, never the key's whole row set. Keys with more than ``max_walk`` rows left
+    are spread over all tasks instead (``loadlens.operators.variants``).
     """
     firsts = parsed.groupBy(*GROUP_KEY, "response").agg(
         F.min(F.struct("file_name", "line_no", "params", "error_message")).alias("f")
@@ -104,9 +110,19 @@ def error_variants(parsed: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -
     compared = firsts.join(start, GROUP_KEY).select(
         *firsts.columns, F.col("start.response").alias("first_response"), at_start.alias("is_first")
     )
-    distinct = compared.mapInPandas(_unlike_first(threshold), firsts.schema)
+    distinct = materialize(compared.mapInPandas(_unlike_first(threshold), firsts.schema))
+    frequent = materialize(distinct.groupBy(*GROUP_KEY).count().where(F.col("count") > max_walk).select(*GROUP_KEY))
+    if not frequent.isEmpty():
+        rare = distinct.join(frequent, GROUP_KEY, "left_anti")
+        spread = frequent_variants(distinct.join(frequent, GROUP_KEY, "left_semi"), GROUP_KEY, threshold, settle)
+        return _walked(rare, schema, threshold).unionByName(spread)
+    return _walked(distinct, schema, threshold)
+
+
+def _walked(rows: DataFrame, schema: T.StructType, threshold: float) -> DataFrame:
+    """The variants of keys that one task each can walk through."""
     return (
-        distinct.repartition(*GROUP_KEY)
+        rows.repartition(*GROUP_KEY)
         .sortWithinPartitions(*GROUP_KEY, "file_name", "line_no")
         .select(*GROUP_KEY, "response", "params", "error_message")
         .mapInPandas(_variant_batches(threshold), schema)
