@@ -19,6 +19,7 @@ from loadlens import RUN
 from loadlens.operators import baseline, comparisons, errors, findings, gates, history, latest, maintenance, reports, rollups, rules, summary, trends
 from loadlens import schemas
 from loadlens.plans.analysis import RunAnalysis
+from loadlens.streaming import endings
 from loadlens.streaming import rollups as stream_rollups
 from loadlens.streaming import sources as stream_sources
 from loadlens.session import materialize, store_path
@@ -520,6 +521,17 @@ def stream_user_rollup(spark: SparkSession, folder: str, available_now: bool = T
     return stream_rollups.read_user_rollups(spark, target)
 
 
+def close_silent_runs(spark: SparkSession, folder: str, available_now: bool = True) -> DataFrame:
+    """The figures of runs that fell silent for ten minutes while others went on."""
+    target, checkpoint = _stream_area(spark, folder, "run_endings")
+    stream = stream_sources.stream_samples(spark, *stream_location(folder, "samples"))
+    query = endings.close_silent_runs(stream, target, checkpoint, available_now=available_now)
+    if not available_now:
+        return query
+    query.awaitTermination()
+    return endings.read_ended_runs(spark, target)
+
+
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The run summary of every run, computed without storing it."""
     return RunAnalysis(spark, folder).summary

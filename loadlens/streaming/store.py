@@ -51,21 +51,27 @@ def keep_store(
     results: Callable[[DataFrame], DataFrame],
     available_now: bool = False,
     index_every: int = INDEX_EVERY,
+    land: Callable[[DataFrame, int], None] | None = None,
+    after: Callable[[SparkSession], None] | None = None,
 ) -> StreamingQuery:
     """Start a stream that keeps the store at ``path``.
 
     ``count`` turns stream rows into counts, ``add`` adds counts up, ``results`` makes result
-    rows of them; counts and results both have the columns ``unit``.
+    rows of them; counts and results both have the columns ``unit``. ``land`` stores whatever
+    else a batch gives, under its number and replacing what a failed attempt left. ``after``
+    runs whenever the store is up to date.
     """
     written: list[int] = []  # by this stream since it started
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
+        if land:
+            land(batch, number)
         new = count(batch).persist()
         index = None
         if number:  # the first batch is stored even when empty: readers start from it
             if not spark.read.parquet(f"{path}/index").where((F.col("batch") == number) & (F.col("version") == number)).isEmpty():
-                return
+                return  # by an earlier attempt
             index = read_index(spark, path, unit, number).persist()
             touched = index.join(new.select(*unit).distinct(), unit, "left_semi")
             versions = [r["version"] for r in touched.select("version").distinct().collect()]
@@ -88,6 +94,8 @@ def keep_store(
         for cached in (new, index):
             if cached is not None:
                 cached.unpersist()
+        if after:
+            after(spark)
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

@@ -106,3 +106,22 @@ def test_final_rollups_replace_only_finished_runs(spark, tiny_dir):
     expected = rollups.multi_grain_rollup(read_table(spark, tiny_dir, "samples"))
     stored = read_runs(spark, store_path(spark, tiny_dir, "final_request_rollup"), expected.schema)
     _same(stored.select(*rollups.REQUEST_ROLLUP_COLUMNS), expected)
+
+
+def test_silent_runs_are_closed_corrected_and_reopened(spark):
+    """Run a ends when b goes on for ten minutes; late rows first correct a, then show that it went on."""
+    from loadlens.streaming import endings
+    from tests.helpers import samples_df
+
+    area = tempfile.mkdtemp(prefix="ends-")
+    src, path, checkpoint = (os.path.join(area, name) for name in ("src", "table", "ck"))
+    row = lambda build, second, ms: (build, "lg1", second, "r", "GET", "KO", "200", ms)
+    polls = [
+        ([row("a", 0, 100), row("b", 0, 1)], {}), ([row("b", 600, 1)], {"a": (1, 100.0)}),
+        ([row("a", -5, 200), row("c", 0, None)], {"a": (2, 150.0)}), ([row("a", 1, 300)], {}), ([row("b", 700, 1)], {"a": (3, 200.0)}),
+    ]
+    for number, (rows, expected) in enumerate(polls):
+        samples_df(spark, rows).write.parquet(os.path.join(src, f"part={number}"))
+        stream = sources.stream_samples(spark, src, None)
+        endings.close_silent_runs(stream, path, checkpoint, available_now=True).awaitTermination()
+        assert {r.build_id: (r.total, r["mean"]) for r in endings.read_ended_runs(spark, path).collect()} == expected
