@@ -50,6 +50,10 @@ def _in_range(field: Column) -> Column:
 def classify_lines(jtl_lines: DataFrame) -> DataFrame:
     """Every non-empty line with its fields and a ``kind``: ``header``,
     ``sub_sample``, ``reject_timeStamp``, ``reject_elapsed`` or ``sample``."""
+    return _with_kind(jtl_lines.where(F.length("line") > 0))
+
+
+def _with_kind(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
 
     def field(i: int) -> Column:
@@ -62,10 +66,21 @@ def classify_lines(jtl_lines: DataFrame) -> DataFrame:
         .when(~_in_range(field(2)), F.lit("reject_elapsed"))
         .otherwise(F.lit("sample"))
     )
-    return (
-        jtl_lines.where(F.length("line") > 0)
-        .withColumn("fields", split_csv_line(F.col("line")))
-        .withColumn("kind", kind)
+    return lines.withColumn("fields", split_csv_line(F.col("line"))).withColumn("kind", kind)
+
+
+def file_progress(lines: DataFrame) -> DataFrame:
+    """Per file: all its lines, its samples, failed samples and rejected lines, and the time of
+    its latest sample. Counts of several pieces of a file add up."""
+    sample = F.col("kind") == "sample"
+    failed = sample & ~(F.try_element_at("fields", F.lit(8)).eqNullSafe("true"))
+    ts = F.timestamp_millis(F.try_element_at("fields", F.lit(1)).try_cast("long"))
+    return _with_kind(lines).groupBy(*RUN, "lg_id", "file_name").agg(
+        F.count("*").alias("lines"),
+        F.count_if(sample).alias("samples"),
+        F.count_if(failed).alias("failed"),
+        F.count_if((F.length("line") > 0) & F.col("kind").startswith("reject_")).alias("rejected"),
+        F.max(F.when(sample, ts)).alias("last_ts"),
     )
 
 
