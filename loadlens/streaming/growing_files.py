@@ -38,7 +38,8 @@ class Piece(InputPartition):
 class GrowingFiles(DataSource):
     """Lines of all files below ``path``, whose folders name run and generator
     (``simulation=.../env=.../test_type=.../build_id=.../lg_id=...``). The folder must be
-    mounted on all machines. ``line_no`` is the byte at which a line starts."""
+    mounted on all machines. In names, ``%2F`` and the like stand for characters that paths cannot
+    hold. ``line_no`` is the byte at which a line starts."""
 
     @classmethod
     def name(cls) -> str:
@@ -78,7 +79,7 @@ class GrowingFilesReader(DataSourceStreamReader):
 
     def read(self, partition: Piece) -> Iterator[tuple]:
         folders = dict(part.split("=", 1) for part in partition.path.split(os.sep)[:-1])
-        tags = (*(unquote(folders[c]) for c in FILE[:-1]), os.path.basename(partition.path))
+        tags = (*(unquote(folders[c]) for c in FILE[:-1]), unquote(os.path.basename(partition.path)))
         with open(os.path.join(self.folder, partition.path), "rb") as file:
             file.seek(partition.start if partition.first else partition.start - 1)
             if not partition.first:
