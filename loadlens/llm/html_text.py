@@ -10,6 +10,7 @@ minimum cut between two terminals, found by maximum flow.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -31,7 +32,7 @@ _HINT = re.compile(
 #: Tags that run inside a block; any other starts a new one. A line break is white space.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup svg time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Class names on these say what else the page has, not what they hold.
@@ -56,7 +57,7 @@ class Block:
     linked: int = 0
 
     def text(self) -> str:
-        return " ".join(unescape("".join(self.pieces)).split())
+        return " ".join("".join(map(unescape, self.pieces)).split())
 
 
 def blocks_of(html: str) -> list[tuple[str, Block]]:
@@ -64,6 +65,14 @@ def blocks_of(html: str) -> list[tuple[str, Block]]:
     their parent."""
     stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, score of it and all around it, number
     found, at, number, in_link = [Block(0, START_SCORE)], 0, 0, 0
+    still_open: Counter[str] = Counter()
+
+    def close(name: str) -> None:
+        while still_open[name]:
+            last = stack.pop()[0]
+            still_open[last] -= 1
+            if last == name:
+                break
 
     def add(text: str) -> None:
         if text:
@@ -81,24 +90,24 @@ def blocks_of(html: str) -> list[tuple[str, Block]]:
             in_link = 0 if closing else 1
         if name == "br":
             add(" ")
+        if name == "svg" and attributes.endswith("/"):
+            continue
         if name in _RAW and not closing:
             end = _RAW[name].search(html, at)
             at = end.end() if end else len(html)
         elif closing:
-            if any(tag == name for tag, _, _ in stack):
-                while stack.pop()[0] != name:
-                    pass
+            close(name)
         elif name not in VOID and not attributes.endswith("/"):
             score = stack[-1][1] + TAG_SCORE.get(name, 0.0)
-            if name == "header" and any(tag == "article" for tag, _, _ in stack):
+            if name == "header" and still_open["article"]:
                 score -= TAG_SCORE[name]  # an article's own heading
             if attributes and name not in WHOLE and _HINT.search(" ".join("".join(m) for m in _NAMES.findall(attributes))):
                 score += HINT_SCORE
             number += 1
             if name == "p":  # a paragraph ends the one before
-                while any(tag == "p" for tag, _, _ in stack):
-                    stack.pop()
+                close("p")
             stack.append((name, score, number))
+            still_open[name] += 1
         if name not in INLINE:
             heading = HEADING_SCORE if name in ("h1", "h2", "h3") and not closing else 0.0
             found.append(Block(stack[-2 if len(stack) > 1 else -1][2], START_SCORE + stack[-1][1] + heading))

@@ -94,6 +94,18 @@ def test_main_text():
     assert main_text("") == main_text("<p>") == main_text("<script>") == ""
 
 
+def test_split_references_and_closed_drawings():
+    assert main_text("<article><p>AT&<b>amp;</b> &lt;x</p><svg/><p>after <svg><text>no</text></svg> it</p></article>") == "AT&amp; <x\nafter it"
+
+
+def test_deeply_nested_tags_take_linear_time():
+    import time
+
+    start = time.monotonic()
+    assert main_text("<article>" + "<div>" * 150_000 + "deep text" + "</i></div>" * 150_000) == "deep text"
+    assert time.monotonic() - start < 15
+
+
 def test_main_text_of_whole_table(spark, small_dir):
     """Everything between the article tags, and nothing else, is main text."""
     pages = spark.read.parquet(f"{small_dir}/pages.parquet")
