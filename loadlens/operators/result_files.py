@@ -3,12 +3,12 @@ throughput of successful samples, error rate and default checks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from loadlens import RUN
 from loadlens.session import ship_python_steps
@@ -18,6 +18,8 @@ from loadlens.operators.percentiles import percentiles_from_counts
 DEFAULT_THROUGHPUT = 10
 DEFAULT_RESPONSE_TIME = 500
 DEFAULT_ERROR_RATE = 5
+PIECE = [*RUN, "file_name", "piece"]
+PIECE_LINES = 100_000
 
 
 def jtl_summary(samples: DataFrame) -> DataFrame:
@@ -38,25 +40,62 @@ def jtl_summary(samples: DataFrame) -> DataFrame:
     return out.select(*RUN, "label", "ok", "ko", trunc_pct(F.col("p")[0]).alias("p95"))
 
 
-def _fold_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold rows sorted by run and file position: whenever the current start is
-    above a row's ``ts``, the start moves to ``ts - elapsed``."""
-    key, start = None, None
-    done: list[tuple] = []
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            k = tuple(getattr(row, c) for c in RUN)
-            if k != key:
-                if key is not None:
-                    done.append((*key, start))
-                key, start = k, row.start0
-            if start > row.ts_ms:
-                start = row.ts_ms - row.elapsed
-        if done:
-            yield pd.DataFrame(done, columns=RUN + ["start"])
-            done = []
-    if key is not None:
-        yield pd.DataFrame([(*key, start)], columns=RUN + ["start"])
+def piece_steps(rows: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What a piece of a file does to any start that comes in.
+
+    ``rows`` are the piece's ``(ts, elapsed)``. A start above a row's ``ts`` moves to
+    ``ts - elapsed``. So the first row below the start decides, and only rows below all
+    earlier ones can be that: they are returned as ``(ts, start that leaves the piece)``,
+    highest first.
+    """
+    steps: list[tuple[int, int]] = []  # lowest first: those of the rows from here on
+    for ts, elapsed in reversed(list(rows)):
+        leaves = start_after(ts - elapsed, steps)
+        while steps and steps[-1][0] >= ts:
+            steps.pop()
+        steps.append((ts, leaves))
+    return steps[::-1]
+
+
+def start_after(start: int, steps: list[tuple[int, int]]) -> int:
+    """The start that leaves a piece with ``steps`` (lowest first)."""
+    below = bisect_left(steps, (start,))
+    return steps[below - 1][1] if below else start
+
+
+def _summarise_pieces(pieces: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The steps of each piece; rows arrive sorted by run, piece and position."""
+    last, held = None, []
+
+    def steps() -> pd.DataFrame:
+        found = piece_steps(held)
+        return pd.DataFrame([(*last, [t for t, _ in found], [s for _, s in found])], columns=[*PIECE, "ts", "leaves"])
+
+    for rows in pieces:
+        for *piece, ts, elapsed in rows[[*PIECE, "ts_ms", "elapsed"]].itertuples(index=False, name=None):
+            if piece != last:
+                if held:
+                    yield steps()
+                last, held = piece, []
+            held.append((ts, elapsed))
+    if held:
+        yield steps()
+
+
+def _fold_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The start of each run after all its pieces, which arrive in order."""
+    last, start = None, None
+    for rows in batches:
+        done = []
+        for *run, start0, times, leaves in rows[[*RUN, "start0", "ts", "leaves"]].itertuples(index=False, name=None):
+            if run != last:
+                if last:
+                    done.append((*last, start))
+                last, start = run, start0
+            start = start_after(start, list(zip(times, leaves))[::-1])
+        yield pd.DataFrame(done, columns=[*RUN, "start"])
+    if last:
+        yield pd.DataFrame([(*last, start)], columns=[*RUN, "start"])
 
 
 def jtl_duration(samples: DataFrame) -> DataFrame:
@@ -67,9 +106,9 @@ def jtl_duration(samples: DataFrame) -> DataFrame:
 
     The first row sets ``start0 = ts - elapsed``. With non-negative elapsed
     times the start never rises, so only rows with ``ts < start0`` can move it;
-    just those rows (usually none) are sorted and folded, in a streaming pass
-    that holds one row at a time. A run with a negative elapsed time folds all
-    of its rows.
+    just those rows (usually none) are folded. A run with a negative elapsed time folds all
+    of its rows. Files are folded in pieces of ``PIECE_LINES`` lines, each summarised by a
+    task of its own; only the summaries meet.
     """
     per_run = samples.groupBy(*RUN).agg(
         F.min(F.struct("file_name", "line_no", "ts_ms", "elapsed")).alias("first"),
@@ -80,13 +119,19 @@ def jtl_duration(samples: DataFrame) -> DataFrame:
     candidates = samples.join(per_run.select(*RUN, "start0", "min_elapsed"), RUN).where(
         (F.col("ts_ms") < F.col("start0")) | (F.col("min_elapsed") < 0)
     )
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in RUN] + [T.StructField("start", T.LongType())])
     ship_python_steps()
+    run_fields = ", ".join(f"{c} string" for c in RUN)
+    pieces = (
+        candidates.select(*RUN, "file_name", F.expr(f"line_no div {PIECE_LINES}").alias("piece"), "line_no", "ts_ms", "elapsed")
+        .repartition(*PIECE)
+        .sortWithinPartitions(*PIECE, "line_no")
+        .mapInPandas(_summarise_pieces, f"{run_fields}, file_name string, piece long, ts array<long>, leaves array<long>")
+    )
     folded = (
-        candidates.select(*RUN, "file_name", "line_no", "ts_ms", "elapsed", "start0")
+        pieces.join(per_run.select(*RUN, "start0"), RUN)
         .repartition(*RUN)
-        .sortWithinPartitions(*RUN, "file_name", "line_no")
-        .mapInPandas(_fold_starts, schema)
+        .sortWithinPartitions(*PIECE)
+        .mapInPandas(_fold_pieces, f"{run_fields}, start long")
     )
     return (
         per_run.join(folded, RUN, "left")

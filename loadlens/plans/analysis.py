@@ -106,8 +106,9 @@ class RunAnalysis:
     # Result files.
     @cached_property
     def jtl_samples(self) -> DataFrame:
-        """Parsed lines, never stored: the figures below are, at one row per label or run."""
-        return result_file_source.parse_result_lines(self.table("jtl_lines"))
+        """The few fields that result-file figures need, parsed once."""
+        rows = result_file_source.parse_result_lines(self.table("jtl_lines"))
+        return materialize(rows.select(*RUN, "file_name", "line_no", "ts_ms", "elapsed", "label", "success"))
 
     @cached_property
     def jtl_summary(self) -> DataFrame:
