@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens import RUN
-from loadlens.session import ship_python_steps
+from loadlens.session import materialize, ship_python_steps
 from loadlens.functions.numeric import floor_div, half_up, trunc_pct
 from loadlens.operators.percentiles import percentiles_from_counts
 
@@ -116,9 +116,13 @@ def jtl_duration(samples: DataFrame) -> DataFrame:
         F.min("elapsed").alias("min_elapsed"),
     ).select(*RUN, (F.col("first.ts_ms") - F.col("first.elapsed")).alias("start0"), "end_ms", "min_elapsed")
 
+    per_run = materialize(per_run)
     candidates = samples.join(per_run.select(*RUN, "start0", "min_elapsed"), RUN).where(
         (F.col("ts_ms") < F.col("start0")) | (F.col("min_elapsed") < 0)
     )
+    duration = floor_div(F.col("end_ms") - F.col("start"), 1000).alias("duration")
+    if candidates.isEmpty():
+        return per_run.withColumn("start", F.col("start0")).select(*RUN, duration)
     ship_python_steps()
     run_fields = ", ".join(f"{c} string" for c in RUN)
     pieces = (
@@ -136,7 +140,7 @@ def jtl_duration(samples: DataFrame) -> DataFrame:
     return (
         per_run.join(folded, RUN, "left")
         .withColumn("start", F.coalesce(F.col("start"), F.col("start0")))
-        .select(*RUN, floor_div(F.col("end_ms") - F.col("start"), 1000).alias("duration"))
+        .select(*RUN, duration)
     )
 
 
