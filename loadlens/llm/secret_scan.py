@@ -3,14 +3,17 @@
 Patterns find assignments, access keys and long hexadecimal runs. A battery of
 randomness tests finds further strings: for each long token the smallest encoding
 that holds all its characters is inferred, and under the hypothesis "random in this
-encoding" a chi-squared test of the alphabet, a runs test and a serial-correlation
-test are made. Tokens of all documents are then rejected together, at a limited
-false-discovery rate with more weight on long tokens, for which the tests have power.
-A token that is not rejected is reported. Everything runs as Spark expressions.
+encoding" chi-squared tests of the alphabet, a runs test and a serial-correlation
+test are made. The p-values of random tokens are spread evenly, those of names and
+paths lie near 0, the nearer the longer they are. So for each length class the tokens
+of all documents show how many random ones there are, and the class gets the lowest
+p-value from which on few of the reported tokens are false discoveries. Everything
+runs as Spark expressions.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -37,8 +40,8 @@ ENCODINGS = {
     "base64": UPPER + LOWER + DIGITS + "+/",
     "base64url": UPPER + LOWER + DIGITS + "-_",
 }
-#: Steps in which -ln(p) is counted; the last holds everything beyond.
-STEP, STEPS = 0.05, 1000
+STEPS = 200  # in which p-values are counted
+LEAST_CHARS = 20  # of a random token; each length class doubles the length
 PIECE = 64  # numbers that are added up at a time
 
 
@@ -114,25 +117,43 @@ def _upper_tail(z: Column) -> Column:
 
 
 def randomness(token: Column) -> Column:
-    """Smallest of three p-values, times three, of "random in the inferred encoding"."""
+    """p-value of "random in the inferred encoding": evenly spread from 0 to 1 if that is so."""
     alphabet = F.coalesce(
         *(F.when(F.length(F.translate(token, chars, "")) == 0, F.lit(chars)) for chars in ENCODINGS.values()),
         F.lit(UPPER + LOWER + DIGITS + "+/-_"),
     )
     places = lambda alphabet: F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c).cast("double"))
-    tests = lambda alphabet: _bound(places(alphabet), lambda values: _battery(values, F.char_length(alphabet).cast("double")))
+    tests = lambda alphabet: _bound(
+        places(alphabet), lambda values: _battery(values, F.char_length(alphabet).cast("double"), _classes(token, alphabet))
+    )
     return _bound(alphabet, tests)
 
 
-def _battery(values: Column, k: Column) -> Column:
-    """The tests on a token's ``values`` (1 to ``k``)."""
+def _chi_tail(chi: Column, free: Column) -> Column:
+    """P(X >= chi) of a chi-squared variable with ``free`` degrees of freedom (Wilson and Hilferty)."""
+    spread = 2 / (9 * free)
+    return _upper_tail((F.pow(F.greatest(chi, F.lit(0.0)) / free, F.lit(1 / 3)) - (1 - spread)) / F.sqrt(spread))
+
+
+def _classes(token: Column, alphabet: Column) -> Column:
+    """p-value of the shares of capitals, small letters, digits and signs, as the alphabet has them.
+
+    Names are mostly small letters, which shows in few characters already.
+    """
+    sizes = lambda text: [F.char_length(F.regexp_replace(text, f"[^{c}]", "")).cast("double") for c in ("A-Z", "a-z", "0-9", "+/_-")]
+    n, k = F.char_length(token), F.char_length(alphabet)
+    parts = [F.when(size > 0, F.pow(seen - n * size / k, F.lit(2.0)) / (n * size / k)).otherwise(0.0) for seen, size in zip(sizes(token), sizes(alphabet))]
+    used = sum(((size > 0).cast("double") for size in sizes(alphabet)), F.lit(0.0))
+    return _chi_tail(sum(parts, F.lit(0.0)), used - 1)
+
+
+def _battery(values: Column, k: Column, classes: Column) -> Column:
+    """The tests on a token's ``values`` (1 to ``k``), joined with the one of its ``classes``."""
     n = F.size(values).cast("double")
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
 
     squares = total(F.transform(F.array_distinct(values), lambda v: F.pow(F.size(F.filter(values, lambda x: x == v)).cast("double"), F.lit(2.0))))
-    chi = k / n * squares - n
-    free = 2 / (9 * (k - 1))
-    uniform = _upper_tail((F.pow(F.greatest(chi, F.lit(0.0)) / (k - 1), F.lit(1 / 3)) - (1 - free)) / F.sqrt(free))
+    uniform = _chi_tail(k / n * squares - n, k - 1)
 
     middle = (k + 1) / 2
     after = lambda i: F.get(values, i + 1)
@@ -145,53 +166,67 @@ def _battery(values: Column, k: Column) -> Column:
     variance = (k * k - 1) / 12
     lagged = total(F.transform(values, lambda v, i: F.coalesce((v - middle) * (after(i) - middle), F.lit(0.0))))
     serial = 2 * _upper_tail(F.abs(lagged) / (variance * F.sqrt(n - 1)))
-    return F.least(F.lit(1.0), 3 * F.least(uniform, in_runs, serial))
+    least = F.least(uniform, in_runs, serial, classes, F.lit(1.0))
+    return 1 - F.pow(1 - least, F.lit(4.0))  # of the smallest of four
+
+
+def length_class(chars: Column) -> Column:
+    """0 from ``LEAST_CHARS`` characters on, and one more each time the length doubles."""
+    return F.floor(F.log2(chars / LEAST_CHARS)).cast("int")
 
 
-def rejection_step(tokens: DataFrame, false_discovery: float) -> int:
-    """The smallest step of -ln(p) at which tokens are rejected (Benjamini-Hochberg).
+def reporting_steps(tokens: DataFrame, false_discovery: float, missed: float) -> dict[int, int]:
+    """For each length ``class`` the first ``step`` of p-values at which tokens are reported.
 
-    Tokens are counted per step, so whatever their number, this ranks a thousand rows.
+    Twice the tokens in the upper half estimate the random ones (Storey), as others hardly
+    get there. Above a step, what exceeds their even spread is false. Natural tokens
+    may come alone, so p-values below ``missed`` are never reported; that bound halves
+    from class to class, as longer names have ever smaller p-values. Tokens are counted per
+    class and step, so whatever their number, this looks at some thousand rows.
     """
-    counts = tokens.groupBy("step").count().collect()
-    whole, rank, limit = sum(r["count"] for r in counts), 0, STEPS + 1
-    for row in sorted(counts, key=lambda r: -r["step"]):
-        rank += row["count"]
-        if 2.718281828 ** (-row["step"] * STEP) <= false_discovery * rank / whole:
-            limit = row["step"]
-    return limit
+    counts: dict[int, list[int]] = {}
+    for row in tokens.groupBy("class", "step").count().collect():
+        counts.setdefault(row["class"], [0] * STEPS)[row["step"]] = row["count"]
+    limits = {}
+    for size, found in counts.items():
+        random = 2 * (sum(found[STEPS // 2 :]) + 1)
+        least = max(1, math.ceil(missed * STEPS / 2**size))
+        few_false = lambda step: sum(found[step:]) - random * (1 - step / STEPS) <= false_discovery * sum(found[step:])
+        limits[size] = next(step for step in range(least, STEPS + 1) if few_false(step))
+    return limits
 
 
 def secret_spans(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_discovery: float = 0.1
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_discovery: float = 0.1, missed: float = 0.02
 ) -> DataFrame:
     """``id`` and ``spans`` (``start, kind, end, value``) of every row, sorted by start and kind.
 
     Positions count characters from 0, the end is exclusive; ``kind`` is a place in
     ``KINDS``. Assignments need a value of 6 characters, access keys 20, hexadecimal
-    runs 24. Random tokens are those outside other spans that pass the test battery.
+    runs 24. Random tokens are those outside other spans that pass the test battery: about
+    ``false_discovery`` of them may be something else, and ``missed`` of the random ones fail.
     Null and empty texts have no spans; repeated rows are repeated in the result.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     base = F.concat(matches(text, ASSIGN, 0, 2, 6), matches(text, ACCESS, 1, 1, 20), matches(text, HEX, 2))
     found = docs.select(docs[id_col].alias("id"), base.alias("base"), matches(text, TOKEN, 3).alias("tokens"))
     free = outside(F.col("tokens"), F.col("base"))
-    step = lambda t: F.least(F.floor(-F.log(F.greatest(randomness(t["value"]), F.lit(1e-300))) * _weight(t) / STEP), F.lit(STEPS))
+    step = lambda t: F.least(F.floor(randomness(t["value"]) * STEPS), F.lit(STEPS - 1)).cast("int")
     tested = materialize(
         found.withColumn("tokens", free).withColumn(
-            "tokens", F.transform("tokens", lambda t: F.struct(t.alias("span"), step(t).cast("int").alias("step")))
+            "tokens",
+            F.transform(
+                "tokens",
+                lambda t: F.struct(t.alias("span"), step(t).alias("step"), length_class(F.char_length(t["value"])).alias("class")),
+            ),
         )
     )
-    limit = rejection_step(tested.select(F.explode("tokens.step").alias("step")), false_discovery)
-    random = F.transform(F.filter("tokens", lambda t: t["step"] < limit), lambda t: t["span"])
+    limits = reporting_steps(tested.select(F.inline("tokens")), false_discovery, missed)
+    first = F.array(*(F.lit(limits.get(size, STEPS)) for size in range(max(limits, default=0) + 1)))
+    random = F.transform(F.filter("tokens", lambda t: t["step"] >= F.get(first, t["class"])), lambda t: t["span"])
     return tested.select("id", F.array_sort(F.concat("base", random)).alias("spans"))
 
 
-def _weight(token: Column) -> Column:
-    """Evidence against a long token counts more, up to twice: short ones rarely show any."""
-    return F.least(F.char_length(token["value"]) / 40, F.lit(2.0))
-
-
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined."""
     names = F.array(*map(F.lit, KINDS))

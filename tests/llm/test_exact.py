@@ -157,3 +157,20 @@ def test_random_tokens_are_reported(spark):
     found = by_id(secret_scan.secret_spans(table(spark, rows)))
     random_found = sum(bool(found[i][0]) for i in range(60))
     assert random_found >= 48 and not any(found[i][0] for i in range(60, 120))
+
+
+def test_long_random_tokens_are_found_and_names_are_not(spark):
+    """Made-up tokens: random ones of three lengths among CamelCase names and paths."""
+    import random
+
+    draw = random.Random(11)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    words = "user name test report sample request response parser handler builder controller thread group client".split()
+    tokens = {n: ["".join(draw.choices(letters, k=n)) for _ in range(150)] for n in (24, 80, 160)}
+    tokens["name"] = ["".join(w.capitalize() for w in draw.choices(words, k=5)) + str(i) for i in range(150)]
+    tokens["path"] = ["/".join(draw.choices(words, k=6)) + str(i) for i in range(150)]
+    rows = list(enumerate(f"see {token} here" for made in tokens.values() for token in made))
+    found = by_id(secret_scan.secret_spans(table(spark, rows)))
+    share = {kind: sum(bool(found[150 * at + i][0]) for i in range(150)) / 150 for at, kind in enumerate(tokens)}
+    assert 0.9 <= share[24] <= share[80] + 0.02 <= share[160] + 0.04
+    assert share["name"] <= 0.1 and share["path"] <= 0.02
