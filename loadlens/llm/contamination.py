@@ -2,17 +2,21 @@
 
 The patterns are all windows of consecutive benchmark words. The search looks at
 the last words of the place where a pattern could end: a shift table says how many
-words can be skipped before any pattern may end there, and where the shift is zero
-the patterns that end in those words are compared word by word.
+words can be skipped before any pattern may end there. Where the shift is zero, a hash
+of the suffix read so far, as long as a pattern, picks the bucket of patterns that are
+compared word by word.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
+from zlib import crc32
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +24,7 @@ from loadlens.llm.frames import id_and_text, map_texts, share
 
 WINDOW = 13
 BLOCK_BYTES = 32_000_000  # benchmark text searched for in one pass
+SPREAD = 1_000_003  # sets the first word of a block apart from the second
 # Everything in ASCII but digits and letters separates words; other characters belong to them.
 _BREAKS = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256))
 
@@ -29,60 +34,85 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class Patterns:
-    """Search tables for patterns that all have ``length`` words."""
+    """Search tables for patterns of ``length`` words: all windows of some items.
 
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]]):
+    ``text`` holds the numbers of all benchmark words. The tables are flat arrays that take
+    a few bytes a word. Blocks that share a place in ``shift`` share the smallest shift.
+    """
+
+    def __init__(self, length: int, text: np.ndarray, items: list[tuple[int, int, int]]):
         self.length, self.block = length, min(2, length)
         self.longest = length - self.block + 1
-        self.shift: dict[tuple[bytes, ...], int] = {}
-        self.ending: dict[tuple[bytes, ...], list] = defaultdict(list)
-        for pattern, items in patterns.items():
-            for end in range(self.block, length + 1):
-                block = pattern[end - self.block : end]
-                self.shift[block] = min(length - end, self.shift.get(block, self.longest))
-            self.ending[pattern[-self.block :]].append((list(pattern), items))
-
-    def occurrences(self, words: list[bytes]) -> Iterable[tuple[int, set[str]]]:
-        """Start of each occurrence and the items it stands in."""
-        shift, longest, block, length = self.shift, self.longest, self.block, self.length
+        self.mask = (1 << (2 * sum(size for _, _, size in items)).bit_length()) - 1
+        starts = np.concatenate([np.arange(at, at + size - length + 1) for _, at, size in items])
+        owners = np.repeat([item for item, _, _ in items], [size - length + 1 for _, _, size in items])
+        self.shift = np.full(self.mask + 1, self.longest, np.min_scalar_type(self.longest))
+        for end in range(self.block, length + 1):  # the smallest shift comes last and stays
+            first, last = (text[starts + place].astype(np.int64) for place in (end - self.block, end - 1))
+            self.shift[(first * SPREAD + last) & self.mask] = length - end
+        packed, width = text.tobytes(), text.itemsize
+        windows = (packed[at * width : (at + length) * width] for at in starts.tolist())
+        suffixes = np.fromiter((crc32(w) & self.mask for w in windows), np.int64, len(starts))
+        order = np.argsort(suffixes, kind="stable")
+        self.starts, self.owners = starts[order].astype(np.int32), owners[order].astype(np.int32)
+        self.bucket = np.searchsorted(suffixes[order], np.arange(self.mask + 2)).astype(np.int32)
+
+    def occurrences(self, words: array, text: np.ndarray) -> Iterable[tuple[int, list[int]]]:
+        """Start of each occurrence, with the items it stands in when it is met first."""
+        shift, mask, block, length = memoryview(self.shift), self.mask, self.block, self.length
+        packed, width = words.tobytes(), words.itemsize
+        met: dict[bytes, bool] = {}
         end, last = length, len(words)
         while end <= last:
-            tail = tuple(words[end - block : end])
-            step = shift.get(tail, longest)
+            step = shift[(words[end - block] * SPREAD + words[end - 1]) & mask]
             if step:
                 end += step
                 continue
-            for pattern, items in self.ending[tail]:
-                if words[end - length : end] == pattern:
-                    yield end - length, items
+            suffix = packed[(end - length) * width : end * width]
+            items = []
+            if suffix not in met:
+                at = crc32(suffix) & mask
+                for i in range(self.bucket[at], self.bucket[at + 1]):
+                    if text[self.starts[i] : self.starts[i] + length].tobytes() == suffix:
+                        items.append(int(self.owners[i]))
+                met[suffix] = bool(items)
+            if met[suffix]:
+                yield end - length, items
             end += 1
 
 
-def search_tables(items: Iterable[tuple[str, bytes]], window: int) -> list[Patterns]:
-    """One table for the full windows and one for each length of shorter items."""
-    by_length: dict[int, dict] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        words = words_of(text)
-        length = min(window, len(words))
-        for at in range(len(words) - length + 1 if words else 0):
-            by_length[length][tuple(words[at : at + length])].add(item)
-    return [Patterns(n, found) for n, found in sorted(by_length.items())]
-
-
-def hits(words: list[bytes], tables: list[Patterns]) -> tuple[list[dict[str, int]], set[str]]:
-    """Covered stretches, in order and apart from each other, and the items found."""
-    places, found = [], set()
-    for table in tables:
-        for start, items in table.occurrences(words):
-            found |= items
-            places.append((start, start + table.length))
-    stretches: list[dict[str, int]] = []
-    for start, end in sorted(places):
-        if stretches and start <= stretches[-1]["end"]:
-            stretches[-1]["end"] = max(end, stretches[-1]["end"])
-        else:
-            stretches.append({"start": start, "end": end})
-    return stretches, found
+class Benchmark:
+    """Benchmark items, ready to be searched for: one table for the full windows and one for
+    each length of shorter items."""
+
+    def __init__(self, items: Iterable[tuple[str, bytes]], window: int):
+        self.names: list[str] = []
+        self.numbers: dict[bytes, int] = {}
+        text, by_length = array("i"), defaultdict(list)
+        for name, content in items:
+            words = words_of(content)
+            if words:
+                by_length[min(window, len(words))].append((len(self.names), len(text), len(words)))
+                text.extend(self.numbers.setdefault(word, len(self.numbers)) for word in words)
+                self.names.append(name)
+        self.text = np.array(text, np.int32)
+        self.tables = [Patterns(length, self.text, found) for length, found in sorted(by_length.items())]
+
+    def hits(self, words: list[bytes]) -> tuple[list[dict[str, int]], set[str]]:
+        """Covered stretches, in order and apart from each other, and the items found."""
+        numbers = array("i", [self.numbers.get(word, -1) for word in words])
+        places, found = [], set()
+        for table in self.tables:
+            for start, items in table.occurrences(numbers, self.text):
+                found.update(self.names[i] for i in items)
+                places.append((start, start + table.length))
+        stretches: list[dict[str, int]] = []
+        for start, end in sorted(places):
+            if stretches and start <= stretches[-1]["end"]:
+                stretches[-1]["end"] = max(end, stretches[-1]["end"])
+            else:
+                stretches.append({"start": start, "end": end})
+        return stretches, found
 
 
 def blocks_of(benchmark: DataFrame, block_bytes: int) -> Iterable[list[tuple[str, bytes]]]:
@@ -121,13 +151,13 @@ def contamination(
     rows = id_and_text(docs, id_col, text_col)
     passes = []
     for items in blocks_of(id_and_text(benchmark, item_col, item_text_col), block_bytes):
-        tables = share(rows.sparkSession, search_tables(items, window))
+        searched = share(rows.sparkSession, Benchmark(items, window))
 
-        def step(_, texts, tables=tables):
+        def step(_, texts, searched=searched):
             columns = {"digest": [], "n_words": [], "stretches": [], "items": []}
             for text in texts:
                 words = words_of(text)
-                stretches, found = hits(words, tables())
+                stretches, found = searched().hits(words)
                 for name, value in zip(columns, (hashlib.sha256(text).digest(), len(words), stretches, sorted(found))):
                     columns[name].append(value)
             return columns
