@@ -76,8 +76,12 @@ class Voters:
         return sorted(votes + [len(self.terms) + i for i, s in enumerate(SHARES) if share >= s])
 
 
-def mine_terms(labelled: DataFrame, max_terms: int) -> list[tuple[str, int]]:
-    """The terms of ``id, text, toxic`` rows that tell toxic texts best (by likelihood ratio)."""
+def mine_terms(labelled: DataFrame, min_share: float, min_gain: float) -> list[tuple[str, int]]:
+    """The terms of ``id, text, toxic`` rows that speak for toxicity: in ``min_share`` of the toxic
+    texts, five times as often as in others, and with a log-likelihood ratio of ``min_gain``.
+
+    Their number depends on how many such terms a toxic text holds, not on how many texts there are.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -104,9 +108,8 @@ def mine_terms(labelled: DataFrame, max_terms: int) -> list[tuple[str, int]]:
         .mapInPandas(count, "term string, least long, toxic long, clean long")
         .groupBy("term", "least")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((F.col("toxic") >= F.greatest(F.lit(2.0), F.lit(0.005 * n_toxic))) & (p > 5 * q))
+        .where((F.col("toxic") >= F.greatest(F.lit(2.0), F.lit(min_share * n_toxic))) & (p > 5 * q) & (gain >= min_gain))
         .orderBy(gain.desc(), "term", "least")
-        .limit(max_terms)
     )
     mined = [(r["term"], r["least"]) for r in best.collect()]
     return mined + [(word, 1) for word in LEXICON if (word, 1) not in mined]
@@ -178,7 +181,8 @@ def score_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_labelled: int = 6000,
-    max_terms: int = 250,
+    min_share: float = 0.05,
+    min_gain: float = 6.0,
     threshold: float = 0.7,
 ) -> DataFrame:
     """``id, held_out, score`` (0 to 1, higher is more toxic) and ``predicted`` of every whole text.
@@ -199,7 +203,7 @@ def score_toxicity(
     )
     rows = id_and_text(docs, id_col, text_col)
     ship_python_steps()
-    voters = Voters(mine_terms(rows.join(F.broadcast(known), "id"), max_terms))
+    voters = Voters(mine_terms(rows.join(F.broadcast(known), "id"), min_share, min_gain))
     sent = share(rows.sparkSession, voters)
 
     def vote(_, texts):
