@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from zlib import crc32
 
@@ -43,13 +43,15 @@ class Patterns:
     def __init__(self, length: int, text: np.ndarray, items: list[tuple[int, int, int]]):
         self.length, self.block = length, min(2, length)
         self.longest = length - self.block + 1
-        self.mask = (1 << (2 * sum(size for _, _, size in items)).bit_length()) - 1
+        n_words = sum(size for _, _, size in items)
+        self.mask = (1 << (2 * n_words).bit_length()) - 1
+        self.shift_mask = (1 << (8 * n_words).bit_length()) - 1  # mostly free, so that most shifts are long
         starts = np.concatenate([np.arange(at, at + size - length + 1) for _, at, size in items])
         owners = np.repeat([item for item, _, _ in items], [size - length + 1 for _, _, size in items])
-        self.shift = np.full(self.mask + 1, self.longest, np.min_scalar_type(self.longest))
+        self.shift = np.full(self.shift_mask + 1, self.longest, np.min_scalar_type(self.longest))
         for end in range(self.block, length + 1):  # the smallest shift comes last and stays
             first, last = (text[starts + place].astype(np.int64) for place in (end - self.block, end - 1))
-            self.shift[(first * SPREAD + last) & self.mask] = length - end
+            self.shift[(first * SPREAD + last) & self.shift_mask] = length - end
         packed, width = text.tobytes(), text.itemsize
         windows = (packed[at * width : (at + length) * width] for at in starts.tolist())
         suffixes = np.fromiter((crc32(w) & self.mask for w in windows), np.int64, len(starts))
@@ -57,21 +59,25 @@ class Patterns:
         self.starts, self.owners = starts[order].astype(np.int32), owners[order].astype(np.int32)
         self.bucket = np.searchsorted(suffixes[order], np.arange(self.mask + 2)).astype(np.int32)
 
-    def occurrences(self, words: array, text: np.ndarray) -> Iterable[tuple[int, list[int]]]:
-        """Start of each occurrence, with the items it stands in when it is met first."""
-        shift, mask, block, length = memoryview(self.shift), self.mask, self.block, self.length
-        packed, width = words.tobytes(), words.itemsize
+    def occurrences(
+        self, words: list[bytes], number: Callable[[bytes, int], int], text: np.ndarray
+    ) -> Iterable[tuple[int, list[int]]]:
+        """Start of each occurrence, with the items it stands in when it is met first.
+
+        Only the words it looks at are turned into their ``number``.
+        """
+        shift, shift_mask, block, length = memoryview(self.shift), self.shift_mask, self.block, self.length
         met: dict[bytes, bool] = {}
         end, last = length, len(words)
         while end <= last:
-            step = shift[(words[end - block] * SPREAD + words[end - 1]) & mask]
+            step = shift[(number(words[end - block], -1) * SPREAD + number(words[end - 1], -1)) & shift_mask]
             if step:
                 end += step
                 continue
-            suffix = packed[(end - length) * width : end * width]
+            suffix = array("i", [number(word, -1) for word in words[end - length : end]]).tobytes()
             items = []
             if suffix not in met:
-                at = crc32(suffix) & mask
+                at = crc32(suffix) & self.mask
                 for i in range(self.bucket[at], self.bucket[at + 1]):
                     if text[self.starts[i] : self.starts[i] + length].tobytes() == suffix:
                         items.append(int(self.owners[i]))
@@ -100,10 +106,9 @@ class Benchmark:
 
     def hits(self, words: list[bytes]) -> tuple[list[dict[str, int]], set[str]]:
         """Covered stretches, in order and apart from each other, and the items found."""
-        numbers = array("i", [self.numbers.get(word, -1) for word in words])
         places, found = [], set()
         for table in self.tables:
-            for start, items in table.occurrences(numbers, self.text):
+            for start, items in table.occurrences(words, self.numbers.get, self.text):
                 found.update(self.names[i] for i in items)
                 places.append((start, start + table.length))
         stretches: list[dict[str, int]] = []
