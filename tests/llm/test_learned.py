@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from loadlens.llm import contamination, exact_dedup, jobs, line_dedup, mixing, quality, secret_scan, simhash, toxicity, url_rules
-from loadlens.llm.html_text import main_text, main_texts, minimum_cut
+from loadlens.llm.html_text import Costs, fit_weights, learn_costs, main_text, main_texts, minimum_cut
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, id string, score double, row int, hash string"
 LABELS = "doc_id long, quality int, toxic int"
@@ -117,6 +117,33 @@ def test_main_text_of_whole_table(spark, small_dir):
     assert found.where("n > 0 and same").count() == pages.count()
 
 
+def test_pages_that_say_what_is_what_teach_the_others(spark):
+    """Articles and menus of some pages decide about a page of plain ``div`` tags, where a
+    short line stays because its neighbours do."""
+    long = "A long and winding sentence that goes on and on, as those of articles do. " * 4
+    article = f"<article><h1>Title</h1><p>{long}</p><p>Brief.</p><p>{long}</p></article>"
+    taught = f"<nav><a href=x>Home</a></nav><div class=ad>Buy now</div>{article}<aside>Read also</aside><footer>Imprint</footer>"
+    costs = learn_costs(spark.createDataFrame([(i, taught) for i in range(50)] + [(50, None)], "page_id int, html string"))
+    assert costs.weights[1] > Costs().weights[1] and costs.weights[2] < 0 < costs.sibling_pull
+    plain = f"<div><div><a href=x>Home</a></div><div><a href=y>News</a></div></div><div><p>{long}</p><p>Brief.</p><p>{long}</p></div>"
+    line = long.strip()
+    assert main_text(plain, costs) == f"{line}\nBrief.\n{line}"
+    assert main_text(plain, Costs(costs.weights, 0.0, 0.0)) == f"{line}\n{line}"
+    assert main_text(PAGE, costs) == main_text(PAGE)
+    assert learn_costs(spark.createDataFrame([(1, "<p>x"), (None, None)], "page_id int, html string")) == Costs()
+
+
+def test_fitted_weights_have_the_least_loss():
+    import numpy as np
+
+    draw = np.random.default_rng(3)
+    signs, content, n = draw.normal(size=(40, 4)), draw.integers(0, 2, 40).astype(float), draw.integers(1, 9, 40).astype(float)
+    prior = np.array([-0.5, 0.5, -3.0, 1.0])
+    loss = lambda w: (n * np.logaddexp(0, (1 - 2 * content) * (signs @ w))).sum() + ((w - prior) ** 2).sum() / 2
+    best = fit_weights(signs, content, n, prior)
+    assert all(loss(best) <= loss(best + 0.01 * draw.normal(size=4)) for _ in range(200))
+
+
 def test_minimum_cut():
     """Every labelling of small random graphs costs at least as much."""
     import itertools
