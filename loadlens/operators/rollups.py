@@ -6,8 +6,8 @@ bucket ending :10. Only buckets that hold rows appear.
 
 All grains come from the raw samples in one job, and no percentile is ever
 derived from a finer grain's percentiles. Every grain's buckets lie within one
-ten-minute span, so the samples are shuffled once, by series and span; rows are
-repeated per grain only after that, and every later step works within its task.
+ten-minute span, so the samples are packed and shuffled once, by series and span, and
+all figures of a span are made together (``loadlens.operators.packed``).
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens import RUN
-from loadlens.functions.numeric import floor_div, trunc_pct
+from loadlens.functions.numeric import floor_div
 from loadlens.functions.status import class_counts, rollup_code_class, rollup_outcome, sampler_type
-from loadlens.operators.percentiles import percentiles_from_counts
+from loadlens.operators.packed import bucket_figures, pack
 
 # Rollup resolutions: label and length in seconds.
 GRAINS = {"1s": 1, "5s": 5, "30s": 30, "1m": 60, "5m": 300, "10m": 600}
@@ -32,8 +32,8 @@ REQUEST_ROLLUP_COLUMNS = RUN + [
 USER_ROLLUP_COLUMNS = RUN + ["lg_id", "grain", "bucket_end", "active"]
 SERIES = RUN + ["lg_id", "request_name", "method", "status"]
 SPAN_SECONDS = 600  # a multiple of every grain
-CLASSES = {"s1xx": 1, "s2xx": 2, "s3xx": 3, "s4xx": 4, "s5xx": 5, "s_other": 0}
-ROLLUP_PERCENTILES = [0.5, 0.9, 0.95, 0.99]
+TASK_SAMPLES = 2_000_000  # whose rollups one task makes, about
+ROLLUP_PERCENTILES = {"median": 0.5, "pct90": 0.9, "pct95": 0.95, "pct99": 0.99}
 
 
 def bucket_end(ts: Column, seconds: Column | int) -> Column:
@@ -42,11 +42,15 @@ def bucket_end(ts: Column, seconds: Column | int) -> Column:
     return F.timestamp_micros((floor_div(F.unix_micros(ts), span) + 1) * span)
 
 
-def _with_grains(df: DataFrame, grains: list[str]) -> DataFrame:
+def _lengths(grains: list[str]) -> dict[str, int]:
     unknown = [g for g in grains if g not in GRAINS]
     if unknown:
         raise ValueError(f"unknown grains {unknown}; expected some of {list(GRAINS)}")
-    choices = F.array(*[F.struct(F.lit(g).alias("grain"), F.lit(GRAINS[g]).alias("seconds")) for g in grains])
+    return {g: GRAINS[g] for g in grains}
+
+
+def _with_grains(df: DataFrame, grains: list[str]) -> DataFrame:
+    choices = F.array(*[F.struct(F.lit(g).alias("grain"), F.lit(n).alias("seconds")) for g, n in _lengths(grains).items()])
     return (
         df.withColumn("_grain", F.explode(choices))
         .withColumn("grain", F.col("_grain.grain"))
@@ -75,48 +79,37 @@ def rollup_aggregates(percentiles: Column) -> list[Column]:
     ]
 
 
-def finish_request_rollup(agg: DataFrame, exact: bool = True) -> DataFrame:
-    names = ["median", "pct90", "pct95", "pct99"]
-    pct = [trunc_pct(F.col("p")[i]) if exact else F.col("p")[i].cast("long") for i in range(4)]
+def finish_request_rollup(agg: DataFrame) -> DataFrame:
     return agg.select(
-        *[c for c in REQUEST_ROLLUP_COLUMNS if c not in names and c != "sampler_type"],
+        *[c for c in REQUEST_ROLLUP_COLUMNS if c not in ROLLUP_PERCENTILES and c != "sampler_type"],
         sampler_type(F.col("method")).alias("sampler_type"),
-        *[c.alias(n) for c, n in zip(pct, names)],
+        *[F.col("p")[i].cast("long").alias(n) for i, n in enumerate(ROLLUP_PERCENTILES)],
     ).select(*REQUEST_ROLLUP_COLUMNS)
 
 
-def count_by_second(samples: DataFrame) -> DataFrame:
-    """Samples counted (``cnt``) per series, whole second (``ts``), latency and code class.
+def pack_samples(samples: DataFrame) -> DataFrame:
+    """Samples packed per series and ten-minute ``span``, labelled like a bucket.
 
-    Counts of several batches add up, and give the same rollups as their samples.
+    Packed rows of several batches add up, and give the same rollups as their samples.
     """
-    return (
-        prepare_samples(samples)
-        .groupBy(*SERIES, F.date_trunc("second", "ts").alias("ts"), "latency", "code_class")
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
+    second = F.pmod(floor_div(F.unix_micros("ts"), 1_000_000), F.lit(SPAN_SECONDS))
+    return pack(prepare_samples(samples).select(
+        *SERIES, bucket_end(F.col("ts"), SPAN_SECONDS).alias("span"),
+        F.coalesce(second, F.lit(0)).cast("int").alias("second"), "latency", F.col("code_class").cast("int").alias("code_class"),
+    ))
 
 
-def rollup_counts(counts: DataFrame, grains: list[str] | None = None) -> DataFrame:
-    """Request rollups at ``grains`` (default all six) from rows like those of ``count_by_second``.
+def rollup_packed(packed: DataFrame, n_samples: int, grains: list[str] | None = None) -> DataFrame:
+    """Request rollups at ``grains`` (default all six) from rows like those of ``pack_samples``
+    that hold ``n_samples`` in all.
 
-    Each bucket is counted per distinct latency, then its exact percentiles come from a
-    running count over those (``loadlens.operators.percentiles``). A task never holds more
-    than ten minutes of one generator's series.
+    Their number sets the number of tasks, so that no task grows with the input.
     """
-    placed = counts.withColumn("span", bucket_end(F.col("ts"), SPAN_SECONDS)).repartition(*SERIES, "span")
-    keys = [*ROLLUP_KEY, "span"]
-    per_latency = _with_grains(placed, grains or list(GRAINS)).groupBy(*keys, "latency").agg(
-        F.sum("cnt").alias("cnt"),
-        *[F.sum(F.when(F.col("code_class") == i, F.col("cnt")).otherwise(0)).alias(n) for n, i in CLASSES.items()],
-    )
-    return finish_request_rollup(percentiles_from_counts(
-        per_latency, keys, "latency", "cnt", ROLLUP_PERCENTILES,
-        F.sum("cnt").alias("total"),
-        *[F.sum(n).alias(n) for n in CLASSES],
-        F.min("latency").alias("min"),
-        F.max("latency").alias("max"),
-    ))
+    keys = [*SERIES, "span"]
+    tasks = max(packed.sparkSession.sparkContext.defaultParallelism, n_samples // TASK_SAMPLES + 1)
+    figures = bucket_figures(packed.repartition(tasks, *keys), keys, _lengths(grains or list(GRAINS)), SPAN_SECONDS, ROLLUP_PERCENTILES)
+    end = F.timestamp_micros(F.unix_micros("span") + (F.col("end") - SPAN_SECONDS) * 1_000_000)
+    return figures.withColumns({"bucket_end": end, "sampler_type": sampler_type(F.col("method"))}).select(*REQUEST_ROLLUP_COLUMNS)
 
 
 def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> DataFrame:
@@ -124,7 +117,7 @@ def multi_grain_rollup(samples: DataFrame, grains: list[str] | None = None) -> D
     bucket computed from raw samples: count, status-class counts, min, max and
     truncated linear median/p90/p95/p99 per run, generator, request, method
     and outcome. A null latency counts as 0."""
-    return rollup_counts(prepare_samples(samples).withColumn("cnt", F.lit(1).cast("long")), grains)
+    return rollup_packed(pack_samples(samples), samples.count(), grains)
 
 
 def request_rollup(samples: DataFrame, grain: str = "1s") -> DataFrame:
@@ -138,9 +131,9 @@ def approx_request_rollup(samples: DataFrame, grain: str = "1s", accuracy: int =
     position; counts, min and max stay exact."""
     grained = _with_grains(prepare_samples(samples), [grain])
     agg = grained.groupBy(*ROLLUP_KEY).agg(
-        *rollup_aggregates(F.percentile_approx("latency", ROLLUP_PERCENTILES, accuracy))
+        *rollup_aggregates(F.percentile_approx("latency", list(ROLLUP_PERCENTILES.values()), accuracy))
     )
-    return finish_request_rollup(agg, exact=False)
+    return finish_request_rollup(agg)
 
 
 def multi_grain_user_rollup(user_samples: DataFrame, grains: list[str] | None = None) -> DataFrame:

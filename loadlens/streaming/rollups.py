@@ -1,9 +1,8 @@
 """Live rollups while a test runs.
 
-Each poll counts the new samples per series, second and latency (gauges: the highest
-reading per second) and updates the stored rollups of the ten-minute spans that they fall
-in, at all grains. Counts add up, so percentiles stay exact and late rows count in their
-own buckets.
+Each poll packs the new samples per series (gauges: the highest reading per second) and
+updates the stored rollups of the ten-minute spans that they fall in, at all grains. Packed
+samples add up, so percentiles stay exact and late rows count in their own buckets.
 """
 
 from __future__ import annotations
@@ -18,20 +17,16 @@ from loadlens.operators.rollups import (
     SPAN_SECONDS,
     USER_ROLLUP_COLUMNS,
     bucket_end,
-    count_by_second,
     multi_grain_user_rollup,
+    pack_samples,
     readings_by_second,
-    rollup_counts,
+    rollup_packed,
 )
 from loadlens.streaming.store import keep_store, read_store
 
 UNIT = [*RUN, "lg_id", "span"]
 
 
-def add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*[c for c in counts.columns if c != "cnt"]).agg(F.sum("cnt").alias("cnt"))
-
-
 def _with_span(rows: DataFrame, ts: Column) -> DataFrame:
     return rows.withColumn("span", bucket_end(ts, SPAN_SECONDS))
 
@@ -41,11 +36,15 @@ def _in_span(rollup: DataFrame) -> DataFrame:
     return _with_span(rollup, F.timestamp_micros(F.unix_micros("bucket_end") - 1))
 
 
+def _rollup_stored(packed: DataFrame) -> DataFrame:
+    n_samples = packed.agg(F.sum(F.size("second"))).first()[0] or 0
+    return _in_span(rollup_packed(packed, n_samples))
+
+
 def start_request_rollups(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, **kw) -> StreamingQuery:
     """Keep the request rollups of all grains at ``path`` up to date."""
-    count = lambda samples: _with_span(count_by_second(samples), F.col("ts"))
-    results = lambda counts: _in_span(rollup_counts(counts))
-    return keep_store(stream, path, checkpoint, UNIT, count, add_counts, results, available_now, **kw)
+    same = lambda packed: packed
+    return keep_store(stream, path, checkpoint, UNIT, pack_samples, same, _rollup_stored, available_now, **kw)
 
 
 def start_user_rollups(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False, **kw) -> StreamingQuery:
