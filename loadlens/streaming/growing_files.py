@@ -23,18 +23,24 @@ from loadlens.sources import result_files
 from loadlens.streaming.store import keep_store, read_store
 
 PIECE_BYTES = 64_000_000  # of a file that one task reads
+TASK_BYTES = 4_000_000  # up to which a task reads several small files
 TAIL_BYTES = 65_536  # looked through at a time for the last line feed
 FILE = [*RUN, "lg_id", "file_name"]
 
 
 @dataclass
-class Piece(InputPartition):
+class Piece:
     path: str
     start: int
     stop: int
     first: bool  # starts at a line
 
 
+@dataclass
+class Pieces(InputPartition):
+    pieces: list[Piece]
+
+
 class GrowingFiles(DataSource):
     """Lines of all files below ``path``, whose folders name run and generator
     (``simulation=.../env=.../test_type=.../build_id=.../lg_id=...``). The folder must be
@@ -71,20 +77,29 @@ class GrowingFilesReader(DataSourceStreamReader):
         return found
 
     def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
-        return [
-            Piece(path, at, min(at + PIECE_BYTES, stop), at == start.get(path, 0))
-            for path, stop in end.items()
-            for at in range(start.get(path, 0), stop, PIECE_BYTES)
-        ]
-
-    def read(self, partition: Piece) -> Iterator[tuple]:
-        folders = dict(part.split("=", 1) for part in partition.path.split(os.sep)[:-1])
-        tags = (*(unquote(folders[c]) for c in FILE[:-1]), unquote(os.path.basename(partition.path)))
-        with open(os.path.join(self.folder, partition.path), "rb") as file:
-            file.seek(partition.start if partition.first else partition.start - 1)
-            if not partition.first:
+        tasks, size = [], TASK_BYTES
+        for path, stop in end.items():
+            for at in range(start.get(path, 0), stop, PIECE_BYTES):
+                piece = Piece(path, at, min(at + PIECE_BYTES, stop), at == start.get(path, 0))
+                if size + piece.stop - at > TASK_BYTES:
+                    tasks.append(Pieces([]))
+                    size = 0
+                tasks[-1].pieces.append(piece)
+                size += piece.stop - at
+        return tasks
+
+    def read(self, partition: Pieces) -> Iterator[tuple]:
+        for piece in partition.pieces:
+            yield from self.read_piece(piece)
+
+    def read_piece(self, piece: Piece) -> Iterator[tuple]:
+        folders = dict(part.split("=", 1) for part in piece.path.split(os.sep)[:-1])
+        tags = (*(unquote(folders[c]) for c in FILE[:-1]), unquote(os.path.basename(piece.path)))
+        with open(os.path.join(self.folder, piece.path), "rb") as file:
+            file.seek(piece.start if piece.first else piece.start - 1)
+            if not piece.first:
                 file.readline()  # the piece before has this line
-            while (at := file.tell()) < partition.stop:
+            while (at := file.tell()) < piece.stop:
                 yield (*tags, at, file.readline()[:-1].decode("utf-8", "replace"))
 
 

@@ -65,13 +65,15 @@ def keep_store(
 
     def write(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
+        index, new = None, count(batch)
         if land:
+            batch.persist()
             land(batch, number)
-        new = count(batch).persist()
-        index = None
         if number:  # the first batch is stored even when empty: readers start from it
             if not spark.read.parquet(f"{path}/index").where((F.col("batch") == number) & (F.col("version") == number)).isEmpty():
+                batch.unpersist()
                 return  # by an earlier attempt
+            new = new.persist()
             index = read_index(spark, path, unit, number).persist()
             touched = index.join(new.select(*unit).distinct(), unit, "left_semi")
             versions = [r["version"] for r in touched.select("version").distinct().collect()]
@@ -91,7 +93,7 @@ def keep_store(
         entries.coalesce(1).write.mode("overwrite").parquet(f"{path}/index/whole={whole}/batch={number}")
         if number and number == whole:
             _expire(spark, path, unit, written, number - index_every)
-        for cached in (new, index):
+        for cached in (batch, new, index):
             if cached is not None:
                 cached.unpersist()
         if after:

@@ -39,3 +39,13 @@ def test_pieces_share_no_line(tmp_path, monkeypatch):
         monkeypatch.setattr(growing, "PIECE_BYTES", size)
         lines = [row for piece in reader.partitions({}, reader.latestOffset()) for row in reader.read(piece)]
         assert [len(row[-1]) for row in lines] == [n % 7 for n in range(200)]
+
+
+def test_small_files_share_a_task(tmp_path):
+    folder = tmp_path / "/".join(f"{c}=x" for c in growing.FILE[:-1])
+    os.makedirs(folder)
+    for n in range(50):
+        (folder / f"f{n}").write_text(f"{n}\n")
+    reader = growing.GrowingFilesReader(str(tmp_path))
+    (task,) = reader.partitions({}, reader.latestOffset())
+    assert sorted(int(row[-1]) for row in reader.read(task)) == list(range(50))
