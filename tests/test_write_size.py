@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
+from loadlens import schemas
 from loadlens.operators import errors
-from loadlens.sources import error_logs
-from tests.helpers import lines_df
+from loadlens.sources import error_logs, sinks
+from tests.helpers import lines_df, samples_df
+
+
+def test_a_task_writes_few_bytes_of_the_files_it_reads(spark, tmp_path, monkeypatch):
+    """Four files of two runs: with splits smaller than a file, each is written on its own."""
+    rows = samples_df(spark, [(f"b{n % 2}", "lg", n, "r", "GET", "OK", "200", n) for n in range(400)])
+    rows.repartition(4).write.parquet(str(tmp_path / "in"))
+    monkeypatch.setattr(sinks, "SPLIT_BYTES", 1_000_000)
+    given, before = spark.read.schema(schemas.SAMPLES).parquet(str(tmp_path / "in")), spark.conf.get(sinks.SPLIT)
+    stored = sinks.write_runs(given, given, str(tmp_path / "t"), ["simulation", "build_id"])
+    assert stored.count() == 400 and spark.conf.get(sinks.SPLIT) == before
+    assert len([f for _, _, names in os.walk(tmp_path / "t/rows") for f in names if f.endswith(".parquet")]) == 8
 
 
 def test_texts_are_compared_by_all_tasks(spark):
