@@ -36,9 +36,16 @@ def read_index(spark: SparkSession, path: str, unit: list[str], before: int | No
 
 
 def read_store(spark: SparkSession, path: str, unit: list[str]) -> DataFrame:
-    """The current result rows of all units."""
-    rows = spark.read.parquet(f"{path}/rows")
-    return rows.join(read_index(spark, path, unit), [*unit, "version"], "left_semi").drop("version")
+    """The current result rows of all units.
+
+    Rows are looked up in the index only where a version was superseded in part.
+    """
+    rows, index = spark.read.parquet(f"{path}/rows"), read_index(spark, path, unit)
+    written = spark.read.parquet(f"{path}/index").where(F.col("batch") == F.col("version")).groupBy("version").count()
+    current = index.groupBy("version").count()
+    whole = [r["version"] for r in current.join(written, ["version", "count"], "left_semi").collect()]
+    partly = rows.where(~F.col("version").isin(whole)).join(index, [*unit, "version"], "left_semi")
+    return rows.where(F.col("version").isin(whole)).unionByName(partly.select(*rows.columns)).drop("version")
 
 
 def keep_store(

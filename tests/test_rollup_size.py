@@ -38,3 +38,14 @@ def test_samples_without_a_time_share_a_bucket(spark):
     samples = samples_df(spark, [("b", "lg", n, "r", "GET", "OK", "200", n) for n in range(3)]).withColumn("ts", F.lit(None).cast("timestamp"))
     (row,) = rollups.request_rollup(samples, "5s").collect()
     assert (row.bucket_end, row.total, row.median) == (None, 3, 1)
+
+
+def test_live_rollups_store_samples_packed(spark, tmp_path):
+    from loadlens.streaming import rollups as live
+    from loadlens.streaming import sources
+
+    samples_df(spark, [("b", "lg", n * 0.1, "r", "GET", "OK", "200", n) for n in range(500)]).coalesce(1).write.parquet(str(tmp_path / "in"))
+    stream = sources.stream_samples(spark, str(tmp_path / "in"), None)
+    live.start_request_rollups(stream, str(tmp_path / "t"), str(tmp_path / "ck"), available_now=True).awaitTermination()
+    assert spark.read.parquet(str(tmp_path / "t/counts")).count() == 1
+    assert [r.total for r in live.read_request_rollups(spark, str(tmp_path / "t"), ["10m"]).collect()] == [500]
