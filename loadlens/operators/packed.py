@@ -22,12 +22,18 @@ from loadlens.session import ship_python_steps
 VALUES = {"second": T.IntegerType(), "latency": T.LongType(), "code_class": T.IntegerType()}
 PACK_ROWS = 300_000  # samples that a task looks at together
 SLICE_SPANS = 1_000  # spans whose figures are made together
+TEXT_END, NO_TEXT = b"\xff\0\xff", b"\xff\0\xfe"  # no UTF-8 text holds these, and hardly any broken one
 FIGURES = ["total", "s_other", "s1xx", "s2xx", "s3xx", "s4xx", "s5xx", "min", "max"]
 
 
 def pack(rows: DataFrame) -> DataFrame:
-    """One row for all ``rows`` near each other that differ only in ``VALUES``, which become arrays."""
+    """One row for all ``rows`` near each other that differ only in ``VALUES``, which become arrays.
+
+    The texts of a row travel to Python as one value, since every column of a sample costs time there.
+    """
     keys = [c for c in rows.columns if c not in VALUES]
+    texts = [c for c in keys if rows.schema[c].dataType == T.StringType()]
+    others = [c for c in keys if c not in texts]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -41,12 +47,18 @@ def pack(rows: DataFrame) -> DataFrame:
             yield from packed(held)
 
     def packed(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        groups = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([(v, "list") for v in VALUES])
-        return groups.select([*keys, *(f"{v}_list" for v in VALUES)]).rename_columns([*keys, *VALUES]).to_batches()
+        groups = pa.Table.from_batches(held).group_by(["texts", *others], use_threads=False).aggregate([(v, "list") for v in VALUES])
+        parts = [joined.split(TEXT_END)[:-1] for joined in groups["texts"].to_pylist()]
+        columns = {c: groups[c] for c in others} | {v: groups[f"{v}_list"] for v in VALUES}
+        for c, column in zip(texts, zip(*parts)):
+            given = pa.array([None if text == NO_TEXT else text for text in column], pa.binary())
+            columns[c] = given.cast(options=pc.CastOptions(pa.string(), allow_invalid_utf8=True))
+        return pa.table({c: columns[c] for c in [*keys, *VALUES]}).to_batches()
 
     ship_python_steps()
     arrays = [T.StructField(name, T.ArrayType(kind)) for name, kind in VALUES.items()]
-    return rows.select(*keys, *VALUES).mapInArrow(gather, T.StructType([*(rows.schema[k] for k in keys), *arrays]))
+    joined = F.concat(*[part for c in texts for part in (F.coalesce(F.col(c).cast("binary"), F.lit(NO_TEXT)), F.lit(TEXT_END))])
+    return rows.select(joined.alias("texts"), *others, *VALUES).mapInArrow(gather, T.StructType([*(rows.schema[k] for k in keys), *arrays]))
 
 
 def bucket_figures(packed: DataFrame, keys: list[str], grains: dict[str, int], span: int, percentiles: dict[str, float]) -> DataFrame:

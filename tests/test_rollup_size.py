@@ -18,6 +18,21 @@ def test_samples_travel_packed_to_tasks_of_bounded_size(spark, monkeypatch):
     assert rollups.multi_grain_rollup(samples).rdd.getNumPartitions() == 21
 
 
+def test_texts_of_a_sample_travel_as_one_value(spark):
+    """Texts that look alike when joined, empty and missing ones stay apart."""
+    pairs = [("a", "bc"), ("ab", "c"), ("", "abc"), (None, "abc"), ("abc", None), ("abc", ""), ("\u00ff\u00fe\0", "\U0001f600")]
+    rows = spark.createDataFrame([(*p, 7, n, 10 * n, 2) for p in pairs for n in range(3)], "x string, y string, at long, second int, latency long, code_class int")
+    found = packed.pack(rows.coalesce(1))
+    assert {(r.x, r.y, r.at, *map(tuple, r[3:])) for r in found.collect()} == {(*p, 7, (0, 1, 2), (0, 10, 20), (2, 2, 2)) for p in pairs}
+    sent = found._jdf.queryExecution().optimizedPlan().children().apply(0).output()
+    assert sent.size() == 5  # the texts, the other key and three values
+
+
+def test_broken_texts_stay_as_they_are(spark):
+    rows = spark.sql("select cast(x'61ff62fe' as string) x, 'y' y, 1 second, 2L latency, 3 code_class")
+    assert [bytes(r[0]) for r in packed.pack(rows).selectExpr("cast(x as binary)").collect()] == [b"a\xffb\xfe"]
+
+
 def test_figures_of_odd_latencies_and_times(spark, monkeypatch):
     """Negative and huge latencies, before 1970, a span in several parts, more spans than one slice."""
     monkeypatch.setattr(packed, "PACK_ROWS", 3)
